@@ -20,6 +20,12 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(x: Column, divisor: int) -> Column:
+    """Exact floor division of a long column by a positive integer constant."""
+    d = F.lit(int(divisor))
+    return ((x - F.pmod(x, d)) / d).cast("long")
+
+
 def ts_lit(value: datetime | str | Column) -> Column:
     """A timestamp literal; naive datetimes and ``YYYY-MM-DD HH:MM:SS`` text are read as UTC."""
     if isinstance(value, Column):
@@ -33,7 +39,7 @@ def ts_lit(value: datetime | str | Column) -> Column:
 
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def monday_of(d: str | Column) -> Column:
@@ -58,7 +64,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from start to end, floored."""
-    return F.floor(micros_between(start, end) / F.lit(MICROS_PER_MINUTE)).cast("long")
+    return floor_div(micros_between(start, end), MICROS_PER_MINUTE)
 
 
 def exact_micros(start: str | Column, end: str | Column) -> Column:

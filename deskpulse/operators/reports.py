@@ -46,11 +46,6 @@ def _mean(sum_col: str, n_col: str) -> Column:
     return F.coalesce(round2(mean_hours(F.col(sum_col), F.col(n_col))), F.lit(0.0))
 
 
-def exists_rows(df: DataFrame) -> DataFrame:
-    """A one-row frame when ``df`` has rows, else empty (an EXISTS test that reads one row)."""
-    return df.select(F.lit(1).alias("_exists")).limit(1)
-
-
 def sla_metrics(valid_requests: DataFrame, valid_policies: DataFrame,
                 as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
     """SLA compliance per (category, priority) of the valid policies.
@@ -62,10 +57,7 @@ def sla_metrics(valid_requests: DataFrame, valid_policies: DataFrame,
     facts = with_ticket_facts(valid_requests)
     grouped = facts.groupBy("category", "priority").agg(*_outcome_aggs())
     keys = valid_policies.select("category", "priority").distinct()
-    joined = (
-        keys.join(F.broadcast(grouped), ["category", "priority"], "left")
-        .join(exists_rows(valid_requests), F.lit(True), "left_semi")
-    )
+    joined = keys.join(F.broadcast(grouped), ["category", "priority"], "left").filter(valid_requests.exists())
     return joined.select(
         "category", "priority",
         _counts("total").alias("total_tickets"),
