@@ -43,10 +43,9 @@ def with_policy(valid_requests: DataFrame, valid_policies: DataFrame) -> DataFra
 
 def with_deadlines(tickets_with_policy: DataFrame, cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Add ``response_due_at`` and ``expected_deadline`` in business hours from ``created_at``."""
-    return tickets_with_policy.withColumns({
-        "response_due_at": cal_fns.add_business_hours("created_at", "response_time_hours", cal),
-        "expected_deadline": cal_fns.add_business_hours("created_at", "resolution_time_hours", cal),
-    })
+    due = cal_fns.with_business_hours_added(
+        tickets_with_policy, "created_at", "response_time_hours", "response_due_at", cal)
+    return cal_fns.with_business_hours_added(due, "created_at", "resolution_time_hours", "expected_deadline", cal)
 
 
 def sla_clock(valid_requests: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
@@ -64,10 +63,9 @@ def business_hours_resolution(valid_requests: DataFrame, valid_policies: DataFra
     """Per (category, priority): resolved tickets, mean business hours to resolve, and the share
     resolved by the business-hours deadline their policy implies (stored deadlines unused)."""
     resolved = with_policy(valid_requests, valid_policies).filter(is_resolved())
-    timed = resolved.withColumns({
-        "_bh": cal_fns.business_hours_between("created_at", "resolved_at", cal),
-        "_due": cal_fns.add_business_hours("created_at", "resolution_time_hours", cal),
-    })
+    timed = cal_fns.with_business_hours_added(
+        cal_fns.with_business_hours_between(resolved, "created_at", "resolved_at", "_bh", cal),
+        "created_at", "resolution_time_hours", "_due", cal)
     grouped = timed.groupBy("category", "priority").agg(
         F.count(F.lit(1)).alias("resolved_tickets"),
         F.sum("_bh").alias("_bh_sum"),
@@ -89,9 +87,11 @@ def deadline_drift(valid_requests: DataFrame, valid_policies: DataFrame,
         .filter("_n = 1").drop("_n")
     )
     joined = valid_requests.join(F.broadcast(single), ["category", "priority"], "inner")
-    expected = cal_fns.add_business_hours("created_at", "resolution_time_hours", cal)
-    return joined.select(
-        "id", F.col("sla_deadline").alias("stored_deadline"), expected.alias("expected_deadline"),
+    expected = cal_fns.with_business_hours_added(
+        joined.select("id", "sla_deadline", "created_at", "resolution_time_hours"),
+        "created_at", "resolution_time_hours", "expected_deadline", cal)
+    return expected.select(
+        "id", F.col("sla_deadline").alias("stored_deadline"), "expected_deadline",
     ).withColumn("drift_minutes", whole_minutes_between("expected_deadline", "stored_deadline"))
 
 
