@@ -114,19 +114,30 @@ def _slot_ceiling(pool: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def assign_backlog(pending: DataFrame, requests: DataFrame, users: DataFrame, departments: DataFrame,
-                   as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
-    """Assign routed, unassigned, active tickets to least-loaded eligible agents.
-
-    ``pending`` are the tickets to assign (department set, no assignee, active); loads come from
-    ``requests``. Returns ``pending`` with ``assigned_to_id`` set (null when the department has
-    no eligible agent), OPEN tickets moved to ASSIGNED with ``first_response_at`` defaulted to
-    ``as_of``, ``updated_at`` = as_of on changed rows, and ``assigned`` marking them.
+                   as_of: datetime | Column = DEFAULT_AS_OF, order: list[Column] | None = None) -> DataFrame:
+    """Assign pending tickets of each department to least-loaded eligible agents.
+
+    ``pending`` are tickets to assign (department set, no assignee); loads come from
+    ``requests``. Active tickets are taken in ``order`` (default: creation time, then id) and
+    each raises its agent's load. Done tickets (reassigned when their agent loses the role) do
+    not raise a load, so they all go to the agent that is least loaded after the active ones.
+    Returns ``pending`` with ``assigned_to_id`` set (null when the department has no eligible
+    agent), OPEN tickets moved to ASSIGNED with ``first_response_at`` defaulted to ``as_of``,
+    ``updated_at`` = as_of on assigned rows, and a boolean ``assigned``.
     """
+    order = order or [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
     pool = agent_pool(requests, users, departments)
-    numbered = with_positions(
-        pending, [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
-        group_cols=("department_id",), name="_slot")
-    demand = pending.groupBy("department_id").agg(F.count(F.lit(1)).alias("_demand"))
+    active = F.coalesce(F.col("status").isin(*ACTIVE_STATUSES), F.lit(False))
+    numbered_active = with_positions(pending.filter(active), order, group_cols=("department_id",), name="_slot")
+    demand = pending.groupBy("department_id").agg(
+        (F.count_if(active) + F.when(F.count_if(~active) > 0, 1).otherwise(0)).alias("_demand"))
+    done = (
+        pending.filter(~active)
+        .join(pending.filter(active).groupBy("department_id").agg(F.count(F.lit(1)).alias("_m")),
+              "department_id", "left")
+        .withColumn("_slot", (F.coalesce(F.col("_m"), F.lit(0)) + 1).cast("long")).drop("_m")
+    )
+    numbered = numbered_active.unionByName(done)
     ceiling = _slot_ceiling(pool, demand)
     slots = (
         pool.join(ceiling, "department_id", "inner").filter(F.col("load") < F.col("_ceiling"))
