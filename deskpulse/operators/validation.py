@@ -250,3 +250,16 @@ def quarantine_dataset(raw: DataFrame, error: str) -> tuple[DataFrame, DataFrame
         "validation_error": F.lit(error),
     })
     return raw.limit(0), invalid
+
+
+def split_or_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate a raw ticket extract row by row, or reject it whole when a column is missing.
+
+    Returns (valid rows, quarantined rows). When a required column is absent, the valid side is
+    empty and every row is quarantined as dataset_validation_failed with the error message in
+    ``validation_error``; rows keep their other values, and repeated rows stay repeated.
+    """
+    error = missing_columns_message(raw, REQUIRED_TICKET_COLUMNS, "requests_df")
+    if error is not None:
+        return quarantine_dataset(raw, error)
+    return split_requests(raw)
