@@ -263,3 +263,74 @@ def split_or_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     if error is not None:
         return quarantine_dataset(raw, error)
     return split_requests(raw)
+
+
+# Columns the operational store declares NOT NULL, per table.
+NOT_NULL_COLUMNS = {
+    "service_requests": ("title", "category", "priority", "status", "requester_id", "created_at", "updated_at",
+                         "is_sla_breached"),
+    "users": ("email", "name", "role", "is_active", "created_at"),
+    "departments": ("name",),
+    "sla_policies": ("category", "priority", "response_time_hours", "resolution_time_hours"),
+}
+# Maximum text lengths the operational store declares, per table and column.
+MAX_LENGTHS = {
+    "service_requests": (("title", 255), ("category", 20), ("priority", 10), ("status", 15)),
+    "users": (("email", 255), ("name", 255), ("role", 20)),
+    "departments": (("name", 100),),
+    "sla_policies": (),
+}
+
+
+def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                     F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+
+def _row_checks(df: DataFrame, table: str) -> DataFrame:
+    """not_null and too_long findings of one table in a single narrow pass (explode of flags)."""
+    checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+              for c in NOT_NULL_COLUMNS[table] if c in df.columns]
+    checks.append(F.when(F.col("id").isNull(), F.struct(F.lit("not_null").alias("rule"),
+                                                        F.lit("id").alias("column_name"))))
+    checks += [F.when(F.length(c) > n, F.struct(F.lit("too_long").alias("rule"), F.lit(c).alias("column_name")))
+               for c, n in MAX_LENGTHS[table] if c in df.columns]
+    found = df.select(F.col("id").cast("string").alias("row_id"), F.explode(F.array(*checks)).alias("_v"))
+    return found.filter(F.col("_v").isNotNull()).select(
+        F.lit(table).alias("table_name"), "row_id", F.col("_v.rule").alias("rule"),
+        F.col("_v.column_name").alias("column_name"))
+
+
+def constraint_violations(requests: DataFrame, users: DataFrame, departments: DataFrame,
+                          policies: DataFrame) -> DataFrame:
+    """Rows breaking the store's key, uniqueness, reference, not-null and length rules.
+
+    Keys are checked by grouped counts, references by anti joins against the referenced ids,
+    and row rules in one projection per table; the findings are one distinct set.
+    """
+    tables = {"service_requests": requests, "users": users, "departments": departments, "sla_policies": policies}
+    parts = []
+    for name, df in tables.items():
+        dup = df.filter(F.col("id").isNotNull()).groupBy("id").count().filter("count > 1")
+        parts.append(_violations(dup, name, "duplicate_key", "id"))
+        parts.append(_row_checks(df, name))
+    emails = users.filter(F.col("email").isNotNull()).groupBy("email").count().filter("count > 1").select("email")
+    parts.append(_violations(users.join(emails, "email", "left_semi"), "users", "duplicate_unique", "email"))
+    pairs = (policies.filter(F.col("category").isNotNull() & F.col("priority").isNotNull())
+             .groupBy("category", "priority").count().filter("count > 1").select("category", "priority"))
+    parts.append(_violations(policies.join(pairs, ["category", "priority"], "left_semi"),
+                             "sla_policies", "duplicate_unique", "category,priority"))
+    user_ids = users.select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    dept_ids = departments.select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    for table, df, column, ref in (
+        ("service_requests", requests, "requester_id", user_ids),
+        ("service_requests", requests, "assigned_to_id", user_ids),
+        ("service_requests", requests, "department_id", dept_ids),
+        ("users", users, "department_id", dept_ids),
+    ):
+        orphans = df.filter(F.col(column).isNotNull()).join(ref, F.col(column) == F.col("_ref"), "left_anti")
+        parts.append(_violations(orphans, table, "missing_reference", column))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()

@@ -232,3 +232,63 @@ def missing_policy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_start(as_of: datetime, window_days: int | None) -> datetime | None:
     return None if window_days is None else as_of - timedelta(days=window_days)
 
+
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH dup AS (
+  SELECT 'service_requests' AS t, id FROM service_requests WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'users', id FROM users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'departments', id FROM departments WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'sla_policies', id FROM sla_policies WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+), v AS (
+  SELECT t AS table_name, id AS row_id, 'duplicate_key' AS rule, 'id' AS column_name FROM dup
+  UNION ALL SELECT 'users', id, 'duplicate_unique', 'email' FROM users
+    WHERE email IN (SELECT email FROM users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+  UNION ALL SELECT 'sla_policies', id, 'duplicate_unique', 'category,priority' FROM sla_policies p
+    WHERE (category, priority) IN (SELECT (category, priority) FROM sla_policies
+      WHERE category IS NOT NULL AND priority IS NOT NULL GROUP BY category, priority HAVING count(*) > 1)
+  UNION ALL SELECT 'service_requests', id, 'missing_reference', 'requester_id' FROM service_requests
+    WHERE requester_id IS NOT NULL AND requester_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+  UNION ALL SELECT 'service_requests', id, 'missing_reference', 'assigned_to_id' FROM service_requests
+    WHERE assigned_to_id IS NOT NULL AND assigned_to_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+  UNION ALL SELECT 'service_requests', id, 'missing_reference', 'department_id' FROM service_requests
+    WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT id FROM departments WHERE id IS NOT NULL)
+  UNION ALL SELECT 'users', id, 'missing_reference', 'department_id' FROM users
+    WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT id FROM departments WHERE id IS NOT NULL)
+  UNION ALL SELECT 'service_requests', id, 'not_null', c FROM (
+    SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN title IS NULL THEN 'title' END,
+      CASE WHEN category IS NULL THEN 'category' END, CASE WHEN priority IS NULL THEN 'priority' END,
+      CASE WHEN status IS NULL THEN 'status' END, CASE WHEN requester_id IS NULL THEN 'requester_id' END,
+      CASE WHEN created_at IS NULL THEN 'created_at' END, CASE WHEN updated_at IS NULL THEN 'updated_at' END,
+      CASE WHEN is_sla_breached IS NULL THEN 'is_sla_breached' END]) AS c FROM service_requests) WHERE c IS NOT NULL
+  UNION ALL SELECT 'users', id, 'not_null', c FROM (
+    SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN email IS NULL THEN 'email' END,
+      CASE WHEN name IS NULL THEN 'name' END, CASE WHEN role IS NULL THEN 'role' END,
+      CASE WHEN is_active IS NULL THEN 'is_active' END, CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c
+    FROM users) WHERE c IS NOT NULL
+  UNION ALL SELECT 'departments', id, 'not_null', c FROM (
+    SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END]) AS c
+    FROM departments) WHERE c IS NOT NULL
+  UNION ALL SELECT 'sla_policies', id, 'not_null', c FROM (
+    SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN category IS NULL THEN 'category' END,
+      CASE WHEN priority IS NULL THEN 'priority' END,
+      CASE WHEN response_time_hours IS NULL THEN 'response_time_hours' END,
+      CASE WHEN resolution_time_hours IS NULL THEN 'resolution_time_hours' END]) AS c FROM sla_policies)
+    WHERE c IS NOT NULL
+  UNION ALL SELECT 'service_requests', id, 'too_long', c FROM (
+    SELECT id, unnest([CASE WHEN length(title) > 255 THEN 'title' END,
+      CASE WHEN length(category) > 20 THEN 'category' END, CASE WHEN length(priority) > 10 THEN 'priority' END,
+      CASE WHEN length(status) > 15 THEN 'status' END]) AS c FROM service_requests) WHERE c IS NOT NULL
+  UNION ALL SELECT 'users', id, 'too_long', c FROM (
+    SELECT id, unnest([CASE WHEN length(email) > 255 THEN 'email' END, CASE WHEN length(name) > 255 THEN 'name' END,
+      CASE WHEN length(role) > 20 THEN 'role' END]) AS c FROM users) WHERE c IS NOT NULL
+  UNION ALL SELECT 'departments', id, 'too_long', 'name' FROM departments WHERE length(name) > 100
+)
+SELECT DISTINCT * FROM v
+"""
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the operational store's declared rules, across the four tables."""
+    t = load_tables(spark, data_dir)
+    return validation.constraint_violations(t.requests, t.users, t.departments, t.policies)
