@@ -127,15 +127,18 @@ def refresh_summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(n, int(counts.get(n, 0))) for n in order], "table_name string, row_count bigint")
 
 
-# Row counts of the six tables a default refresh (7 days before as_of) writes.
+# Row counts of the six tables a default refresh (7 days before as_of) writes. A policy table
+# missing a valid (category, priority) pair is quarantined whole, and the SLA report is empty.
 REFRESH_REPORTS_SQL = with_ctes(f"""
 extract AS (
   SELECT r.* FROM service_requests r JOIN users u ON u.id = r.requester_id
   WHERE r.updated_at > {AS_OF} - INTERVAL 7 DAY
 )""", VALID_TICKETS.replace("FROM service_requests", "FROM extract"), VALID_POLICIES, FACTS) + f"""
+, complete AS (
+  SELECT (SELECT count(*) FROM (SELECT DISTINCT category, priority FROM valid_policies)) = 12 AS ok
+)
 SELECT 'analytics_sla_metrics' AS table_name,
-  CAST(CASE WHEN EXISTS (SELECT 1 FROM valid)
-       THEN (SELECT count(*) FROM (SELECT DISTINCT category, priority FROM valid_policies)) ELSE 0 END AS BIGINT)
+  CAST(CASE WHEN EXISTS (SELECT 1 FROM valid) AND (SELECT ok FROM complete) THEN 12 ELSE 0 END AS BIGINT)
     AS row_count
 UNION ALL SELECT 'analytics_daily_volume', (SELECT count(*) FROM (
   SELECT DISTINCT CAST(created_at AT TIME ZONE 'UTC' AS DATE), category, priority, status FROM service_requests
@@ -146,7 +149,8 @@ UNION ALL SELECT 'analytics_department_workload',
   (SELECT count(*) FROM (SELECT DISTINCT department_id, week_start FROM facts WHERE department_id IS NOT NULL))
 UNION ALL SELECT 'analytics_invalid_requests', (SELECT (SELECT count(*) FROM extract) - (SELECT count(*) FROM valid))
 UNION ALL SELECT 'analytics_invalid_sla_policies',
-  (SELECT (SELECT count(*) FROM sla_policies) - (SELECT count(*) FROM valid_policies))
+  (SELECT CASE WHEN (SELECT ok FROM complete) THEN (SELECT count(*) FROM sla_policies) - (SELECT count(*)
+   FROM valid_policies) ELSE (SELECT count(*) FROM sla_policies) END)
 """
 
 

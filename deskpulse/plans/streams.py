@@ -55,7 +55,8 @@ def latest_ticket_versions(spark: SparkSession, data_dir: str, target: str | Non
     return spark.read.schema(TICKET_VERSIONS).parquet(path)
 
 
-# The SLA report over the newest version of each ticket whose requester is a user.
+# The SLA report over the newest version of each ticket whose requester is a user; a policy
+# table missing a valid pair fails as a whole, leaving the report empty.
 STREAM_REPORTS_SQL = with_ctes(f"""
 current AS (
   SELECT v.* FROM ({LATEST_TICKET_VERSIONS_SQL}) v JOIN users u ON u.id = v.requester_id
@@ -77,6 +78,7 @@ SELECT k.category, k.priority,
 FROM (SELECT DISTINCT category, priority FROM valid_policies) k
 LEFT JOIN grouped g USING (category, priority)
 WHERE EXISTS (SELECT 1 FROM valid)
+  AND (SELECT count(*) FROM (SELECT DISTINCT category, priority FROM valid_policies)) = 12
 """
 
 
