@@ -5,7 +5,8 @@ partitioned by a hot key (a requester raising a third of all tickets) does the s
 key. ``with_positions`` instead range-partitions the rows on (group, order) keys, so a hot group
 is spread over many tasks, sorts inside each task, and numbers rows from their running id plus
 the counts of the same group held by earlier tasks. Only one small row per (task, group) is
-aggregated to compute those offsets.
+aggregated to compute those offsets. The sorted rows are checkpointed once, which also cuts the
+lineage before the offsets are joined back.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.session import shared_dir
+
 _PID, _MID, _COUNT, _FIRST, _OFFSET = "_pos_pid", "_pos_mid", "_pos_count", "_pos_first", "_pos_offset"
 
 
@@ -27,9 +30,15 @@ def with_positions(df: DataFrame, order: list[Column], group_cols: tuple[str, ..
     task, so it is broadcast; with groups it has one row per (task, group) and is joined by key.
     """
     groups = [F.col(g) for g in group_cols]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(n, *groups, *order).sortWithinPartitions(*groups, *order)
     keyed = spread.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
+    # Range bounds come from a sample, so two evaluations of ``keyed`` could place rows in
+    # different tasks. The offsets and the rows must agree, so ``keyed`` is checkpointed once to
+    # the shared checkpoint folder and both sides read the same files.
+    shared_dir(spark)
+    keyed = keyed.checkpoint(eager=True)
     counts = keyed.groupBy(_PID, *group_cols).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_MID).alias(_FIRST))
     earlier = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))

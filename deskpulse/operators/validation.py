@@ -157,9 +157,29 @@ def split_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_annotated(annotate_requests(conform_requests(raw, keep_extra=True)))
 
 
+def passes_ticket_rules() -> Column:
+    """True exactly when no ticket rule holds, written as a conjunction of plain predicates.
+
+    Equivalent to ``quarantine_reason IS NULL``, but in this form the domain checks and the
+    not-null checks reach the Parquet scan as pushed filters.
+    """
+    created, resolved = F.col("created_at"), F.col("resolved_at")
+    keep = [
+        F.col("category").isin(*CATEGORIES), F.col("priority").isin(*PRIORITIES), F.col("status").isin(*STATUSES),
+        F.col("id").isNotNull(), F.col("requester_id").isNotNull(), created.isNotNull(),
+        F.col("updated_at").isNotNull(),
+        ~F.coalesce(resolved < created, F.lit(False)),
+        ~F.coalesce(F.col("first_response_at") < created, F.lit(False)),
+        ~F.coalesce(F.col("closed_at") < resolved, F.lit(False)),
+        ~(F.col("status").isin(*DONE_STATUSES) & resolved.isNull()),
+        ~((F.col("status") == "OPEN") & resolved.isNotNull()),
+    ]
+    return reduce(lambda a, b: a & b, keep)
+
+
 def valid_requests(raw: DataFrame) -> DataFrame:
     """Tickets passing every rule, conformed, with all their columns."""
-    return split_requests(raw)[0]
+    return conform_requests(raw, keep_extra=True).filter(passes_ticket_rules())
 
 
 def request_warnings(valid: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ the interval a version is in force, the earliest such time is ``max(updated_at,
 so the alert time is a minimum over a ticket's few versions: no clock loop is needed.
 
 The streaming form keeps each ticket's distinct versions in Spark's keyed state and sets a
-processing-time timeout at the next moment an alert could fire, so an alert is emitted when
-time passes even if no new version arrives. Once alerted, a ticket keeps only a marker, so it
-is never alerted twice, also after a restart from the checkpoint.
+timer at the next moment an alert could fire, so an alert is emitted when time passes even if
+no new version arrives. Once alerted, a ticket keeps only a marker, so it is never alerted
+twice, also after a restart from the checkpoint.
 """
 
 from __future__ import annotations
@@ -63,36 +63,40 @@ _OUT = T.StructType([
 ])
 
 
-def earliest_alert(versions: dict[int, list], now_us: int) -> tuple[int, list] | None:
-    """Earliest qualifying time not after ``now_us`` over versions keyed by updated_at (µs).
+def _candidates(versions: dict[int, list]) -> list[tuple[int, list]]:
+    """(earliest qualifying time, version) for every version that could alert while in force.
 
-    Each version is [deadline_us, status, flagged, requester_id, assigned_to_id].
+    Each version is [deadline_us, status, flagged, requester_id, assigned_to_id], keyed by its
+    updated_at in microseconds; a version is in force until the next one's updated_at.
     """
     times = sorted(versions)
-    best = None
+    out = []
     for i, t in enumerate(times):
         deadline, status, flagged, _, _ = versions[t]
         if deadline is None or status is None or status == "RESOLVED" or flagged is not False:
             continue
         cand = max(t, deadline)
-        nxt = times[i + 1] if i + 1 < len(times) else None
-        if (nxt is None or cand < nxt) and cand <= now_us and (best is None or cand < best[0]):
-            best = (cand, versions[t])
-    return best
+        if i + 1 == len(times) or cand < times[i + 1]:
+            out.append((cand, versions[t]))
+    return out
+
+
+def earliest_alert(versions: dict[int, list], now_us: int) -> tuple[int, list] | None:
+    """The earliest qualifying time not after ``now_us``, with the version then in force."""
+    due = [c for c in _candidates(versions) if c[0] <= now_us]
+    return min(due, key=lambda c: c[0]) if due else None
 
 
-def next_alert_time(versions: dict[int, list], now_us: int) -> int | None:
-    """The next time after ``now_us`` the latest version could start qualifying."""
-    if not versions:
-        return None
-    deadline, status, flagged, _, _ = versions[max(versions)]
-    if deadline is None or status == "RESOLVED" or flagged is not False:
-        return None
-    cand = max(max(versions), deadline)
-    return cand if cand > now_us else None
+def next_alert_time(versions: dict[int, list], now_us: int, limit_us: int | None = None) -> int | None:
+    """The earliest qualifying time after ``now_us`` (and not after ``limit_us``), if any."""
+    later = [c[0] for c in _candidates(versions) if c[0] > now_us and (limit_us is None or c[0] <= limit_us)]
+    return min(later) if later else None
 
 
 def _stateful(as_of_us: int | None):
+    """The per-ticket step. With a pinned ``as_of`` the clock is the feed's own arrival
+    watermark, capped at ``as_of``; otherwise it is the processing time."""
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         stored, alerted = (state.get if state.exists else ("{}", False))
         if alerted:
@@ -107,7 +111,11 @@ def _stateful(as_of_us: int | None):
                     None if pd.isna(row.is_sla_breached) else bool(row.is_sla_breached),
                     row.requester_id, row.assigned_to_id,
                 ]
-        now = as_of_us if as_of_us is not None else state.getCurrentProcessingTimeMs() * 1000
+        if as_of_us is not None:
+            watermark_ms = state.getCurrentWatermarkMs()
+            now = min(as_of_us, watermark_ms * 1000)
+        else:
+            now = state.getCurrentProcessingTimeMs() * 1000
         found = earliest_alert(versions, now)
         if found is not None:
             at, (deadline, status, _, requester, assignee) = found
@@ -116,24 +124,32 @@ def _stateful(as_of_us: int | None):
                                  "requester_id": requester, "assigned_to_id": assignee}])
             return
         state.update((json.dumps({str(k): v for k, v in versions.items()}), False))
-        upcoming = next_alert_time(versions, now)
-        if upcoming is not None and as_of_us is None:
+        upcoming = next_alert_time(versions, now, as_of_us)
+        if upcoming is None:
+            return
+        if as_of_us is not None:
+            state.setTimeoutTimestamp(max(upcoming // 1000, watermark_ms + 1))
+        else:
             state.setTimeoutDuration(max(1, (upcoming - now) // 1000))
     return step
 
 
-def stream_breach_alerts(version_stream: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Streaming alerts keyed by ticket id with processing-time timers.
+def stream_breach_alerts(version_stream: DataFrame, as_of: datetime | None = None,
+                         lateness: str = "0 seconds") -> DataFrame:
+    """Streaming alerts keyed by ticket id, each ticket alerted at most once.
 
-    ``as_of`` pins "now" (replays and tests); without it the processing time is used and a
-    timer fires when the next possible alert time arrives.
+    Without ``as_of`` the clock is the processing time and a timer wakes each ticket when its
+    next alert time arrives, even if no new version comes. With ``as_of`` (replays and tests)
+    the clock is the feed's arrival watermark on ``ingested_at``, capped at ``as_of``: an alert
+    fires once the feed has reached its time, so replaying a feed in parts gives the alerts a
+    live stream would have given. ``lateness`` is how far behind that watermark rows may arrive.
     """
     as_of_us = None if as_of is None else int(as_of.timestamp() * 1_000_000)
-    slim = version_stream.select(
+    stream = version_stream if as_of_us is None else version_stream.withWatermark("ingested_at", lateness)
+    slim = stream.select(
         "id", F.unix_micros("updated_at").alias("updated_us"), F.unix_micros("sla_deadline").alias("deadline_us"),
-        "status", "is_sla_breached", "requester_id", "assigned_to_id")
-    # A pinned "now" needs no timers; a live stream wakes each ticket at its next alert time.
-    timeout = GroupStateTimeout.NoTimeout if as_of_us is not None else GroupStateTimeout.ProcessingTimeTimeout
+        "status", "is_sla_breached", "requester_id", "assigned_to_id", "ingested_at")
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if as_of_us is None else GroupStateTimeout.EventTimeTimeout
     alerts = slim.groupBy("id").applyInPandasWithState(_stateful(as_of_us), _OUT, _STATE, "append", timeout)
     return alerts.select(
         "id", F.timestamp_micros("alert_us").alias("alert_at"), F.timestamp_micros("deadline_us").alias("sla_deadline"),

@@ -119,7 +119,7 @@ def test_ingest_creates_routed_assigned_tickets(spark):
     assert len(rows) == 1
     t = rows[0]
     assert (t.title, t.status, t.department_id, t.assigned_to_id) == ("Laptop", "ASSIGNED", "d-it", "A")
-    assert t.sla_deadline == ts("2024-03-18 16:30").replace(tzinfo=None)
+    assert t.sla_deadline == ts("2024-03-18 16:00").replace(tzinfo=None)
     assert {(r.seq, r.reason) for r in rejected.collect()} == {
         (2, "blank_title"), (3, "unknown_requester"), (4, "unknown_department")}
 

@@ -25,7 +25,7 @@ def _pairs():
             if not attr.endswith("_SQL") or getattr(module, attr) is None:
                 continue
             name = attr[: -len("_SQL")].lower()
-            fn = getattr(module, name, None) or getattr(module, f"{name}_job", None)
+            fn = getattr(module, f"{name}_job", None) or getattr(module, name, None)
             if callable(fn):
                 out.append(pytest.param(fn, getattr(module, attr), id=name))
     return out

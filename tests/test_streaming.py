@@ -105,14 +105,21 @@ def test_alert_stream_never_alerts_twice_across_restarts(spark, sf_small, feed):
              .option("checkpointLocation", os.path.join(target, "cp")).trigger(availableNow=True).start())
         q.awaitTermination()
 
-    _publish(staged, feed_dir, 1)
+    _publish(staged, feed_dir, 2)
     run()
+    first = spark.read.parquet(os.path.join(target, "out")).collect()
     _publish(staged, feed_dir, 4)
     run()
     got = spark.read.parquet(os.path.join(target, "out"))
     assert got.select("id").distinct().count() == got.count()
-    expected = alerts.breach_alerts(read_table(spark, sf_small, "ticket_versions"), as_of)
-    assert set(r.id for r in got.collect()) == set(r.id for r in expected.collect())
+    # after the first run the clock stood at the last arrival seen, so only alerts due by then fired
+    seen = spark.read.parquet(*[os.path.join(feed_dir, f"p{i:03d}.parquet") for i in range(2)])
+    reached = seen.agg(F.max("ingested_at")).collect()[0][0]
+    assert all(r.alert_at <= reached for r in first)
+    whole = alerts.breach_alerts(read_table(spark, sf_small, "ticket_versions"), as_of)
+    # versions arrive shortly after they are saved, so the replay gives the batch result
+    assert got.select(*whole.columns).exceptAll(whole).count() == 0
+    assert whole.exceptAll(got.select(*whole.columns)).count() == 0
 
 
 def test_report_stream_equals_batch_refresh(spark, sf_small, feed):

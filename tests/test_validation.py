@@ -61,10 +61,10 @@ def test_text_timestamps_are_read_as_utc(spark):
               "not a time", False)],
             "id string, title string, category string, priority string, status string, requester_id string, "
             "sla_deadline string, created_at string, updated_at string, is_sla_breached boolean")
-        row = validation.conform_requests(raw).collect()[0]
+        conformed = validation.conform_requests(raw)
+        row = conformed.collect()[0]
         assert row.updated_at is None
-        got = raw.sparkSession.createDataFrame([row]).selectExpr(
-            "unix_micros(sla_deadline) AS d", "unix_micros(created_at) AS c").collect()[0]
+        got = conformed.selectExpr("unix_micros(sla_deadline) AS d", "unix_micros(created_at) AS c").collect()[0]
         assert got.d == 1704117600000000 and got.c == 1704103200000000
         assert row.first_response_at is None and row.agent_name is None
     finally:
