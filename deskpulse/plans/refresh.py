@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +83,9 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
                     window_days: int | None = DEFAULT_WINDOW_DAYS) -> dict[str, int]:
     """Run one refresh into ``target`` and return the row count of each table written.
 
-    Quarantine tables are written first; a failure writing them is logged and the reports are
-    still published. A report whose new result is empty leaves its previous table in place.
+    The six tables are written concurrently; a failure writing a quarantine table is logged and
+    the reports are still published. A report whose new result is empty leaves its previous
+    table in place.
     """
     since = window_start(as_of, window_days)
     staging = os.path.join(target, "_staging", uuid.uuid4().hex)
@@ -102,15 +104,17 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
     else:
         valid_policies, invalid_policies = validation.quarantine_dataset(tables.policies, policy_error)
 
-    counts: dict[str, int] = {}
-    for name, frame in (("analytics_invalid_requests", invalid_requests),
-                        ("analytics_invalid_sla_policies", invalid_policies)):
+    def quarantine(name: str, frame: DataFrame) -> int:
         try:
-            counts[name] = publish_table(frame, os.path.join(target, name))
+            return publish_table(frame, os.path.join(target, name))
         except Exception:
             log.exception("writing %s failed; publishing the reports anyway", name)
-            counts[name] = frame.count()
+            return frame.count()
 
+    tasks = {
+        "analytics_invalid_requests": lambda: quarantine("analytics_invalid_requests", invalid_requests),
+        "analytics_invalid_sla_policies": lambda: quarantine("analytics_invalid_sla_policies", invalid_policies),
+    }
     built = {
         "analytics_sla_metrics": reports.sla_metrics(valid_requests, valid_policies, as_of),
         "analytics_daily_volume": reports.daily_volume(tables.requests, since, as_of),
@@ -118,8 +122,12 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
         "analytics_department_workload": reports.department_workload(valid_requests, tables.departments, as_of),
     }
     for name, frame in built.items():
-        counts[name] = publish_table(frame, os.path.join(target, name))
-    return counts
+        tasks[name] = (lambda n, f: lambda: publish_table(f, os.path.join(target, n)))(name, frame)
+    # The six tables are independent Spark jobs over the staged extract; submitting them from
+    # threads lets the scheduler overlap them instead of running one small job at a time.
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def refresh_summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
