@@ -167,3 +167,26 @@ def late_resolutions(requests: DataFrame) -> DataFrame:
         "id", "category", "priority", "sla_deadline", "resolved_at", "is_sla_breached",
         whole_minutes_between("sla_deadline", "resolved_at").alias("late_minutes"),
     )
+
+
+def first_response_compliance(valid_requests: DataFrame, valid_policies: DataFrame,
+                              cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per (category, priority): how many tickets got a first response, how many within the
+    policy's response hours counted in business hours, and the mean business hours it took."""
+    timed = with_policy(valid_requests, valid_policies)
+    timed = cal_fns.with_business_hours_added(timed, "created_at", "response_time_hours", "_due", cal)
+    answered = F.col("first_response_at").isNotNull()
+    timed = cal_fns.with_business_hours_between(
+        timed.withColumn("_answered", answered), "created_at", "first_response_at", "_bh", cal)
+    grouped = timed.groupBy("category", "priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("_answered")).alias("responded"),
+        F.count_if(F.col("_answered") & (F.col("first_response_at") <= F.col("_due"))).alias("responded_on_time"),
+        F.sum(F.when(F.col("_answered"), F.col("_bh"))).alias("_bh_sum"),
+    )
+    return grouped.select(
+        "category", "priority", "tickets", "responded", "responded_on_time",
+        pct(F.col("responded_on_time"), F.col("responded")).alias("on_time_pct"),
+        F.coalesce(round2(F.try_divide(F.col("_bh_sum").cast("double"), F.col("responded").cast("double"))),
+                   F.lit(0.0)).alias("avg_business_hours_to_response"),
+    )

@@ -180,3 +180,9 @@ def sweep_breaches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     path = target or os.path.join(run_dir(spark, "sweep_breaches"), "service_requests")
     updated.write.mode("errorifexists").parquet(path)
     return newly
+
+
+def first_response_compliance(spark: SparkSession, data_dir: str,
+                              cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """First responses within the policy's response hours, in business hours, per category and priority."""
+    return sla.first_response_compliance(valid_tickets(spark, data_dir), valid_policies(spark, data_dir), cal)

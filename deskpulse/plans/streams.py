@@ -19,7 +19,7 @@ from deskpulse.session import run_dir
 from deskpulse.sources.schemas import SLA_METRICS, TICKET_VERSIONS
 from deskpulse.sources.sinks import read_report
 from deskpulse.sources.tables import load_tables, read_table, table_path
-from deskpulse.streaming import alerts, reports, status_updates
+from deskpulse.streaming import alerts, reports, status_updates, trends
 from deskpulse.streaming.versions import latest_versions
 
 
@@ -154,3 +154,20 @@ def stream_status_updates(spark: SparkSession, data_dir: str, target: str | None
     )
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+BREACH_TREND_SQL = """
+WITH f AS (
+  SELECT id, min(updated_at) AS t FROM ticket_versions WHERE is_sla_breached GROUP BY id
+), v AS (
+  SELECT DISTINCT ON (id, updated_at) id, updated_at, category, priority FROM ticket_versions
+)
+SELECT CAST(date_trunc('week', CAST(f.t AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start, v.category,
+  v.priority, CAST(count(*) AS BIGINT) AS newly_breached
+FROM f JOIN v ON v.id = f.id AND v.updated_at = f.t GROUP BY ALL
+"""
+
+
+def breach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts of tickets first flagged as breached, from the change feed."""
+    return trends.breach_trend(read_table(spark, data_dir, "ticket_versions"))
