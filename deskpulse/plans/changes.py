@@ -18,12 +18,16 @@ from deskpulse.operators import lifecycle
 from deskpulse.operators.validation import split_policies
 from deskpulse.plans.sql_common import AS_OF
 from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_tickets
 from deskpulse.sources.tables import Tables, load_tables, read_table
 
 
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = os.path.join(folder, name)
-    df.write.mode("errorifexists").parquet(path)
+    if name == "service_requests":
+        write_tickets(df, path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from deskpulse.operators import sla
 from deskpulse.plans.reporting import valid_policies, valid_tickets
 from deskpulse.plans.sql_common import AS_OF, VALID_POLICIES, VALID_TICKETS, with_ctes
 from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_tickets
 from deskpulse.sources.tables import read_table
 
 
@@ -178,7 +179,7 @@ def sweep_breaches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     """
     updated, newly = sla.sweep_breaches(_requests(spark, data_dir), as_of, include_closed)
     path = target or os.path.join(run_dir(spark, "sweep_breaches"), "service_requests")
-    updated.write.mode("errorifexists").parquet(path)
+    write_tickets(updated, path)
     return newly
 
 

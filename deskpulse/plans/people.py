@@ -12,6 +12,7 @@ from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.operators import assignment, directory
 from deskpulse.plans.reporting import valid_tickets
 from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_tickets
 from deskpulse.sources.tables import read_table
 
 
@@ -189,5 +190,5 @@ def assign_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
         F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) if c in ("assigned_to_id", "status", "first_response_at",
                                                                   "updated_at")
         else F.col(c) for c in requests.columns])
-    snapshot.write.mode("errorifexists").parquet(os.path.join(folder, "service_requests"))
+    write_tickets(snapshot, os.path.join(folder, "service_requests"))
     return done.select("id", "department_id", "assigned_to_id", "status", "first_response_at")

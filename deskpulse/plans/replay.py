@@ -22,6 +22,7 @@ from deskpulse.functions.timecols import utc_date
 from deskpulse.operators import directory, lifecycle
 from deskpulse.operators.validation import split_policies
 from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_tickets
 from deskpulse.sources.tables import Tables, load_tables, read_table
 
 
@@ -39,7 +40,10 @@ def _persist(tables: Tables, folder: str) -> Tables:
     out = {}
     for name, df in (("service_requests", tables.requests.select(*TICKET_COLUMNS)), ("users", tables.users)):
         path = os.path.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
+        if name == "service_requests":
+            write_tickets(df, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     return tables.replace(requests=out["service_requests"], users=out["users"])
 

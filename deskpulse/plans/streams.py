@@ -17,7 +17,7 @@ from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.plans.sql_common import AS_OF, FACTS, VALID_POLICIES, VALID_TICKETS, with_ctes
 from deskpulse.session import run_dir
 from deskpulse.sources.schemas import SLA_METRICS, TICKET_VERSIONS
-from deskpulse.sources.sinks import read_report
+from deskpulse.sources.sinks import read_report, write_tickets
 from deskpulse.sources.tables import load_tables, read_table, table_path
 from deskpulse.streaming import alerts, reports, status_updates, trends
 from deskpulse.streaming.versions import latest_versions
@@ -51,7 +51,7 @@ WHERE rn = 1
 def latest_ticket_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the current snapshot from the change feed and write it as a table."""
     path = os.path.join(target or run_dir(spark, "latest_ticket_versions"), "service_requests")
-    latest_versions(read_table(spark, data_dir, "ticket_versions")).write.mode("errorifexists").parquet(path)
+    write_tickets(latest_versions(read_table(spark, data_dir, "ticket_versions")), path)
     return spark.read.schema(TICKET_VERSIONS).parquet(path)
 
 

@@ -69,3 +69,12 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType,
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df.orderBy(*order_by) if order_by else df
+
+
+def write_tickets(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a ticket snapshot sorted by ``updated_at`` inside each file.
+
+    No shuffle: each task sorts its own rows, which makes Parquet row-group statistics on
+    ``updated_at`` tight, so an incremental extract (``updated_at > since``) skips most groups.
+    """
+    df.sortWithinPartitions("updated_at").write.mode(mode).parquet(path)

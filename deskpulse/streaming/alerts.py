@@ -123,8 +123,12 @@ def _stateful(as_of_us: int | None):
             yield pd.DataFrame([{"id": key[0], "alert_us": at, "deadline_us": deadline, "status": status,
                                  "requester_id": requester, "assigned_to_id": assignee}])
             return
-        state.update((json.dumps({str(k): v for k, v in versions.items()}), False))
         upcoming = next_alert_time(versions, now, as_of_us)
+        if upcoming is None and versions[max(versions)][1] == "CLOSED":
+            # A closed ticket with nothing pending can no longer alert: keep only the marker.
+            state.update(("{}", True))
+            return
+        state.update((json.dumps({str(k): v for k, v in versions.items()}), False))
         if upcoming is None:
             return
         if as_of_us is not None:
