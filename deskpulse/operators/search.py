@@ -19,9 +19,14 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
 
 
-def at_risk_tickets(requests: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF, hours: int = 2) -> DataFrame:
-    """Unflagged, still-worked tickets due within ``hours``, positioned by deadline then id."""
-    risky = requests.filter(at_risk_filter(as_of, hours)).select("id", "sla_deadline", "status", "assigned_to_id")
+def at_risk_tickets(requests: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF, hours: int = 2,
+                    agent_id: str | None = None) -> DataFrame:
+    """Unflagged, still-worked tickets due within ``hours``, positioned by deadline then id;
+    only one agent's tickets when ``agent_id`` is given."""
+    risky = requests.filter(at_risk_filter(as_of, hours))
+    if agent_id is not None:
+        risky = risky.filter(F.col("assigned_to_id") == agent_id)
+    risky = risky.select("id", "sla_deadline", "status", "assigned_to_id")
     return with_positions(risky, [F.col("sla_deadline").asc(), F.col("id").asc()])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.operators import assignment, directory
 from deskpulse.plans.reporting import valid_tickets
-from deskpulse.session import run_dir
+from deskpulse.session import run_dir, shared_dir
 from deskpulse.sources.sinks import write_tickets
 from deskpulse.sources.tables import read_table
 
@@ -177,7 +177,10 @@ def assign_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     under the shared folder) and returns one row per pending ticket with its assignment.
     """
     requests = _t(spark, data_dir, "service_requests")
-    pending = assignment.pending_backlog(valid_tickets(spark, data_dir))
+    # The backlog is found with one filtered scan and checkpointed, since numbering, demand and
+    # the done-ticket slots each read it.
+    shared_dir(spark)
+    pending = assignment.pending_backlog(valid_tickets(spark, data_dir)).checkpoint(eager=True)
     assigned = assignment.assign_backlog(
         pending, requests, _t(spark, data_dir, "users"), _t(spark, data_dir, "departments"), as_of)
     folder = target or run_dir(spark, "assign_backlog")
