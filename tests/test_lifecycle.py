@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import directory, lifecycle
 from deskpulse.sources.tables import Tables
-from helpers import departments, policies, standard_departments, tickets, ts, users
+from helpers import policies, standard_departments, tickets, ts, users
 
 
 def _tables(spark, reqs, people=None, depts=None):
