@@ -51,6 +51,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_r
     return spark.read.schema(TICKET_VERSIONS).parquet(path)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
                         as_of=DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
@@ -58,12 +63,19 @@ def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: s
     ``dimensions`` supplies users, departments and policies; its ticket frame is ignored.
     """
     snapshot_root = os.path.join(target, SNAPSHOTS)
+    written: list[int] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         snapshot = merge_batch(spark, batch, batch_id, snapshot_root)
         tables = dimensions.replace(requests=snapshot.select(*TICKET_COLUMNS))
         refresh_reports(tables, target, as_of, window_days=None)
+        written.append(batch_id)
+        # Snapshots this run wrote before the previous one are no longer read: a replay of the
+        # current batch starts from the previous snapshot, so the two newest are kept.
+        for old in [b for b in written[:-2] if b < batch_id]:
+            _remove(spark, os.path.join(snapshot_root, f"batch={old}"))
+            written.remove(old)
 
     writer = version_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
