@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of several jobs.
+"""SQL fragments shared by the result statements of several jobs.
 
 Each job module keeps a SQL statement of what it returns, written for DuckDB over views named
 like the source tables; tests run those statements and compare them with the Spark jobs. These

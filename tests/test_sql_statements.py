@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB running it.
+"""Each job with a SQL statement of its result returns the same rows as DuckDB running it.
 
 Jobs and statements are paired by name inside the plan modules: ``X_SQL`` states what the job
 ``x`` (or ``x_job``) returns. They run on the smallest data set and on the copy with nulls,
@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from oracle import check_against_sql
+from duckdb_compare import check_against_sql
 
 PLAN_MODULES = ("reporting", "dashboards", "deadlines", "people", "refresh", "changes", "streams")
 
@@ -40,7 +40,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_its_sql(spark, job, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} folder")
