@@ -178,9 +178,10 @@ def search_requests(requests: DataFrame, users: DataFrame, q: str | None = None,
 
 
 def search_users(users: DataFrame, q: str | None = None, role: str | None = None) -> DataFrame:
-    """Users whose name or email contains ``q`` (a LIKE pattern, case ignored), newest first."""
+    """Users whose name or email contains the trimmed ``q`` (a LIKE pattern, case ignored),
+    newest first; a blank ``q`` matches everyone."""
     rows = users
-    text = (q or "").strip()
+    text = java_trim(q or "")
     if text:
         pattern = text.lower()
         rows = rows.filter(
