@@ -25,7 +25,7 @@ from deskpulse.operators.dashboards import last_refresh as last_refresh_of
 from deskpulse.operators.directory import enrich_requests
 from deskpulse.session import run_dir
 from deskpulse.sources.schemas import REPORT_SCHEMAS
-from deskpulse.sources.sinks import publish_table, read_report, stage_snapshot
+from deskpulse.sources.sinks import publish_table, read_report, remove_own_folder, stage_snapshot
 from deskpulse.sources.tables import Tables, load_tables, read_table
 from deskpulse.plans.sql_common import AS_OF, FACTS, VALID_POLICIES, VALID_TICKETS, with_ctes
 
@@ -127,7 +127,9 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
     # threads lets the scheduler overlap them instead of running one small job at a time.
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
+        counts = {name: future.result() for name, future in futures.items()}
+    remove_own_folder(tables.requests.sparkSession, staging)
+    return counts
 
 
 def refresh_summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -38,12 +38,18 @@ def publish_table(df: DataFrame, target: str, skip_empty: bool = True) -> int:
     df.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.schema(df.schema).parquet(staged_path)
     rows = staged.count()
-    if rows == 0 and skip_empty:
-        return 0
-    staged.write.mode("overwrite").parquet(target)
+    if rows > 0 or not skip_empty:
+        staged.write.mode("overwrite").parquet(target)
+    remove_own_folder(spark, staged_path)
     return rows
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this process created in the same run (staging output it no longer needs)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def append_conformed(df: DataFrame, target: DataFrame, target_path: str,
                      keep_id: bool = True) -> None:
     """Append rows to a table, keeping only the columns the target has.

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.config import DEFAULT_AS_OF, TICKET_COLUMNS
 from deskpulse.plans.refresh import refresh_reports
 from deskpulse.sources.schemas import TICKET_VERSIONS
+from deskpulse.sources.sinks import remove_own_folder
 from deskpulse.sources.tables import Tables
 from deskpulse.streaming.versions import latest_versions
 
@@ -51,11 +52,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_r
     return spark.read.schema(TICKET_VERSIONS).parquet(path)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
                         as_of=DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
@@ -74,7 +70,7 @@ def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: s
         # Snapshots this run wrote before the previous one are no longer read: a replay of the
         # current batch starts from the previous snapshot, so the two newest are kept.
         for old in [b for b in written[:-2] if b < batch_id]:
-            _remove(spark, os.path.join(snapshot_root, f"batch={old}"))
+            remove_own_folder(spark, os.path.join(snapshot_root, f"batch={old}"))
             written.remove(old)
 
     writer = version_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
