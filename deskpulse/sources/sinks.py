@@ -27,6 +27,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
 def publish_table(df: DataFrame, target: str, skip_empty: bool = True) -> int:
     """Replace the table at ``target`` with ``df`` and return its row count.
 

@@ -3,9 +3,9 @@
 A status change moves a ticket between report groups, so a plain streaming ``groupBy`` over the
 feed would count it twice. Each micro-batch instead merges its versions into the snapshot of
 newest versions (a late, older version loses to the stored one) and republishes the six tables
-from that snapshot with the batch refresh. Snapshots are written to folders named by batch id,
-so a replayed batch rebuilds the same snapshot and tables, and no batch overwrites a folder
-another batch is reading.
+from that snapshot with the batch refresh. The snapshot is bucketed by ticket id and a batch
+rewrites only the buckets it touches; merging is idempotent, so a replayed batch rebuilds the
+same snapshot and tables.
 """
 
 from __future__ import annotations
@@ -13,65 +13,74 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.config import DEFAULT_AS_OF, TICKET_COLUMNS
 from deskpulse.plans.refresh import refresh_reports
 from deskpulse.sources.schemas import TICKET_VERSIONS
-from deskpulse.sources.sinks import remove_own_folder
+from deskpulse.session import shared_dir
+from deskpulse.sources.sinks import path_exists
 from deskpulse.sources.tables import Tables
 from deskpulse.streaming.versions import latest_versions
 
-SNAPSHOTS = "_snapshots"
-
-
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the snapshot folders fully written below ``folder``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_root: str) -> DataFrame:
-    """Merge one micro-batch into the newest-version snapshot and write it as batch ``batch_id``."""
-    earlier = [b for b in committed_batches(spark, snapshot_root) if b < batch_id]
-    rows = batch.select(*TICKET_VERSIONS.fieldNames())
-    if earlier:
-        previous = spark.read.schema(TICKET_VERSIONS).parquet(os.path.join(snapshot_root, f"batch={earlier[-1]}"))
+SNAPSHOT = "_snapshot"
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, buckets: int = DEFAULT_BUCKETS
+                ) -> DataFrame:
+    """Merge one micro-batch into the newest-version snapshot and return the whole snapshot.
+
+    The snapshot is partitioned into hash buckets of the ticket id. Only the buckets the batch
+    touches are read, merged (newest ``updated_at`` wins) and rewritten, with dynamic partition
+    overwrite; the rest of the snapshot is left as it is. Merging is idempotent, so a replayed
+    batch leaves the same snapshot.
+    """
+    rows = batch.select(*TICKET_VERSIONS.fieldNames()).withColumn("bucket", _bucket(buckets))
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return _read_snapshot(spark, snapshot_path)
+    if path_exists(spark, snapshot_path):
+        previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).filter(F.col("bucket").isin(touched))
         rows = previous.unionByName(rows)
-    path = os.path.join(snapshot_root, f"batch={batch_id}")
-    latest_versions(rows).write.mode("overwrite").parquet(path)
-    return spark.read.schema(TICKET_VERSIONS).parquet(path)
+    merged = latest_versions(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
+    # Materialise the merged buckets first: the write below replaces files the merge reads.
+    shared_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(snapshot_path))
+    return _read_snapshot(spark, snapshot_path)
+
+
+SNAPSHOT_SCHEMA = T.StructType(TICKET_VERSIONS.fields + [T.StructField("bucket", T.IntegerType(), True)])
+
+
+def _read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    if not path_exists(spark, snapshot_path):
+        return spark.createDataFrame([], TICKET_VERSIONS)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).drop("bucket")
 
 
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
-                        as_of=DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
+                        as_of=DEFAULT_AS_OF, available_now: bool = True,
+                        buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
 
     ``dimensions`` supplies users, departments and policies; its ticket frame is ignored.
     """
-    snapshot_root = os.path.join(target, SNAPSHOTS)
-    written: list[int] = []
+    snapshot_path = os.path.join(target, SNAPSHOT)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        snapshot = merge_batch(spark, batch, batch_id, snapshot_root)
+        snapshot = merge_batch(spark, batch, snapshot_path, buckets)
         tables = dimensions.replace(requests=snapshot.select(*TICKET_COLUMNS))
         refresh_reports(tables, target, as_of, window_days=None)
-        written.append(batch_id)
-        # Snapshots this run wrote before the previous one are no longer read: a replay of the
-        # current batch starts from the previous snapshot, so the two newest are kept.
-        for old in [b for b in written[:-2] if b < batch_id]:
-            remove_own_folder(spark, os.path.join(snapshot_root, f"batch={old}"))
-            written.remove(old)
 
     writer = version_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
