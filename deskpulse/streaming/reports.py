@@ -51,8 +51,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, bucke
         rows = previous.unionByName(rows)
     merged = latest_versions(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
     # Materialise the merged buckets first: the write below replaces files the merge reads.
+    # One task per bucket writes one file per bucket.
     shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition(len(touched), "bucket").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(snapshot_path))
     return _read_snapshot(spark, snapshot_path)
