@@ -1,4 +1,7 @@
-"""Builders of small ticket, user and policy frames for tests."""
+"""Builders of small ticket, user and policy frames for tests.
+
+All names, e-mail addresses and ids the tests build are made up for the tests.
+"""
 
 from __future__ import annotations
 

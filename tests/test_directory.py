@@ -7,6 +7,7 @@ from helpers import departments, standard_departments, users
 
 
 def test_user_profiles(spark):
+    # made-up people, with the stray white space and accents real sign-up forms produce
     people = users(
         spark,
         dict(id="a", name="  Ada   Lovelace King\t", role="ADMIN"),

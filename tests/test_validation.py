@@ -19,6 +19,7 @@ def reason_of(spark, **change):
     return rows[0].quarantine_reason if rows else None
 
 
+# Each case changes one field of a made-up good ticket to a deliberately wrong value.
 @pytest.mark.parametrize("change,reason", [
     ({}, None),
     ({"category": "NETWORK"}, "invalid_category"),
