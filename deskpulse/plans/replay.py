@@ -35,17 +35,17 @@ def change_days(*changes: DataFrame) -> list:
     return [r["day"] for r in days.distinct().orderBy("day").collect()]
 
 
-def _persist(tables: Tables, folder: str) -> Tables:
+def _persist(tables: Tables, folder: str, users_changed: bool = True) -> Tables:
+    """Write the tickets (and the users when they changed) and continue from the written files."""
     spark = tables.requests.sparkSession
-    out = {}
-    for name, df in (("service_requests", tables.requests.select(*TICKET_COLUMNS)), ("users", tables.users)):
-        path = os.path.join(folder, name)
-        if name == "service_requests":
-            write_tickets(df, path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.schema(df.schema).parquet(path)
-    return tables.replace(requests=out["service_requests"], users=out["users"])
+    path = os.path.join(folder, "service_requests")
+    write_tickets(tables.requests.select(*TICKET_COLUMNS), path)
+    out = tables.replace(requests=spark.read.schema(tables.requests.select(*TICKET_COLUMNS).schema).parquet(path))
+    if users_changed:
+        users_path = os.path.join(folder, "users")
+        tables.users.write.mode("errorifexists").parquet(users_path)
+        out = out.replace(users=spark.read.schema(tables.users.schema).parquet(users_path))
+    return out
 
 
 def replay_history(tables: Tables, submissions: DataFrame, patches: DataFrame, commands: DataFrame,
@@ -58,26 +58,36 @@ def replay_history(tables: Tables, submissions: DataFrame, patches: DataFrame, c
         def on_day(df: DataFrame) -> DataFrame:
             return df.filter(utc_date("at") == F.lit(day))
 
-        def save(t: Tables) -> Tables:
+        def save(t: Tables, users_changed: bool = False) -> Tables:
             nonlocal step
             step += 1
-            return _persist(t, os.path.join(folder, f"day={i:05d}", f"step={step}"))
-
-        created, _ = lifecycle.ingest_requests(on_day(submissions), tables, policies, cal)
-        tables = save(tables.replace(requests=tables.requests.select(*TICKET_COLUMNS).unionByName(created)))
-        patched, _ = lifecycle.apply_patches(on_day(patches), tables, policies, cal)
-        tables = save(tables.replace(requests=patched))
-        advanced, _, _ = lifecycle.advance_status(on_day(commands), tables)
-        tables = save(tables.replace(requests=advanced))
-        deletes = on_day(commands).filter(F.col("command") == "DELETE")
-        user_deletes = on_day(user_changes).filter(F.col("change") == "DELETE")
-        tickets, users, _ = lifecycle.apply_deletes(tables, deletes, user_deletes)
-        tables = save(tables.replace(requests=tickets, users=users))
-        users, tickets, _ = lifecycle.apply_role_changes(on_day(user_changes), tables, _end_of(day))
-        tables = save(tables.replace(requests=tickets, users=users))
-        toggled = directory.toggle_users(tables.users, on_day(user_changes).filter(F.col("change") == "TOGGLE"))
-        tables = tables.replace(users=toggled.drop("toggles"))
-        tables = save(tables.replace(requests=lifecycle.sweep(tables.requests, _end_of(day))))
+            return _persist(t, os.path.join(folder, f"day={i:05d}", f"step={step}"), users_changed)
+
+        # The day's slices of the change tables are small; a step with nothing to apply is skipped.
+        forms, edits = on_day(submissions), on_day(patches)
+        day_commands, day_user_changes = on_day(commands), on_day(user_changes)
+        if not forms.isEmpty():
+            created, _ = lifecycle.ingest_requests(forms, tables, policies, cal)
+            tables = save(tables.replace(requests=tables.requests.select(*TICKET_COLUMNS).unionByName(created)))
+        if not edits.isEmpty():
+            patched, _ = lifecycle.apply_patches(edits, tables, policies, cal)
+            tables = save(tables.replace(requests=patched))
+        if not day_commands.filter(F.col("command") == "ADVANCE").isEmpty():
+            advanced, _, _ = lifecycle.advance_status(day_commands, tables)
+            tables = save(tables.replace(requests=advanced))
+        deletes = day_commands.filter(F.col("command") == "DELETE")
+        user_deletes = day_user_changes.filter(F.col("change") == "DELETE")
+        if not (deletes.isEmpty() and user_deletes.isEmpty()):
+            tickets, users, _ = lifecycle.apply_deletes(tables, deletes, user_deletes)
+            tables = save(tables.replace(requests=tickets, users=users), users_changed=True)
+        if not day_user_changes.filter(F.col("change") == "ROLE").isEmpty():
+            users, tickets, _ = lifecycle.apply_role_changes(day_user_changes, tables, _end_of(day))
+            tables = save(tables.replace(requests=tickets, users=users), users_changed=True)
+        toggles = day_user_changes.filter(F.col("change") == "TOGGLE")
+        if not toggles.isEmpty():
+            tables = tables.replace(users=directory.toggle_users(tables.users, toggles).drop("toggles"))
+        tables = save(tables.replace(requests=lifecycle.sweep(tables.requests, _end_of(day))),
+                      users_changed=not toggles.isEmpty())
     return tables
 
 
@@ -87,11 +97,11 @@ def _end_of(day) -> datetime:
 
 def replay_change_history(spark: SparkSession, data_dir: str, cal: BusinessCalendar = DEFAULT_CALENDAR,
                           target: str | None = None) -> DataFrame:
-    """Replay submissions, edits, commands and user changes onto the snapshot; return the final
-    tickets (the final users are written next to them)."""
+    """Replay submissions, edits, commands and user changes onto the snapshot; write the final
+    tickets and users below ``target``/final and return the tickets."""
     folder = target or run_dir(spark, "replay_change_history")
     final = replay_history(
         load_tables(spark, data_dir), read_table(spark, data_dir, "submissions"),
         read_table(spark, data_dir, "ticket_patches"), read_table(spark, data_dir, "ticket_commands"),
         read_table(spark, data_dir, "user_changes"), folder, cal)
-    return final.requests
+    return _persist(final, os.path.join(folder, "final")).requests
