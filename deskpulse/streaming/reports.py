@@ -26,14 +26,13 @@ from deskpulse.sources.tables import Tables
 from deskpulse.streaming.versions import latest_versions
 
 SNAPSHOT = "_snapshot"
-DEFAULT_BUCKETS = 64
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, buckets: int = DEFAULT_BUCKETS
+def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, buckets: int | None = None
                 ) -> DataFrame:
     """Merge one micro-batch into the newest-version snapshot and return the whole snapshot.
 
@@ -42,18 +41,22 @@ def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, bucke
     overwrite; the rest of the snapshot is left as it is. Merging is idempotent, so a replayed
     batch leaves the same snapshot.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = batch.select(*TICKET_VERSIONS.fieldNames()).withColumn("bucket", _bucket(buckets))
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return _read_snapshot(spark, snapshot_path)
-    if path_exists(spark, snapshot_path):
+    existing = path_exists(spark, snapshot_path)
+    if existing:
         previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).filter(F.col("bucket").isin(touched))
         rows = previous.unionByName(rows)
-    merged = latest_versions(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    # Materialise the merged buckets first: the write below replaces files the merge reads.
     # One task per bucket writes one file per bucket.
-    shared_dir(spark)
-    merged = merged.repartition(len(touched), "bucket").checkpoint(eager=True)
+    merged = latest_versions(rows.drop("bucket")).withColumn("bucket", _bucket(buckets)).repartition(
+        len(touched), "bucket")
+    if existing:
+        # Materialise the merged buckets first: the write below replaces files the merge reads.
+        shared_dir(spark)
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(snapshot_path))
     return _read_snapshot(spark, snapshot_path)
@@ -70,10 +73,12 @@ def _read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
 
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
                         as_of=DEFAULT_AS_OF, available_now: bool = True,
-                        buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                        buckets: int | None = None) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
 
     ``dimensions`` supplies users, departments and policies; its ticket frame is ignored.
+    ``buckets`` (default: the session's shuffle partitions) sets how finely the snapshot is
+    split, which bounds what one micro-batch rewrites.
     """
     snapshot_path = os.path.join(target, SNAPSHOT)
 
