@@ -46,6 +46,23 @@ def active_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.active_user_directory(_t(spark, data_dir, "users"), _t(spark, data_dir, "departments"))
 
 
+USER_PROFILES_SQL = r"""
+WITH t AS (
+  SELECT id, role, regexp_replace(coalesce(name, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS n FROM users
+), s AS (
+  SELECT id, role, n, instr(n, ' ') AS sp FROM t
+), p AS (
+  SELECT id, role,
+    CASE WHEN sp > 1 THEN substr(n, 1, sp - 1) ELSE n END AS first_name,
+    CASE WHEN sp > 1 THEN substr(n, sp + 1) ELSE '' END AS last_name
+  FROM s
+)
+SELECT id, first_name, last_name, coalesce(role, '') AS role_label,
+  upper(substr(first_name, 1, 1) || substr(last_name, 1, 1)) AS initials
+FROM p
+"""
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last names, initials and role label of every user."""
     return directory.user_profiles(_t(spark, data_dir, "users"))
