@@ -137,13 +137,21 @@ def standard_departments(spark) -> DataFrame:
     return spark.createDataFrame(list(STANDARD_DEPARTMENTS), "name string, category string")
 
 
+def new_standard_departments(departments: DataFrame) -> DataFrame:
+    """Standard departments whose name, ignoring case, no department has yet, as department
+    rows with a new id (white space is not trimmed)."""
+    spark = departments.sparkSession
+    incoming = standard_departments(spark).withColumns({
+        "id": F.expr("uuid()"), "description": F.lit(None).cast("string"),
+        "created_at": F.lit(None).cast("timestamp"),
+    })
+    return insert_missing(departments, incoming, "name", ignore_case=True, order=("name",))
+
+
 def insert_missing_departments(departments: DataFrame) -> DataFrame:
     """Existing departments (inserted false) plus each standard one whose name, ignoring case,
     no department has yet (inserted true, with a new id)."""
-    spark = departments.sparkSession
-    incoming = standard_departments(spark).withColumn("created_at", F.lit(None).cast("timestamp")) \
-        .withColumn("id", F.expr("uuid()"))
-    added = insert_missing(departments, incoming, "name", ignore_case=True, order=("name",))
+    added = new_standard_departments(departments)
     return (
         departments.select("name", "category", F.lit(False).alias("inserted"))
         .unionByName(added.select("name", "category", F.lit(True).alias("inserted")))

@@ -12,7 +12,7 @@ from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.operators import assignment, directory
 from deskpulse.plans.reporting import valid_tickets
 from deskpulse.session import run_dir, shared_dir
-from deskpulse.sources.sinks import write_tickets
+from deskpulse.sources.sinks import append_conformed, write_tickets
 from deskpulse.sources.tables import read_table
 
 
@@ -130,9 +130,22 @@ WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE lower(d.name) = lower(s.name
 """
 
 
-def insert_missing_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments after loading the standard three idempotently."""
-    return directory.insert_missing_departments(_t(spark, data_dir, "departments"))
+def insert_missing_departments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the three standard departments idempotently into a department table below ``target``
+    (a copy of the given one): only absent names are appended. Returns every department of the
+    result with whether it was inserted."""
+    folder = target or run_dir(spark, "insert_missing_departments")
+    table = os.path.join(folder, "departments")
+    source = _t(spark, data_dir, "departments")
+    source.write.mode("errorifexists").parquet(table)
+    current = spark.read.schema(source.schema).parquet(table)
+    # Both sides are materialised before the append, so neither sees the appended rows.
+    shared_dir(spark)
+    existing = current.select("name", "category").checkpoint(eager=True)
+    fresh = directory.new_standard_departments(current).checkpoint(eager=True)
+    append_conformed(fresh, current, table)
+    return existing.withColumn("inserted", F.lit(False)).unionByName(
+        fresh.select("name", "category", F.lit(True).alias("inserted")))
 
 
 ELIGIBLE_AGENTS_SQL = """

@@ -7,6 +7,7 @@ views named like the source tables, what the job returns; tests compare the two.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.operators import facts as facts_ops
 from deskpulse.operators import reports, validation
 from deskpulse.plans.sql_common import AS_OF, FACTS, VALID_POLICIES, VALID_TICKETS, with_ctes
+from deskpulse.session import run_dir
+from deskpulse.sources.sinks import stage_snapshot
 from deskpulse.sources.tables import load_tables, read_table
 
 
@@ -160,11 +163,18 @@ FROM service_requests
 """
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket's first broken rule, null when valid."""
+def validate_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split tickets: valid rows go to ``valid_requests`` unchanged, rejected rows with all
+    their columns and ``quarantine_reason`` to ``analytics_invalid_requests`` (below ``target``,
+    by default a new folder under the shared folder). Returns each ticket's first broken rule."""
     raw = read_table(spark, data_dir, "service_requests")
-    conformed = validation.conform_requests(raw, keep_extra=True)
-    return validation.annotate_requests(conformed).select("id", "quarantine_reason")
+    annotated = validation.annotate_requests(validation.conform_requests(raw, keep_extra=True))
+    folder = target or run_dir(spark, "validate_requests")
+    staged = stage_snapshot(annotated, os.path.join(folder, "_annotated"))
+    valid, invalid = validation.split_annotated(staged)
+    valid.write.mode("errorifexists").parquet(os.path.join(folder, "valid_requests"))
+    invalid.write.mode("errorifexists").parquet(os.path.join(folder, "analytics_invalid_requests"))
+    return staged.select("id", "quarantine_reason")
 
 
 VALIDATE_POLICIES_SQL = """
@@ -178,10 +188,15 @@ FROM sla_policies
 """
 
 
-def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SLA policy's first broken rule, null when valid."""
-    return validation.annotate_policies(read_table(spark, data_dir, "sla_policies")).select(
-        "id", "quarantine_reason")
+def validate_policies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split SLA policies into ``valid_sla_policies`` and ``analytics_invalid_sla_policies``
+    (below ``target``) and return each policy's first broken rule."""
+    annotated = validation.annotate_policies(read_table(spark, data_dir, "sla_policies"))
+    folder = target or run_dir(spark, "validate_policies")
+    valid, invalid = validation.split_annotated(annotated)
+    valid.write.mode("errorifexists").parquet(os.path.join(folder, "valid_sla_policies"))
+    invalid.write.mode("errorifexists").parquet(os.path.join(folder, "analytics_invalid_sla_policies"))
+    return annotated.select("id", "quarantine_reason")
 
 
 CONFORM_REQUESTS_SQL = """
