@@ -126,12 +126,19 @@ def test_report_stream_equals_batch_refresh(spark, sf_small, feed):
     folder, staged = feed
     feed_dir = os.path.join(folder, "report_feed")
     target = tempfile.mkdtemp(prefix="run-reports-")
-    _publish(staged, feed_dir, 4)
     from deskpulse.streaming import reports as report_stream
-    q = report_stream.start_report_stream(
-        streams.version_stream(spark, feed_dir, max_files=1), load_tables(spark, sf_small),
-        os.path.join(target, "tables"), os.path.join(target, "cp"))
-    q.awaitTermination()
+
+    def run():
+        q = report_stream.start_report_stream(
+            streams.version_stream(spark, feed_dir, max_files=1), load_tables(spark, sf_small),
+            os.path.join(target, "tables"), os.path.join(target, "cp"))
+        q.awaitTermination()
+
+    # a first run over half the feed, then a restart from the checkpoint over the rest
+    _publish(staged, feed_dir, 2)
+    run()
+    _publish(staged, feed_dir, 4)
+    run()
     current = latest_versions(read_table(spark, sf_small, "ticket_versions")).drop("ingested_at")
     batch_dir = tempfile.mkdtemp(prefix="run-batch-")
     refresh.refresh_reports(load_tables(spark, sf_small).replace(requests=current), batch_dir, window_days=None)
