@@ -166,3 +166,15 @@ def pending_backlog(valid_requests: DataFrame) -> DataFrame:
     return valid_requests.filter(
         F.col("department_id").isNotNull() & F.col("assigned_to_id").isNull()
         & F.col("status").isin(*ACTIVE_STATUSES))
+
+
+def agent_workload_balance(requests: DataFrame, users: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department: eligible agents and the spread of their active-ticket loads (least, most,
+    mean and population standard deviation), to check that automatic assignment keeps loads level."""
+    return agent_pool(requests, users, departments).groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("agents"),
+        F.min("load").alias("min_active"),
+        F.max("load").alias("max_active"),
+        F.round(F.avg("load"), 2).alias("mean_active"),
+        F.round(F.stddev_pop("load"), 2).alias("stddev_active"),
+    )

@@ -225,3 +225,24 @@ def assign_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
         else F.col(c) for c in requests.columns])
     write_tickets(snapshot, os.path.join(folder, "service_requests"))
     return done.select("id", "department_id", "assigned_to_id", "status", "first_response_at")
+
+
+AGENT_WORKLOAD_BALANCE_SQL = """
+WITH pool AS (
+  SELECT d.id AS department_id, u.id AS agent_id,
+    (SELECT count(*) FROM service_requests r WHERE r.assigned_to_id = u.id
+       AND r.status IN ('OPEN', 'ASSIGNED', 'IN_PROGRESS')) AS load
+  FROM users u JOIN departments d ON lower(u.department_name) = lower(d.name)
+  WHERE u.role = 'AGENT' AND u.is_active
+)
+SELECT department_id, CAST(count(*) AS BIGINT) AS agents, CAST(min(load) AS BIGINT) AS min_active,
+  CAST(max(load) AS BIGINT) AS max_active, round(avg(load), 2) AS mean_active,
+  round(stddev_pop(load), 2) AS stddev_active
+FROM pool GROUP BY department_id
+"""
+
+
+def agent_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of active-ticket loads across each department's eligible agents."""
+    return assignment.agent_workload_balance(
+        _t(spark, data_dir, "service_requests"), _t(spark, data_dir, "users"), _t(spark, data_dir, "departments"))
