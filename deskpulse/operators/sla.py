@@ -190,3 +190,27 @@ def first_response_compliance(valid_requests: DataFrame, valid_policies: DataFra
         F.coalesce(round2(F.try_divide(F.col("_bh_sum").cast("double"), F.col("responded").cast("double"))),
                    F.lit(0.0)).alias("avg_business_hours_to_response"),
     )
+
+
+# Age buckets of active tickets in working days of the calendar: (label, upper bound in days).
+AGE_BUCKETS = (("under_1_day", 1), ("1_to_5_days", 5), ("5_to_20_days", 20), ("20_days_or_more", None))
+
+
+def active_backlog_age(requests: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF,
+                       cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Active tickets per department, assignee and age bucket, age being the business hours from
+    creation to ``as_of`` counted in working days of the calendar."""
+    active = requests.filter(F.col("status").isin(*ACTIVE_STATUSES) & F.col("created_at").isNotNull())
+    aged = cal_fns.with_business_hours_between(
+        active.select("department_id", "assigned_to_id", "created_at").withColumn("_now", ts_lit(as_of)),
+        "created_at", "_now", "_age_hours", cal)
+    day_hours = cal.day_minutes / 60.0
+    bucket = None
+    for label, limit in AGE_BUCKETS:
+        if limit is None:
+            bucket = bucket.otherwise(F.lit(label))
+        else:
+            cond = F.col("_age_hours") < limit * day_hours
+            bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return aged.groupBy("department_id", "assigned_to_id", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("tickets"))

@@ -187,3 +187,36 @@ def first_response_compliance(spark: SparkSession, data_dir: str,
                               cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """First responses within the policy's response hours, in business hours, per category and priority."""
     return sla.first_response_compliance(valid_tickets(spark, data_dir), valid_policies(spark, data_dir), cal)
+
+
+# Business hours from creation to the report instant, day by day, then bucketed in working days.
+ACTIVE_BACKLOG_AGE_SQL = f"""
+WITH t AS (
+  SELECT id, department_id, assigned_to_id, created_at AS s, {AS_OF} AS e FROM service_requests
+  WHERE status IN ('OPEN', 'ASSIGNED', 'IN_PROGRESS') AND created_at IS NOT NULL
+), days AS (
+  SELECT id, s, e, unnest(generate_series(CAST(s AT TIME ZONE 'UTC' AS DATE),
+                                          CAST(e AT TIME ZONE 'UTC' AS DATE), INTERVAL 1 DAY)) AS d
+  FROM t WHERE e > s
+), parts AS (
+  SELECT id, CASE WHEN isodow(d) <= 5 THEN greatest(0, floor((
+      epoch_us(least(e, (CAST(d AS DATE) + INTERVAL 16 HOUR + INTERVAL 30 MINUTE) AT TIME ZONE 'UTC'))
+    - epoch_us(greatest(s, (CAST(d AS DATE) + INTERVAL 7 HOUR + INTERVAL 30 MINUTE) AT TIME ZONE 'UTC'))
+  ) / 60e6)) ELSE 0 END AS minutes
+  FROM days
+), aged AS (
+  SELECT t.id, t.department_id, t.assigned_to_id, coalesce(floor(sum(p.minutes) / 60), 0) AS h
+  FROM t LEFT JOIN parts p USING (id) GROUP BY t.id, t.department_id, t.assigned_to_id
+)
+SELECT department_id, assigned_to_id,
+  CASE WHEN h < 9 THEN 'under_1_day' WHEN h < 45 THEN '1_to_5_days' WHEN h < 180 THEN '5_to_20_days'
+       ELSE '20_days_or_more' END AS age_bucket,
+  CAST(count(*) AS BIGINT) AS tickets
+FROM aged GROUP BY ALL
+"""
+
+
+def active_backlog_age(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       cal: BusinessCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Active tickets per department, assignee and age in working days at ``as_of``."""
+    return sla.active_backlog_age(_requests(spark, data_dir), as_of, cal)
