@@ -14,10 +14,12 @@ twice, also after a restart from the checkpoint.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.functions.timecols import ts_lit
 from deskpulse.streaming.versions import distinct_versions
 
+# The keyed-state step functions run in Python workers; shipping this module's functions by
+# value means workers need pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_COLUMNS = ("id", "alert_at", "sla_deadline", "status", "requester_id", "assigned_to_id")
 
 

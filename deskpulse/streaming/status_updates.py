@@ -9,9 +9,11 @@ emitted are part of the state, which survives restarts through the checkpoint.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskpulse.streaming.versions import distinct_versions
 
+# The keyed-state step functions run in Python workers; shipping this module's functions by
+# value means workers need pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTBOX_COLUMNS = ("request_id", "changed_at", "previous_status", "status", "title", "recipient_id",
                   "recipient_email")
 
