@@ -26,7 +26,6 @@ from deskpulse.operators.ordering import with_positions
 from deskpulse.operators.sla import breach_candidates, policy_per_pair
 from deskpulse.sources.tables import Tables
 
-REJECTED_COLUMNS = ("kind", "seq", "target_id", "reason")
 
 
 def _first_failing(rules: list[tuple[str, Column]]) -> Column:
