@@ -27,7 +27,6 @@ from deskpulse.operators.sla import breach_candidates, policy_per_pair
 from deskpulse.sources.tables import Tables
 
 
-
 def _first_failing(rules: list[tuple[str, Column]]) -> Column:
     expr = None
     for reason, cond in rules:
