@@ -71,3 +71,16 @@ def test_deadline_drift(spark):
     got = {r.id: r for r in sla.deadline_drift(reqs, policies(spark, response=2, resolution=8)).collect()}
     assert got["a"].expected_deadline == ts("2024-03-18 14:30").replace(tzinfo=None)
     assert got["a"].drift_minutes == -30 and got["b"].drift_minutes is None
+
+
+def test_active_backlog_age_buckets(spark):
+    as_of = ts("2024-03-22 16:30")  # a Friday at closing time
+    reqs = tickets(
+        spark,
+        dict(T, id="fresh", status="OPEN", created_at="2024-03-22 08:00"),       # 8.5 business hours
+        dict(T, id="day", status="ASSIGNED", created_at="2024-03-22 07:30"),     # exactly 9: one day
+        dict(T, id="week", status="IN_PROGRESS", created_at="2024-03-15 07:30"),  # 54 hours: six days
+        dict(T, id="done", status="RESOLVED", resolved_at="2024-03-16 00:00", created_at="2024-01-01 00:00"),
+    )
+    got = {(r.age_bucket, r.tickets) for r in sla.active_backlog_age(reqs, as_of).collect()}
+    assert got == {("under_1_day", 1), ("1_to_5_days", 1), ("5_to_20_days", 1)}
