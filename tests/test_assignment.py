@@ -101,3 +101,13 @@ def test_route_requests(spark):
            for r in assignment.route_requests(subs, depts).collect()}
     assert got == {1: ("d-it", None), 2: ("d-sec", None), 3: (None, None), 4: (None, "unknown_department"),
                    5: (None, None)}
+
+
+def test_workload_balance(spark):
+    depts = departments(spark, ("d-it", "IT", "IT_SUPPORT"))
+    people = _agents(spark, [("A", "IT", "2024-01-01 00:00"), ("B", "IT", "2024-01-02 00:00"),
+                             ("C", "it", "2024-01-03 00:00")])
+    reqs = tickets(spark, *_load_tickets({"A": 4, "B": 1}))
+    row = assignment.agent_workload_balance(reqs, people, depts).collect()[0]
+    assert (row.department_id, row.agents, row.min_active, row.max_active) == ("d-it", 3, 0, 4)
+    assert row.mean_active == 1.67 and row.stddev_active == 1.7
