@@ -145,9 +145,13 @@ def identify(network: Network | None, texts: pa.Array) -> pa.Array:
 
 
 def learn(labelled: DataFrame) -> Network | None:
-    """Train on at most SAMPLE_DOCS rows with ``text`` and ``lang``, chosen by the hash of the text."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    return train(rows.orderBy(F.xxhash64("text"), "lang").limit(SAMPLE_DOCS).toPandas())
+    """Train on at most SAMPLE_DOCS documents with ``text`` and ``lang``, chosen by the hash of their id.
+
+    Only ids are sorted; texts are read for the chosen ones alone.
+    """
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).distinct()
+    return train(rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "lang").toPandas())
 
 
 def language(network: Network | None, text: Column) -> Column:

@@ -154,7 +154,7 @@ def score(model: QualityModel | None, texts: pa.Array) -> pa.Array:
 def learn(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Train on at most SAMPLE_DOCS labelled documents, chosen by the hash of their id."""
     chosen = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(SAMPLE_DOCS)
-    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").toPandas())
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "quality").toPandas())
 
 
 def quality(model: QualityModel | None, text: Column) -> Column:
