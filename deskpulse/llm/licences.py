@@ -81,19 +81,18 @@ def _rules() -> list[tuple[str, str]]:
 CUES = ("licen", "gpl", "cc by", "cc\nby", "cc-by", "cc0", "apache-", "software", "redistribution", "bsd-", "domain", "reserved")
 
 
-def licence_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+def licence_sentences(lower: Column) -> Column:
+    """Identifiers of the known sentences of a text in lower case, in order."""
 
     def identifier(sentence: Column) -> Column:
-        plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(sentence), "[^a-z0-9.+-]+", " "), F.lit(" "))
+        plain = F.concat(F.lit(" "), F.regexp_replace(sentence, "[^a-z0-9.+-]+", " "), F.lit(" "))
         (first, phrase), *rest = _phrases()
         found = F.when(F.contains(plain, F.lit(f" {phrase} ")), F.lit(first))
         for name, phrase in rest:
             found = found.when(F.contains(plain, F.lit(f" {phrase} ")), F.lit(name))
         return found
 
-    sentences = F.split(text, r"[.!?;:]+(?=\s|$)|\n\s*\n")
-    lower = F.lower(text)
+    sentences = F.split(lower, r"[.!?;:]+(?=\s|$)|\n\s*\n")
     return F.when(reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES]), F.filter(F.transform(sentences, identifier), F.isnotnull)).otherwise(F.array().cast("array<string>"))
 
 
@@ -113,7 +112,8 @@ def scan(docs: DataFrame) -> DataFrame:
             F.when(fits, F.replace(state["left"], rule["ids"], F.lit(" | "))).otherwise(state["left"]).alias("left"),
             F.when(fits, F.array_union(state["licences"], F.array(rule["name"]))).otherwise(state["licences"]).alias("licences"))
 
-    found = docs.select("doc_id", licence_sentences(F.coalesce("text", F.lit(""))).alias("sentences"))
+    found = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("lower"))
+    found = found.select("doc_id", licence_sentences(F.col("lower")).alias("sentences"))
     found = found.withColumn("matched", F.when(F.size("sentences") > 0, F.aggregate(rules, start, apply)))
     rest = F.filter(F.split(F.trim("matched.left"), " +"), lambda x: ~x.isin("|", ""))
     none = F.array().cast("array<string>")
