@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: A subtree belongs to the template if it is on this many pages and this share of a host's pages.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: Parts into which the pages of each host are dealt, so that a large site is not one task's work.
+HOST_PARTS = 32
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -184,7 +186,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     totals = sites.groupBy("host").agg(F.count("*").alias("pages"))
     template = seen.where(F.col("count") >= LEAST_PAGES).join(totals, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
     template = template.groupBy("host").agg(F.collect_list("digest").alias("template"))
-    found = pages.join(template, "host", "left").select("page_id", "url", extract(F.col("html"), F.col("template")).alias("text"))
+    template = template.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
+    found = pages.join(template, ["host", "part"], "left").select("page_id", "url", extract(F.col("html"), F.col("template")).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
