@@ -90,8 +90,8 @@ def reshard(docs: DataFrame, target: str, shards: int = SHARDS) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``old_shard``, the name of the shard that a row lies in
     now. A row's ``size`` is the UTF-8 length of its text (null: none) plus 8. The result has the
-    columns of ``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 in a
-    shard); input columns of the latter names are replaced. One short row for each old shard and
+    columns of ``docs`` except the text, which stays in the files, with ``size``, ``shard`` (from
+    0) and ``slot`` (gapless from 0 in a shard); input columns of the latter names are replaced. One short row for each old shard and
     transfer goes through Spark's driver.
     """
     spark = docs.sparkSession
@@ -111,9 +111,9 @@ def reshard(docs: DataFrame, target: str, shards: int = SHARDS) -> DataFrame:
     placed = placed.join(F.broadcast(moves), "old_shard").where("middle >= first and middle < end").drop("begin", "middle", "first", "end")
     placed.where("changed").drop("changed").write.partitionBy("shard").parquet(target)
     schema = placed.drop("changed").schema
-    rows = spark.read.schema(schema).parquet(target).select(schema.names)
+    rows = spark.read.schema(schema).parquet(target).select(schema.names).drop("text")
     if moves.where("not changed").count():
-        rows = rows.unionByName(placed.where("not changed").drop("changed"))
+        rows = rows.unionByName(placed.where("not changed").drop("changed", "text"))
     runs = rows.groupBy("shard", "old_shard", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
     sooner = Window.partitionBy("shard").orderBy("old_shard", "block").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("shard", "old_shard", "block", (F.coalesce(F.sum("n").over(sooner), F.lit(0)) - F.col("first")).alias("shift"))
@@ -123,8 +123,8 @@ def reshard(docs: DataFrame, target: str, shards: int = SHARDS) -> DataFrame:
 def reshard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spread the documents table, whose shards are its files, evenly over 24 shards."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    docs = docs.select("*", F.col("_metadata.file_path").alias("old_shard"))
+    docs = docs.select("*", F.col("_metadata.file_path").alias("old_shard"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     rows = reshard(docs, os.path.join(run_dir(spark, "shards"), "documents"))
     return rows.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
