@@ -33,7 +33,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     its rows can be split. Steps are checkpointed to the shared folder.
     """
     shared_dir(edges.sparkSession)
-    edges, before = edges.where("node <> root").distinct(), None
+    edges, before = edges.where("node <> root").distinct().checkpoint(), None
     while True:
         both = edges.select("node", "root").union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
