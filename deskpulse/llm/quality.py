@@ -111,8 +111,12 @@ def train(sample: pd.DataFrame) -> QualityModel | None:
     if sample["quality"].nunique() < 2:
         return None
     labels = sample["quality"].to_numpy(dtype=int)
-    (data, offsets), = text_blocks(pa.array(sample["text"], pa.string()), 1 << 62)
-    features, rows, sizes = line_features(data, offsets)
+    blocks, done = [], 0
+    for data, offsets in text_blocks(pa.array(sample["text"], pa.string())):
+        features, rows, sizes = line_features(data, offsets)
+        blocks.append((features, rows + done, sizes))
+        done += len(offsets) - 1
+    features, rows, sizes = map(np.concatenate, zip(*blocks, strict=True))
     if not len(rows):
         return None
     model = QualityModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
@@ -131,7 +135,8 @@ def train(sample: pd.DataFrame) -> QualityModel | None:
         worst = np.full(len(labels), 2.0)
         np.minimum.at(worst, rows, found)
         good = np.where(labels[rows] == 1, 1.0, (found > 0.5) & (found > worst[rows]))
-    share = model.good_share(data, offsets)
+    found, _ = chain(features @ model.weights, rows, model.ties)
+    share = np.bincount(rows, found * sizes, len(labels)) / np.maximum(np.bincount(rows, sizes, len(labels)), 1)
     curve = np.array([1.0, 0.0])
 
     def curve_slopes() -> list[np.ndarray]:
