@@ -126,9 +126,10 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
 
 
 def _candidates(elements: list[Element]) -> list[Element]:
-    """Subtrees that a template may explain: not the article's frame, nor running text inside it."""
+    """Subtrees that a template may explain: not the article's frame, nor running text inside it,
+    nor words marked up within a sentence."""
     articles = [(e.begin, e.end) for e in elements if e.article]
-    return [e for e in elements if e.end > e.begin and not e.aside and not e.article and not e.holds_article and e.tag not in ("html", "body")
+    return [e for e in elements if e.end > e.begin and not e.aside and not e.article and not e.holds_article and e.tag not in _INLINE | {"html", "body"}
             and not (e.tag in _PROSE and any(begin <= e.begin and e.end <= end for begin, end in articles))]
 
 
