@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Java's String.trim strips every character up to and including U+0020 (spaces, tabs,
 # newlines and other control characters), which Spark's trim does not.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def java_trim(text: str) -> str:
@@ -26,5 +26,9 @@ def java_trim_col(c: Column) -> Column:
 
 
 def like_pattern_contains(c: Column, pattern: str) -> Column:
-    """True when the LIKE pattern occurs anywhere in ``c``; ``%`` and ``_`` stay wildcards."""
-    return c.like(f"%{pattern}%")
+    """True when the LIKE pattern occurs anywhere in ``c``.
+
+    ``%`` and ``_`` are wildcards; a backslash stands for itself.
+    """
+    escaped = pattern.replace("\\", "\\\\")
+    return c.like(f"%{escaped}%")

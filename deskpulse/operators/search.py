@@ -112,7 +112,7 @@ def paginate(df: DataFrame, order: list[Column], page: int = 1, size: int = 10)
     The page is a top-k with offset (each task keeps only its best ``page * size`` rows); the
     total is one global count, joined to the page as a scalar subquery.
     """
-    page, size = max(int(page or 1), 1), max(int(size or 10), 1)
+    page, size = max(1 if page is None else int(page), 1), max(10 if size is None else int(size), 1)
     start = (page - 1) * size
     rows = df.orderBy(*order).offset(start).limit(size)
     total = df.agg(F.count(F.lit(1))).scalar()
@@ -178,12 +178,13 @@ def search_requests(requests: DataFrame, users: DataFrame, q: str | None = None,
 
 
 def search_users(users: DataFrame, q: str | None = None, role: str | None = None) -> DataFrame:
-    """Users whose name or email contains the trimmed ``q`` (a LIKE pattern, case ignored),
-    newest first; a blank ``q`` matches everyone."""
+    """Users whose name or email contains ``q`` (a LIKE pattern, case ignored), newest first.
+
+    Spaces around ``q`` count; a blank ``q`` matches everyone.
+    """
     rows = users
-    text = java_trim(q or "")
-    if text:
-        pattern = text.lower()
+    if java_trim(q or ""):
+        pattern = q.lower()
         rows = rows.filter(
             F.coalesce(like_pattern_contains(F.lower("name"), pattern), F.lit(False))
             | F.coalesce(like_pattern_contains(F.lower("email"), pattern), F.lit(False)))

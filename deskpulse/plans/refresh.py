@@ -85,7 +85,7 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
 
     The six tables are written concurrently; a failure writing a quarantine table is logged and
     the reports are still published. A report whose new result is empty leaves its previous
-    table in place.
+    table in place; the quarantine tables always hold this run's rejected rows only.
     """
     since = window_start(as_of, window_days)
     staging = os.path.join(target, "_staging", uuid.uuid4().hex)
@@ -106,7 +106,7 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
 
     def quarantine(name: str, frame: DataFrame) -> int:
         try:
-            return publish_table(frame, os.path.join(target, name))
+            return publish_table(frame, os.path.join(target, name), skip_empty=False)
         except Exception:
             log.exception("writing %s failed; publishing the reports anyway", name)
             return frame.count()
