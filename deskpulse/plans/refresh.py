@@ -26,7 +26,7 @@ from deskpulse.operators.directory import enrich_requests
 from deskpulse.session import run_dir
 from deskpulse.sources.schemas import REPORT_SCHEMAS
 from deskpulse.sources.sinks import publish_table, read_report, remove_own_folder, stage_snapshot
-from deskpulse.sources.tables import Tables, load_tables, read_table
+from deskpulse.sources.tables import Tables, absent_columns, load_tables, read_table
 from deskpulse.plans.sql_common import AS_OF, FACTS, VALID_POLICIES, VALID_TICKETS, with_ctes
 
 log = logging.getLogger(__name__)
@@ -80,29 +80,38 @@ def validate_policy_table(policies: DataFrame) -> tuple[DataFrame | None, str |
 
 
 def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF,
-                    window_days: int | None = DEFAULT_WINDOW_DAYS) -> dict[str, int]:
+                    window_days: int | None = DEFAULT_WINDOW_DAYS,
+                    absent: dict[str, list[str]] | None = None) -> dict[str, int]:
     """Run one refresh into ``target`` and return the row count of each table written.
 
     The six tables are written concurrently; a failure writing a quarantine table is logged and
     the reports are still published. A report whose new result is empty leaves its previous
-    table in place; the quarantine tables always hold this run's rejected rows only.
+    table in place; the quarantine tables always hold this run's rejected rows only. ``absent`` names the columns that the files of
+    ``service_requests`` and ``sla_policies`` lack; where a required one is among them, all rows
+    of that table are quarantined. Without the columns that place a ticket in the extract, that
+    means all tickets.
     """
     since = window_start(as_of, window_days)
     staging = os.path.join(target, "_staging", uuid.uuid4().hex)
 
-    extract = stage_snapshot(extract_requests(tables, since), os.path.join(staging, "extract"))
-    annotated, request_error = validate_extract(extract)
+    absent = absent or {}
+    no_requests, no_policies = absent.get("service_requests", []), absent.get("sla_policies", [])
+    extract = tables.requests if {"requester_id", "updated_at"} & set(no_requests) else extract_requests(tables, since)
+    extract = stage_snapshot(extract, os.path.join(staging, "extract"))
+    annotated, request_error = validate_extract(extract.drop(*no_requests))
     if annotated is not None:
         annotated = stage_snapshot(annotated, os.path.join(staging, "validated"))
         valid_requests, invalid_requests = validation.split_annotated(annotated)
     else:
-        valid_requests, invalid_requests = validation.quarantine_dataset(extract, request_error)
+        _, invalid_requests = validation.quarantine_dataset(extract.drop(*no_requests), request_error)
+        valid_requests = extract.limit(0)
 
-    policy_annotated, policy_error = validate_policy_table(tables.policies)
+    policy_annotated, policy_error = validate_policy_table(tables.policies.drop(*no_policies))
     if policy_annotated is not None:
         valid_policies, invalid_policies = validation.split_annotated(policy_annotated)
     else:
-        valid_policies, invalid_policies = validation.quarantine_dataset(tables.policies, policy_error)
+        _, invalid_policies = validation.quarantine_dataset(tables.policies.drop(*no_policies), policy_error)
+        valid_policies = tables.policies.limit(0)
 
     def quarantine(name: str, frame: DataFrame) -> int:
         try:
@@ -169,7 +178,8 @@ def refresh_reports_job(spark: SparkSession, data_dir: str, as_of: datetime = DE
     """Refresh the six tables into ``target`` (by default a new folder under the shared folder)
     and return one row per table with its row count."""
     folder = target or run_dir(spark, "refresh_reports")
-    counts = refresh_reports(load_tables(spark, data_dir), folder, as_of, window_days)
+    absent = {name: absent_columns(spark, data_dir, name) for name in ("service_requests", "sla_policies")}
+    counts = refresh_reports(load_tables(spark, data_dir), folder, as_of, window_days, absent)
     return refresh_summary(spark, counts)
 
 

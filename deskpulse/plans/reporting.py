@@ -18,7 +18,7 @@ from deskpulse.operators import reports, validation
 from deskpulse.plans.sql_common import AS_OF, FACTS, VALID_POLICIES, VALID_TICKETS, with_ctes
 from deskpulse.session import run_dir
 from deskpulse.sources.sinks import stage_snapshot
-from deskpulse.sources.tables import load_tables, read_table
+from deskpulse.sources.tables import load_tables, read_stored, read_table
 
 
 def valid_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def validate_requests(spark: SparkSession, data_dir: str, target: str | None = N
     """Split tickets: valid rows go to ``valid_requests`` unchanged, rejected rows with all
     their columns and ``quarantine_reason`` to ``analytics_invalid_requests`` (below ``target``,
     by default a new folder under the shared folder). Returns each ticket's first broken rule."""
-    raw = read_table(spark, data_dir, "service_requests")
+    raw = read_stored(spark, data_dir, "service_requests")
     annotated = validation.annotate_requests(validation.conform_requests(raw, keep_extra=True))
     folder = target or run_dir(spark, "validate_requests")
     staged = stage_snapshot(annotated, os.path.join(folder, "_annotated"))
@@ -191,7 +191,7 @@ FROM sla_policies
 def validate_policies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split SLA policies into ``valid_sla_policies`` and ``analytics_invalid_sla_policies``
     (below ``target``) and return each policy's first broken rule."""
-    annotated = validation.annotate_policies(read_table(spark, data_dir, "sla_policies"))
+    annotated = validation.annotate_policies(read_stored(spark, data_dir, "sla_policies"))
     folder = target or run_dir(spark, "validate_policies")
     valid, invalid = validation.split_annotated(annotated)
     valid.write.mode("errorifexists").parquet(os.path.join(folder, "valid_sla_policies"))
@@ -209,7 +209,7 @@ FROM service_requests
 
 def conform_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table conformed to the declared extract schema."""
-    return validation.conform_requests(read_table(spark, data_dir, "service_requests"))
+    return validation.conform_requests(read_stored(spark, data_dir, "service_requests"))
 
 
 REQUEST_WARNINGS_SQL = with_ctes(VALID_TICKETS) + """
