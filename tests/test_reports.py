@@ -1,4 +1,4 @@
-"""The report tables on four hand-made tickets with known figures."""
+"""The report tables on hand-made tickets that lie on the rules' limits."""
 
 from __future__ import annotations
 
@@ -9,78 +9,71 @@ import pytest
 from deskpulse.operators import reports
 from helpers import departments, policies, tickets, ts, users
 
+FIRST_WEEK, SECOND_WEEK = date(2026, 3, 2), date(2026, 3, 9)
+
 
 @pytest.fixture()
-def four(spark):
+def march(spark):
+    """Resolved on the minute of the deadline, a minute late without a flag, flagged and waiting
+    at the end of a week, new at the start of the next, and resolved without a deadline."""
+    leave = dict(category="HR_REQUEST", priority="CRITICAL", assigned_to_id="lee", department_id="people")
+    laptop = dict(category="IT_SUPPORT", priority="MEDIUM")
     return tickets(
         spark,
-        dict(id="1", category="IT_SUPPORT", priority="HIGH", status="RESOLVED", assigned_to_id="agent-1",
-             department_id="dept-1", created_at="2024-01-01 10:00", first_response_at="2024-01-01 10:30",
-             resolved_at="2024-01-01 11:00", sla_deadline="2024-01-01 14:00", updated_at="2024-01-01 11:00"),
-        dict(id="2", category="FACILITIES", priority="LOW", status="CLOSED", assigned_to_id="agent-2",
-             department_id="dept-2", created_at="2024-01-01 09:00", first_response_at="2024-01-01 10:00",
-             resolved_at="2024-01-01 18:00", closed_at="2024-01-01 20:00", sla_deadline="2024-01-01 17:00",
-             is_sla_breached=True, updated_at="2024-01-01 20:00"),
-        dict(id="3", category="IT_SUPPORT", priority="HIGH", status="OPEN", created_at="2024-01-02 12:00",
-             sla_deadline="2024-01-03 12:00", updated_at="2024-01-02 12:00"),
-        dict(id="4", category="IT_SUPPORT", priority="HIGH", status="IN_PROGRESS", assigned_to_id="agent-1",
-             department_id="dept-1", created_at="2024-01-01 13:00", first_response_at="2024-01-01 14:00",
-             sla_deadline="2024-01-02 18:00", updated_at="2024-01-01 14:00"),
+        dict(leave, id="on-time", status="RESOLVED", created_at="2026-03-02 08:00", first_response_at="2026-03-02 08:45",
+             resolved_at="2026-03-02 14:00", sla_deadline="2026-03-02 14:00"),
+        dict(leave, id="late", status="CLOSED", created_at="2026-03-03 10:00", first_response_at="2026-03-03 10:15",
+             resolved_at="2026-03-04 12:00", sla_deadline="2026-03-04 11:59", is_sla_breached=None),
+        dict(leave, id="waiting", status="ASSIGNED", created_at="2026-03-08 23:59", is_sla_breached=True),
+        dict(laptop, id="new", created_at="2026-03-09 00:00"),
+        dict(laptop, id="no-deadline", status="RESOLVED", assigned_to_id="kim", department_id="tech",
+             created_at="2026-03-09 09:00", resolved_at="2026-03-09 10:30"),
     )
 
 
-def test_sla_metrics(spark, four):
-    pols = policies(spark, [("IT_SUPPORT", "HIGH"), ("FACILITIES", "LOW"), ("HR_REQUEST", "MEDIUM")])
-    rows = {(r.category, r.priority): r for r in reports.sla_metrics(four, pols, ts("2024-01-31 00:00")).collect()}
-    it = rows[("IT_SUPPORT", "HIGH")]
-    assert (it.total_tickets, it.resolved_tickets, it.breached_tickets) == (3, 1, 0)
-    assert (it.compliance_rate_pct, it.avg_resolution_hours, it.avg_response_hours) == (100.0, 1.0, 0.75)
-    hr = rows[("HR_REQUEST", "MEDIUM")]
-    assert (hr.total_tickets, hr.resolved_tickets, hr.compliance_rate_pct) == (0, 0, 0.0)
-    fac = rows[("FACILITIES", "LOW")]
-    assert (fac.total_tickets, fac.resolved_tickets, fac.breached_tickets) == (1, 1, 1)
-    assert (fac.compliance_rate_pct, fac.avg_resolution_hours, fac.avg_response_hours) == (0.0, 9.0, 1.0)
-    assert len(rows) == 3
+def figures(row, *names):
+    return tuple(row[n] for n in names)
+
+
+def test_sla_metrics(spark, march):
+    pols = policies(spark, [("HR_REQUEST", "CRITICAL"), ("IT_SUPPORT", "MEDIUM"), ("FACILITIES", "LOW")])
+    names = ("total_tickets", "resolved_tickets", "breached_tickets", "compliance_rate_pct", "avg_resolution_hours", "avg_response_hours")
+    rows = {r.category: figures(r, *names) for r in reports.sla_metrics(march, pols, ts("2026-04-01 00:00")).collect()}
+    assert rows == {"HR_REQUEST": (3, 2, 1, 50.0, 16.0, 0.5), "IT_SUPPORT": (2, 1, 0, 0.0, 1.5, 0.0), "FACILITIES": (0, 0, 0, 0.0, 0.0, 0.0)}
 
 
-def test_sla_metrics_empty_inputs_give_no_rows(spark, four):
+def test_sla_metrics_need_tickets_and_policies(spark, march):
     pols = policies(spark)
-    assert reports.sla_metrics(four.limit(0), pols).count() == 0
-    assert reports.sla_metrics(four, pols.limit(0)).count() == 0
-
-
-def test_daily_volume_counts_sum_to_input(spark, four):
-    out = reports.daily_volume(four).collect()
-    assert sum(r.ticket_count for r in out) == 4
-    assert {r.report_date for r in out} == {date(2024, 1, 1), date(2024, 1, 2)}
-
-
-def test_agent_performance(spark, four):
-    people = users(spark, dict(id="agent-1", name="Ann Agent", role="AGENT"))
-    rows = {r.agent_id: r for r in reports.agent_performance(four, people).collect()}
-    a1 = rows["agent-1"]
-    assert (a1.agent_name, a1.tickets_assigned, a1.tickets_resolved) == ("Ann Agent", 2, 1)
-    assert (a1.avg_resolution_hours, a1.sla_compliance_rate_pct) == (1.0, 100.0)
-    assert a1.week_start == date(2024, 1, 1)
-    assert rows["agent-2"].agent_name is None
-
-
-def test_department_workload(spark, four):
-    depts = departments(spark, ("dept-1", "IT", "IT_SUPPORT"))
-    rows = {r.department_id: r for r in reports.department_workload(four, depts).collect()}
-    d1 = rows["dept-1"]
-    assert (d1.open_tickets, d1.resolved_tickets, d1.breached_tickets, d1.avg_resolution_hours) == (1, 1, 0, 1.0)
-    assert set(rows) == {"dept-1", "dept-2"}
-
-
-def test_request_overview_levels(spark, four):
-    rows = reports.request_overview(four).collect()
-    overall = [r for r in rows if r.level == "all"][0]
-    assert (overall.total, overall.active, overall.resolved) == (4, 2, 2)
-    assert overall.compliance_rate_pct == 50.0 and overall.avg_resolution_hours == 5.0
-    assert {r.category for r in rows if r.level == "category"} == {"IT_SUPPORT", "FACILITIES"}
-    empty = reports.request_overview(four.limit(0)).collect()
-    assert len(empty) == 1 and empty[0].total == 0 and empty[0].compliance_rate_pct == 0.0
+    assert reports.sla_metrics(march.limit(0), pols).count() == 0
+    assert reports.sla_metrics(march, pols.limit(0)).count() == 0
+
+
+def test_daily_volume_has_every_ticket_on_its_day(march):
+    found = sorted((r.report_date, r.status, r.ticket_count) for r in reports.daily_volume(march).collect())
+    assert found == [(date(2026, 3, 2), "RESOLVED", 1), (date(2026, 3, 3), "CLOSED", 1), (date(2026, 3, 8), "ASSIGNED", 1),
+                     (date(2026, 3, 9), "OPEN", 1), (date(2026, 3, 9), "RESOLVED", 1)]
+
+
+def test_agent_performance(spark, march):
+    names = ("agent_name", "week_start", "tickets_assigned", "tickets_resolved", "avg_resolution_hours", "sla_compliance_rate_pct")
+    found = reports.agent_performance(march, users(spark, dict(id="lee", name="Lee Park", role="AGENT"))).collect()
+    assert {r.agent_id: figures(r, *names) for r in found} == {
+        "lee": ("Lee Park", FIRST_WEEK, 3, 2, 16.0, 50.0), "kim": (None, SECOND_WEEK, 1, 1, 1.5, 0.0)}
+
+
+def test_department_workload(spark, march):
+    names = ("department_name", "week_start", "open_tickets", "resolved_tickets", "breached_tickets", "avg_resolution_hours")
+    found = reports.department_workload(march, departments(spark, ("people", "HR", "HR_REQUEST"))).collect()
+    assert {r.department_id: figures(r, *names) for r in found} == {
+        "people": ("HR", FIRST_WEEK, 1, 2, 1, 16.0), "tech": (None, SECOND_WEEK, 0, 1, 0, 1.5)}
+
+
+def test_request_overview_levels(march):
+    names = ("total", "active", "resolved", "avg_resolution_hours", "compliance_rate_pct")
+    rows = {(r.level, r.category or r.priority): figures(r, *names) for r in reports.request_overview(march).collect()}
+    assert rows["all", None] == (5, 2, 3, 11.17, 33.33)
+    assert rows["category", "HR_REQUEST"] == rows["priority", "CRITICAL"] == (3, 1, 2, 16.0, 50.0) and len(rows) == 5
+    assert [figures(r, *names) for r in reports.request_overview(march.limit(0)).collect()] == [(0, 0, 0, 0.0, 0.0)]
 
 
 def test_rounding_is_half_to_even_like_pandas(spark):
