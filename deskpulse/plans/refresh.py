@@ -86,9 +86,9 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
 
     The six tables are written concurrently; a failure writing a quarantine table is logged and
     the reports are still published. A report whose new result is empty leaves its previous
-    table in place; the quarantine tables always hold this run's rejected rows only. ``absent`` names the columns that the files of
-    ``service_requests`` and ``sla_policies`` lack; where a required one is among them, all rows
-    of that table are quarantined. Without the columns that place a ticket in the extract, that
+    table in place; the quarantine tables always hold this run's rejected rows only. ``absent``
+    names the columns that the files of ``service_requests`` and ``sla_policies`` lack; where a
+    required one is among them, all rows of that table are quarantined. Without the columns that place a ticket in the extract, that
     means all tickets.
     """
     since = window_start(as_of, window_days)
@@ -97,7 +97,6 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
     absent = absent or {}
     no_requests, no_policies = absent.get("service_requests", []), absent.get("sla_policies", [])
     extract = tables.requests if {"requester_id", "updated_at"} & set(no_requests) else extract_requests(tables, since)
-    extract = stage_snapshot(extract, os.path.join(staging, "extract"))
     annotated, request_error = validate_extract(extract.drop(*no_requests))
     if annotated is not None:
         annotated = stage_snapshot(annotated, os.path.join(staging, "validated"))

@@ -19,9 +19,14 @@ from deskpulse.session import run_dir
 from deskpulse.sources.schemas import SLA_METRICS, TICKET_VERSIONS
 from deskpulse.sources.sinks import read_report, write_tickets
 from deskpulse.sources.tables import load_tables, read_table, table_path
-from deskpulse.streaming import alerts, reports, status_updates, trends
+from deskpulse.streaming import alerts, feedlog, reports, status_updates, trends
 from deskpulse.streaming.versions import latest_versions
 
+ALERTS = ("id string, alert_at timestamp, sla_deadline timestamp, status string, requester_id string, "
+          "assigned_to_id string")
+OUTBOX = ("request_id string, changed_at timestamp, previous_status string, status string, title string, "
+          "recipient_id string, recipient_email string")
+
 
 def stream_source_path(spark: SparkSession, source: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
@@ -112,17 +117,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY cand) AS rn FROM q)
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                          target: str | None = None) -> DataFrame:
-    """Run the breach-alert stream with "now" pinned to ``as_of`` and return the alerts."""
+    """Take in the feed as a stream, then release the alerts due by ``as_of``."""
     folder = target or run_dir(spark, "stream_breach_alerts")
-    out = os.path.join(folder, "alerts")
-    query = (
-        alerts.stream_breach_alerts(version_stream(spark, table_path(data_dir, "ticket_versions")), as_of)
-        .writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    feedlog.drain(version_stream(spark, table_path(data_dir, "ticket_versions")), folder)
+    alerts.release_alerts(spark, folder, as_of)
+    return read_report(spark, os.path.join(folder, "alerts"), ALERTS)
 
 
 STREAM_STATUS_UPDATES_SQL = """
@@ -142,18 +141,11 @@ WHERE c.rn > 1 AND c.status IS DISTINCT FROM c.previous_status
 
 
 def stream_status_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the status-change stream into an outbox folder and return its rows."""
+    """Take in the feed as a stream, then append its status changes to an outbox and return it."""
     folder = target or run_dir(spark, "stream_status_updates")
-    out = os.path.join(folder, "outbox")
-    changes = status_updates.stream_status_changes(version_stream(spark, table_path(data_dir, "ticket_versions")))
-    rows = status_updates.with_recipients(changes, read_table(spark, data_dir, "users"))
-    query = (
-        rows.writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    feedlog.drain(version_stream(spark, table_path(data_dir, "ticket_versions")), folder)
+    status_updates.release_messages(spark, folder, read_table(spark, data_dir, "users"))
+    return read_report(spark, os.path.join(folder, "outbox"), OUTBOX)
 
 
 BREACH_TREND_SQL = """

@@ -5,34 +5,24 @@ A ticket is alerted the first time the version in force (the one with the greate
 the interval a version is in force, the earliest such time is ``max(updated_at, deadline)``,
 so the alert time is a minimum over a ticket's few versions: no clock loop is needed.
 
-The streaming form keeps each ticket's distinct versions in Spark's keyed state and sets a
-timer at the next moment an alert could fire, so an alert is emitted when time passes even if
-no new version arrives. Once alerted, a ticket keeps only a marker, so it is never alerted
-twice, also after a restart from the checkpoint.
+The stream keeps the versions it reads and alerts are released for a moment in time, so a deadline
+that passes while no version arrives still gives its alert. Each ticket is alerted once.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.config import DEFAULT_AS_OF
 from deskpulse.functions.timecols import ts_lit
+from deskpulse.streaming import feedlog
 from deskpulse.streaming.versions import distinct_versions
 
-# The keyed-state step functions run in Python workers; shipping this module's functions by
-# value means workers need pandas, not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ALERT_COLUMNS = ("id", "alert_at", "sla_deadline", "status", "requester_id", "assigned_to_id")
 
 
@@ -61,106 +51,13 @@ def breach_alerts(versions: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF)
     )
 
 
-_STATE = T.StructType([T.StructField("versions", T.StringType()), T.StructField("alerted", T.BooleanType())])
-_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("alert_us", T.LongType()),
-    T.StructField("deadline_us", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("requester_id", T.StringType()), T.StructField("assigned_to_id", T.StringType()),
-])
-
+def release_alerts(spark: SparkSession, folder: str, as_of: datetime) -> None:
+    """Append to ``folder``/alerts the alerts due by ``as_of`` of tickets not alerted before."""
+    as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+    feedlog.release(spark, folder, os.path.join(folder, "alerts"), as_of, _alert_candidate(), breach_alerts, ["id"])
 
-def _candidates(versions: dict[int, list]) -> list[tuple[int, list]]:
-    """(earliest qualifying time, version) for every version that could alert while in force.
 
-    Each version is [deadline_us, status, flagged, requester_id, assigned_to_id], keyed by its
-    updated_at in microseconds; a version is in force until the next one's updated_at.
-    """
-    times = sorted(versions)
-    out = []
-    for i, t in enumerate(times):
-        deadline, status, flagged, _, _ = versions[t]
-        if deadline is None or status is None or status == "RESOLVED" or flagged is not False:
-            continue
-        cand = max(t, deadline)
-        if i + 1 == len(times) or cand < times[i + 1]:
-            out.append((cand, versions[t]))
-    return out
-
-
-def earliest_alert(versions: dict[int, list], now_us: int) -> tuple[int, list] | None:
-    """The earliest qualifying time not after ``now_us``, with the version then in force."""
-    due = [c for c in _candidates(versions) if c[0] <= now_us]
-    return min(due, key=lambda c: c[0]) if due else None
-
-
-def next_alert_time(versions: dict[int, list], now_us: int, limit_us: int | None = None) -> int | None:
-    """The earliest qualifying time after ``now_us`` (and not after ``limit_us``), if any."""
-    later = [c[0] for c in _candidates(versions) if c[0] > now_us and (limit_us is None or c[0] <= limit_us)]
-    return min(later) if later else None
-
-
-def _stateful(as_of_us: int | None):
-    """The per-ticket step. With a pinned ``as_of`` the clock is the feed's own arrival
-    watermark, capped at ``as_of``; otherwise it is the processing time."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored, alerted = (state.get if state.exists else ("{}", False))
-        if alerted:
-            for _ in batches:
-                pass
-            return
-        versions = {int(k): v for k, v in json.loads(stored).items()}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                versions[int(row.updated_us)] = [
-                    None if pd.isna(row.deadline_us) else int(row.deadline_us), row.status,
-                    None if pd.isna(row.is_sla_breached) else bool(row.is_sla_breached),
-                    row.requester_id, row.assigned_to_id,
-                ]
-        if as_of_us is not None:
-            watermark_ms = state.getCurrentWatermarkMs()
-            now = min(as_of_us, watermark_ms * 1000)
-        else:
-            now = state.getCurrentProcessingTimeMs() * 1000
-        found = earliest_alert(versions, now)
-        if found is not None:
-            at, (deadline, status, _, requester, assignee) = found
-            state.update(("{}", True))
-            yield pd.DataFrame([{"id": key[0], "alert_us": at, "deadline_us": deadline, "status": status,
-                                 "requester_id": requester, "assigned_to_id": assignee}])
-            return
-        upcoming = next_alert_time(versions, now, as_of_us)
-        if upcoming is None and versions[max(versions)][1] == "CLOSED":
-            # A closed ticket with nothing pending can no longer alert: keep only the marker.
-            state.update(("{}", True))
-            return
-        state.update((json.dumps({str(k): v for k, v in versions.items()}), False))
-        if upcoming is None:
-            return
-        if as_of_us is not None:
-            state.setTimeoutTimestamp(max(upcoming // 1000, watermark_ms + 1))
-        else:
-            state.setTimeoutDuration(max(1, (upcoming - now) // 1000))
-    return step
-
-
-def stream_breach_alerts(version_stream: DataFrame, as_of: datetime | None = None,
-                         lateness: str = "0 seconds") -> DataFrame:
-    """Streaming alerts keyed by ticket id, each ticket alerted at most once.
-
-    Without ``as_of`` the clock is the processing time and a timer wakes each ticket when its
-    next alert time arrives, even if no new version comes. With ``as_of`` (replays and tests)
-    the clock is the feed's arrival watermark on ``ingested_at``, capped at ``as_of``: an alert
-    fires once the feed has reached its time, so replaying a feed in parts gives the alerts a
-    live stream would have given. ``lateness`` is how far behind that watermark rows may arrive.
-    """
-    as_of_us = None if as_of is None else int(as_of.timestamp() * 1_000_000)
-    stream = version_stream if as_of_us is None else version_stream.withWatermark("ingested_at", lateness)
-    slim = stream.select(
-        "id", F.unix_micros("updated_at").alias("updated_us"), F.unix_micros("sla_deadline").alias("deadline_us"),
-        "status", "is_sla_breached", "requester_id", "assigned_to_id", "ingested_at")
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if as_of_us is None else GroupStateTimeout.EventTimeTimeout
-    alerts = slim.groupBy("id").applyInPandasWithState(_stateful(as_of_us), _OUT, _STATE, "append", timeout)
-    return alerts.select(
-        "id", F.timestamp_micros("alert_us").alias("alert_at"), F.timestamp_micros("deadline_us").alias("sla_deadline"),
-        "status", "requester_id", "assigned_to_id")
+def follow_alerts(version_stream: DataFrame, folder: str, every: str = "60 seconds") -> StreamingQuery:
+    """Keep ``folder``/alerts current: every trigger releases the alerts due by the present time."""
+    return feedlog.follow(version_stream, folder,
+                          lambda spark: release_alerts(spark, folder, datetime.now(timezone.utc)), every)

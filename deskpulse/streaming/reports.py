@@ -1,11 +1,12 @@
 """Keeping the report tables current from the ticket change feed.
 
 A status change moves a ticket between report groups, so a plain streaming ``groupBy`` over the
-feed would count it twice. Each micro-batch instead merges its versions into the snapshot of
-newest versions (a late, older version loses to the stored one) and republishes the six tables
-from that snapshot with the batch refresh. The snapshot is bucketed by ticket id and a batch
-rewrites only the buckets it touches; merging is idempotent, so a replayed batch rebuilds the
-same snapshot and tables.
+feed would count it twice. Each micro-batch instead adds its versions to a snapshot of newest
+versions (a late, older version loses to the stored one) and republishes the six tables from it.
+
+No file of the snapshot is ever replaced by another batch: a batch writes its versions to a folder
+of its own, and every ``FOLD_EVERY`` batches the newest versions are written out as a new base. A
+batch that fails halfway and runs again therefore finds all it needs and writes the same tables.
 """
 
 from __future__ import annotations
@@ -20,71 +21,41 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.config import DEFAULT_AS_OF, TICKET_COLUMNS
 from deskpulse.plans.refresh import refresh_reports
 from deskpulse.sources.schemas import TICKET_VERSIONS
-from deskpulse.session import shared_dir
-from deskpulse.sources.sinks import path_exists
 from deskpulse.sources.tables import Tables
 from deskpulse.streaming.versions import latest_versions
 
 SNAPSHOT = "_snapshot"
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, snapshot_path: str, buckets: int | None = None
-                ) -> DataFrame:
-    """Merge one micro-batch into the newest-version snapshot and return the whole snapshot.
-
-    The snapshot is partitioned into hash buckets of the ticket id. Only the buckets the batch
-    touches are read, merged (newest ``updated_at`` wins) and rewritten, with dynamic partition
-    overwrite; the rest of the snapshot is left as it is. Merging is idempotent, so a replayed
-    batch leaves the same snapshot.
-    """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = batch.select(*TICKET_VERSIONS.fieldNames()).withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return _read_snapshot(spark, snapshot_path)
-    existing = path_exists(spark, snapshot_path)
-    if existing:
-        previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).filter(F.col("bucket").isin(touched))
-        rows = previous.unionByName(rows)
-    # One task per bucket writes one file per bucket.
-    merged = latest_versions(rows.drop("bucket")).withColumn("bucket", _bucket(buckets)).repartition(
-        len(touched), "bucket")
-    if existing:
-        # Materialise the merged buckets first: the write below replaces files the merge reads.
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(snapshot_path))
-    return _read_snapshot(spark, snapshot_path)
-
-
-SNAPSHOT_SCHEMA = T.StructType(TICKET_VERSIONS.fields + [T.StructField("bucket", T.IntegerType(), True)])
+#: Batches between two bases. Restarted streams rely on it to find the last base.
+FOLD_EVERY = 20
 
 
-def _read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    if not path_exists(spark, snapshot_path):
-        return spark.createDataFrame([], TICKET_VERSIONS)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).drop("bucket")
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Add one micro-batch to the snapshot below ``folder`` and return the newest versions."""
+    changes, bases = os.path.join(folder, "changes"), os.path.join(folder, "bases")
+    latest_versions(batch).write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+    base = batch_id // FOLD_EVERY * FOLD_EVERY - 1
+    schema = T.StructType(TICKET_VERSIONS.fields + [T.StructField("batch", T.LongType())])
+    since = spark.read.schema(schema).parquet(changes).filter(F.col("batch").between(base + 1, batch_id)).drop("batch")
+    if base >= 0:
+        since = since.unionByName(spark.read.schema(TICKET_VERSIONS).parquet(os.path.join(bases, str(base))))
+    newest = latest_versions(since)
+    if (batch_id + 1) % FOLD_EVERY:
+        return newest
+    path = os.path.join(bases, str(batch_id))
+    newest.write.mode("overwrite").parquet(path)
+    return spark.read.schema(TICKET_VERSIONS).parquet(path)
 
 
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
-                        as_of=DEFAULT_AS_OF, available_now: bool = True,
-                        buckets: int | None = None) -> StreamingQuery:
+                        as_of=DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
 
     ``dimensions`` supplies users, departments and policies; its ticket frame is ignored.
-    ``buckets`` (default: the session's shuffle partitions) sets how finely the snapshot is
-    split, which bounds what one micro-batch rewrites.
     """
-    snapshot_path = os.path.join(target, SNAPSHOT)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snapshot = merge_batch(spark, batch, snapshot_path, buckets)
+        snapshot = merge_batch(batch.sparkSession, batch, batch_id, os.path.join(target, SNAPSHOT))
         tables = dimensions.replace(requests=snapshot.select(*TICKET_COLUMNS))
         refresh_reports(tables, target, as_of, window_days=None)
 

@@ -1,30 +1,23 @@
-"""Status-change notifications from the ticket change feed.
+"""Status-change messages from the ticket change feed.
 
 A status change is a version whose status differs from the ticket's previous version by
-``updated_at``. The stream keeps each ticket's distinct (updated_at, status) pairs in keyed state,
-places late versions by their ``updated_at``, and emits each change once: the times already
-emitted are part of the state, which survives restarts through the checkpoint.
+``updated_at``. A late version can show that a later one changed nothing, so a running stream holds
+each change back for a stated lateness and then writes it once.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+import os
+from datetime import datetime, timedelta, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from deskpulse.functions.timecols import ts_lit
+from deskpulse.streaming import feedlog
 from deskpulse.streaming.versions import distinct_versions
 
-# The keyed-state step functions run in Python workers; shipping this module's functions by
-# value means workers need pandas, not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OUTBOX_COLUMNS = ("request_id", "changed_at", "previous_status", "status", "title", "recipient_id",
                   "recipient_email")
 
@@ -47,37 +40,27 @@ def with_recipients(changes: DataFrame, users: DataFrame) -> DataFrame:
         *OUTBOX_COLUMNS)
 
 
-_STATE = T.StructType([T.StructField("versions", T.StringType()), T.StructField("emitted", T.StringType())])
-_OUT = T.StructType([
-    T.StructField("request_id", T.StringType()), T.StructField("changed_us", T.LongType()),
-    T.StructField("previous_status", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("title", T.StringType()), T.StructField("requester_id", T.StringType()),
-])
-
-
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored, emitted_text = state.get if state.exists else ("{}", "[]")
-    versions = {int(k): v for k, v in json.loads(stored).items()}
-    emitted = set(json.loads(emitted_text))
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            versions[int(row.updated_us)] = [row.status, row.title, row.requester_id]
-    times = sorted(versions)
-    out = []
-    for prev, cur in zip(times, times[1:]):
-        if versions[cur][0] != versions[prev][0] and cur not in emitted:
-            emitted.add(cur)
-            out.append({"request_id": key[0], "changed_us": cur, "previous_status": versions[prev][0],
-                        "status": versions[cur][0], "title": versions[cur][1], "requester_id": versions[cur][2]})
-    state.update((json.dumps({str(k): v for k, v in versions.items()}), json.dumps(sorted(emitted))))
-    if out:
-        yield pd.DataFrame(out)
-
-
-def stream_status_changes(version_stream: DataFrame) -> DataFrame:
-    """Streaming status changes keyed by ticket id, each emitted once."""
-    slim = version_stream.select("id", F.unix_micros("updated_at").alias("updated_us"), "status", "title",
-                                 "requester_id")
-    changes = slim.groupBy("id").applyInPandasWithState(_step, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return changes.select("request_id", F.timestamp_micros("changed_us").alias("changed_at"), "previous_status",
-                          "status", "title", "requester_id")
+def release_messages(spark: SparkSession, folder: str, users: DataFrame, until: datetime | None = None) -> None:
+    """Append to ``folder``/outbox the messages of changes saved by ``until``, each once.
+
+    Without ``until`` that is the newest version taken in: the feed is known to be complete.
+    """
+    if until is None:
+        newest = feedlog.kept_versions(spark, folder).agg(F.max(F.unix_micros("updated_at"))).first()[0]
+        if newest is None:
+            return
+        until = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=newest)
+
+    def messages(versions: DataFrame, moment: datetime) -> DataFrame:
+        return with_recipients(status_changes(versions.filter(F.col("updated_at") <= ts_lit(moment))), users)
+
+    feedlog.release(spark, folder, os.path.join(folder, "outbox"), until, F.col("updated_at"), messages,
+                    ["request_id", "changed_at"])
+
+
+def follow_messages(version_stream: DataFrame, folder: str, users: DataFrame,
+                    lateness: timedelta = timedelta(minutes=10), every: str = "60 seconds") -> StreamingQuery:
+    """Keep ``folder``/outbox current; versions may arrive up to ``lateness`` after they are saved."""
+    return feedlog.follow(
+        version_stream, folder,
+        lambda spark: release_messages(spark, folder, users, datetime.now(timezone.utc) - lateness), every)

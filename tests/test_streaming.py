@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.plans import refresh, streams
+from deskpulse.sources.sinks import read_report
 from deskpulse.sources.tables import load_tables, read_table
-from deskpulse.streaming import alerts, status_updates
+from deskpulse.streaming import alerts, feedlog, status_updates
+from deskpulse.streaming import reports as report_stream
 from deskpulse.streaming.versions import latest_versions
-from helpers import ts
+from helpers import tickets, ts, users
 
 
 def _split_feed(spark, data_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -58,76 +63,122 @@ def test_latest_versions_ignore_arrival_order(spark, sf_small):
     assert shuffled.exceptAll(latest).count() == 0
 
 
-def test_status_stream_matches_batch_after_restart(spark, sf_small, feed):
-    folder, staged = feed
-    feed_dir = os.path.join(folder, "status_feed")
-    target = tempfile.mkdtemp(prefix="run-status-")
-    users = read_table(spark, sf_small, "users")
+def _same(a, b):
+    return Counter(a.collect()) == Counter(b.select(*a.columns).collect())
 
-    def run():
-        stream = streams.version_stream(spark, feed_dir, max_files=1)
-        rows = status_updates.with_recipients(status_updates.stream_status_changes(stream), users)
-        q = (rows.writeStream.format("parquet").option("path", os.path.join(target, "out"))
-             .option("checkpointLocation", os.path.join(target, "cp")).trigger(availableNow=True).start())
-        q.awaitTermination()
 
-    _publish(staged, feed_dir, 2)
-    run()
-    _publish(staged, feed_dir, 4)
-    run()
-    got = spark.read.parquet(os.path.join(target, "out"))
-    expected = status_updates.with_recipients(
-        status_updates.status_changes(read_table(spark, sf_small, "ticket_versions")), users)
-    # every change is emitted once; late versions inserted before an emitted change may add rows
-    assert got.select("request_id", "changed_at").distinct().count() == got.count()
-    missing = expected.select("request_id", "changed_at").exceptAll(got.select("request_id", "changed_at"))
-    assert missing.count() == 0
+def _feed(spark, folder: str, name: str, *versions: dict) -> None:
+    """Add a file of made-up versions to the feed folder; the first one arrives at its ``ingested_at``."""
+    rows = tickets(spark, *[{"created_at": "2026-06-01 08:00", **{k: x for k, x in v.items() if k != "ingested_at"}}
+                            for v in versions])
+    arrived = F.lit(ts(versions[0].get("ingested_at", "2026-06-01 12:00")))
+    path = os.path.join(tempfile.mkdtemp(prefix="run-part-"), "part")
+    rows.withColumn("ingested_at", arrived).coalesce(1).write.parquet(path)
+    os.makedirs(folder, exist_ok=True)
+    part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+    os.link(os.path.join(path, part), os.path.join(folder, f"{name}.parquet"))
 
 
-def test_alert_stream_in_one_batch_equals_batch_form(spark, sf_small):
-    as_of = ts("2026-07-01 00:00")
-    target = tempfile.mkdtemp(prefix="run-alerts-")
-    got = streams.stream_breach_alerts(spark, sf_small, as_of, target=target)
-    expected = alerts.breach_alerts(read_table(spark, sf_small, "ticket_versions"), as_of)
-    assert got.select(*expected.columns).exceptAll(expected).count() == 0
-    assert expected.exceptAll(got.select(*expected.columns)).count() == 0
+def _take_in(spark, feed_dir: str, folder: str) -> None:
+    feedlog.drain(streams.version_stream(spark, feed_dir, max_files=1), folder)
 
 
-def test_alert_stream_never_alerts_twice_across_restarts(spark, sf_small, feed):
+def test_streams_in_parts_match_batch_forms_after_restart(spark, sf_small, feed):
     folder, staged = feed
-    feed_dir = os.path.join(folder, "alert_feed")
-    target = tempfile.mkdtemp(prefix="run-alerts2-")
+    feed_dir = os.path.join(folder, "event_feed")
+    target = tempfile.mkdtemp(prefix="run-events-")
+    users_table = read_table(spark, sf_small, "users")
     as_of = ts("2026-07-01 00:00")
-
-    def run():
-        q = (alerts.stream_breach_alerts(streams.version_stream(spark, feed_dir, max_files=1), as_of)
-             .writeStream.format("parquet").option("path", os.path.join(target, "out"))
-             .option("checkpointLocation", os.path.join(target, "cp")).trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    _publish(staged, feed_dir, 2)
-    run()
-    first = spark.read.parquet(os.path.join(target, "out")).collect()
-    _publish(staged, feed_dir, 4)
-    run()
-    got = spark.read.parquet(os.path.join(target, "out"))
-    assert got.select("id").distinct().count() == got.count()
-    # after the first run the clock stood at the last arrival seen, so only alerts due by then fired
-    seen = spark.read.parquet(*[os.path.join(feed_dir, f"p{i:03d}.parquet") for i in range(2)])
-    reached = seen.agg(F.max("ingested_at")).collect()[0][0]
-    assert all(r.alert_at <= reached for r in first)
-    whole = alerts.breach_alerts(read_table(spark, sf_small, "ticket_versions"), as_of)
-    # versions arrive shortly after they are saved, so the replay gives the batch result
-    assert got.select(*whole.columns).exceptAll(whole).count() == 0
-    assert whole.exceptAll(got.select(*whole.columns)).count() == 0
+    _publish(staged[::-1], feed_dir, 2)  # the newest parts come first
+    _take_in(spark, feed_dir, target)
+    _publish(staged[::-1], feed_dir, 4)
+    _take_in(spark, feed_dir, target)
+    for _ in range(2):  # a second release adds nothing
+        alerts.release_alerts(spark, target, as_of)
+        status_updates.release_messages(spark, target, users_table)
+    versions = read_table(spark, sf_small, "ticket_versions")
+    assert _same(spark.read.parquet(os.path.join(target, "alerts")), alerts.breach_alerts(versions, as_of))
+    expected = status_updates.with_recipients(status_updates.status_changes(versions), users_table)
+    assert _same(spark.read.parquet(os.path.join(target, "outbox")), expected)
+
+
+def test_alerts_fire_as_time_passes_without_new_versions(spark, tmp_path):
+    feed_dir, target = str(tmp_path / "feed"), str(tmp_path / "target")
+    _feed(spark, feed_dir, "a",
+          {"id": "t1", "updated_at": "2026-06-01 09:00", "sla_deadline": "2026-06-05 09:00"},
+          {"id": "t2", "updated_at": "2026-06-01 09:00", "sla_deadline": "2026-06-02 09:00"})
+    _take_in(spark, feed_dir, target)
+
+    def alerted(as_of: str) -> list[tuple]:
+        alerts.release_alerts(spark, target, ts(as_of))
+        return sorted((r.id, r.deadline) for r in spark.read.parquet(os.path.join(target, "alerts"))
+                      .select("id", F.date_format("alert_at", "dd HH:mm").alias("deadline")).collect())
+
+    assert alerted("2026-06-02 08:59") == []
+    assert alerted("2026-06-02 09:00") == [("t2", "02 09:00")]
+    assert alerted("2026-06-10 00:00") == [("t1", "05 09:00"), ("t2", "02 09:00")]
+
+
+def test_alerts_heed_tied_and_late_versions(spark, tmp_path):
+    feed_dir, target = str(tmp_path / "feed"), str(tmp_path / "target")
+    due = {"sla_deadline": "2026-06-02 09:00"}
+    _feed(spark, feed_dir, "a", {"id": "closed", "status": "CLOSED", "updated_at": "2026-06-04 09:00"})
+    _feed(spark, feed_dir, "b", {"id": "tied", "updated_at": "2026-06-01 09:00", **due})
+    _feed(spark, feed_dir, "c", {"id": "early", "updated_at": "2026-06-01 09:00", **due,
+                                 "ingested_at": "2026-06-01 10:00"})
+    _take_in(spark, feed_dir, target)
+    alerts.release_alerts(spark, target, ts("2026-07-01 00:00"))
+    _feed(spark, feed_dir, "d", {"id": "closed", "updated_at": "2026-06-01 09:00", **due})
+    _take_in(spark, feed_dir, target)
+    alerts.release_alerts(spark, target, ts("2026-07-01 00:00"))
+    got = spark.read.parquet(os.path.join(target, "alerts")).select("id").collect()
+    assert sorted(r.id for r in got) == ["closed", "early", "tied"]
+
+
+def test_a_late_version_leaves_one_message(spark, tmp_path):
+    feed_dir, target = str(tmp_path / "feed"), str(tmp_path / "target")
+    people = users(spark, {"id": "u1"})
+    _feed(spark, feed_dir, "a", {"id": "t", "updated_at": "2026-06-01 09:00"},
+          {"id": "t", "status": "ASSIGNED", "updated_at": "2026-06-01 12:00"})
+    _take_in(spark, feed_dir, target)
+    status_updates.release_messages(spark, target, people, ts("2026-06-01 11:55"))
+    _feed(spark, feed_dir, "b", {"id": "t", "status": "ASSIGNED", "updated_at": "2026-06-01 10:00"})
+    _take_in(spark, feed_dir, target)
+    status_updates.release_messages(spark, target, people, ts("2026-06-01 12:05"))
+    got = spark.read.parquet(os.path.join(target, "outbox")).select(F.hour("changed_at"), "previous_status", "status")
+    assert [tuple(r) for r in got.collect()] == [(10, "OPEN", "ASSIGNED")]
+
+
+def test_live_alerts_need_no_arrivals(spark, tmp_path):
+    feed_dir, target = str(tmp_path / "feed"), str(tmp_path / "target")
+    soon = datetime.now(timezone.utc) + timedelta(seconds=8)
+    _feed(spark, feed_dir, "a", {"id": "t", "updated_at": "2026-06-01 09:00", "sla_deadline": soon})
+    query = alerts.follow_alerts(streams.version_stream(spark, feed_dir), target, "1 second")
+    try:
+        for _ in range(60):
+            time.sleep(1)
+            rows = read_report(spark, os.path.join(target, "alerts"), streams.ALERTS).count()
+            if rows:
+                break
+        assert rows == 1 and datetime.now(timezone.utc) >= soon
+    finally:
+        query.stop()
+
+
+def test_a_repeated_batch_gives_the_same_snapshot(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_stream, "FOLD_EVERY", 2)
+    feed = read_table(spark, sf_small, "ticket_versions")
+    parts = [feed.filter(F.pmod(F.xxhash64("id", "updated_at"), F.lit(5)) == i) for i in range(5)]
+    for number, part in enumerate(parts):
+        for _ in range(2):  # each batch fails after its snapshot is written, and runs again
+            newest = report_stream.merge_batch(spark, part, number, str(tmp_path))
+    assert _same(newest, latest_versions(feed))
 
 
 def test_report_stream_equals_batch_refresh(spark, sf_small, feed):
     folder, staged = feed
     feed_dir = os.path.join(folder, "report_feed")
     target = tempfile.mkdtemp(prefix="run-reports-")
-    from deskpulse.streaming import reports as report_stream
-
     def run():
         q = report_stream.start_report_stream(
             streams.version_stream(spark, feed_dir, max_files=1), load_tables(spark, sf_small),
@@ -142,7 +193,7 @@ def test_report_stream_equals_batch_refresh(spark, sf_small, feed):
     current = latest_versions(read_table(spark, sf_small, "ticket_versions")).drop("ingested_at")
     batch_dir = tempfile.mkdtemp(prefix="run-batch-")
     refresh.refresh_reports(load_tables(spark, sf_small).replace(requests=current), batch_dir, window_days=None)
-    for name in refresh.REPORT_TABLES:
+    for name in refresh.REPORT_TABLES + refresh.QUARANTINE_TABLES:
         a = spark.read.parquet(os.path.join(target, "tables", name))
         b = spark.read.parquet(os.path.join(batch_dir, name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
