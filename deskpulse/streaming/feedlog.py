@@ -84,7 +84,7 @@ def release(spark: SparkSession, folder: str, out: str, until: datetime, due_at:
     the tickets with a new version or one that came due since the last release. A release that
     broke off is completed by the next one: it is noted only after its rows are written.
     """
-    notes = os.path.join(folder, "releases")
+    notes = os.path.join(folder, "releases", os.path.basename(out))
     last = _last_release(spark, notes)
     versions = kept_versions(spark, folder)
     newest = versions.agg(F.max("batch")).first()[0]
