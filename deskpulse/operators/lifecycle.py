@@ -298,9 +298,9 @@ def apply_role_changes(changes: DataFrame, tables: Tables, as_of: datetime | Col
     """Apply ROLE changes; returns (users, tickets, rejected changes).
 
     A user's last valid change (by sequence) sets the role; unknown users and roles outside
-    USER, AGENT and ADMIN (case matters) are rejected. An agent who ends without the role loses
-    every assigned ticket, done ones too, and those tickets are reassigned among the agents of
-    the updated user table.
+    USER, AGENT and ADMIN (case matters) are rejected. An agent who loses the role, even if a later
+    change gives it back, loses every assigned ticket, done ones too, and those tickets are
+    reassigned among the agents of the updated user table.
     """
     roles = changes.filter(F.col("change") == "ROLE").join(
         tables.users.select(F.col("id").alias("_uid")), F.col("user_id") == F.col("_uid"), "left")
@@ -312,10 +312,10 @@ def apply_role_changes(changes: DataFrame, tables: Tables, as_of: datetime | Col
     rejected = judged.filter(F.col("reason").isNotNull()).select(
         F.lit("role").alias("kind"), "seq", F.col("user_id").alias("target_id"), "reason")
     final_role = judged.filter(F.col("reason").isNull()).groupBy(F.col("user_id").alias("_rid")).agg(
-        F.max_by("new_role", "seq").alias("_role"))
+        F.max_by("new_role", "seq").alias("_role"), F.bool_or(F.col("new_role") != "AGENT").alias("_left"))
     users = tables.users.join(final_role, F.col("id") == F.col("_rid"), "left")
-    demoted = users.filter((F.col("role") == "AGENT") & F.col("_role").isNotNull() & (F.col("_role") != "AGENT"))
-    new_users = users.withColumn("role", F.coalesce(F.col("_role"), F.col("role"))).drop("_rid", "_role")
+    demoted = users.filter((F.col("role") == "AGENT") & F.col("_left"))
+    new_users = users.withColumn("role", F.coalesce(F.col("_role"), F.col("role"))).drop("_rid", "_role", "_left")
     lost = demoted.select(F.col("id").alias("_lost"))
     flagged = tables.requests.join(lost, F.col("assigned_to_id") == F.col("_lost"), "left")
     released = flagged.filter(F.col("_lost").isNotNull()).drop("_lost").withColumn(
@@ -347,13 +347,12 @@ def notification_outbox(requests: DataFrame, users: DataFrame,
 
 
 def status_notifications(transitions: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
-    """One message to the requester of each status change (title and new status)."""
-    people = requests.select(F.col("id").alias("request_id"), "requester_id", "title")
-    emails = users.select(F.col("id").alias("requester_id"), F.col("email").alias("recipient_email"))
+    """One message to the known requester of each completed workflow step."""
+    people = requests.select(F.col("id").alias("request_id"), F.col("requester_id").alias("recipient_id"), "title")
+    emails = users.select(F.col("id").alias("recipient_id"), F.col("email").alias("recipient_email"))
     return (
-        transitions.join(people, "request_id", "inner").join(emails, "requester_id", "inner")
-        .select("request_id", "changed_at", "previous_status", "status", "title",
-                F.col("requester_id").alias("recipient_id"), "recipient_email")
+        transitions.join(people, "request_id", "inner").join(emails, "recipient_id", "inner")
+        .select("seq", "request_id", "status", "title", "changed_at", "recipient_id", "recipient_email")
     )
 
 

@@ -106,19 +106,26 @@ def requester_dashboard(requests: DataFrame, users: DataFrame, limit: int = 5) -
         "recent", F.coalesce(F.col("recent"), empty))
 
 
+#: The most rows of a sorted list that one task may gather for a page.
+TOP_ROWS = 10_000
+
+
 def paginate(df: DataFrame, order: list[Column], page: int = 1, size: int = 10) -> DataFrame:
     """One page of a sorted list, with paging totals on every row.
 
-    The page is a top-k with offset (each task keeps only its best ``page * size`` rows); the
-    total is one global count, joined to the page as a scalar subquery.
+    An early page is a top-k with offset: each task keeps only its best ``page * size`` rows. For a
+    page that ends beyond ``TOP_ROWS`` the list is numbered in parallel instead. The total is one
+    global count, joined to the page as a scalar subquery.
     """
     page, size = max(1 if page is None else int(page), 1), max(10 if size is None else int(size), 1)
     start = (page - 1) * size
-    rows = df.orderBy(*order).offset(start).limit(size)
     total = df.agg(F.count(F.lit(1))).scalar()
     pages = F.when(total > 0, F.ceil(total / F.lit(size))).otherwise(F.lit(0)).cast("long")
-    # The page holds at most ``size`` rows, so numbering it in one task is bounded.
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(start))
+    if start + size <= TOP_ROWS:
+        rows = df.orderBy(*order).offset(start).limit(size)
+        numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(start))
+    else:
+        numbered = with_positions(df, order).filter(F.col("position").between(start + 1, start + size))
     return numbered.withColumns({
         "position": F.col("position").cast("long"),
         "total_items": total.cast("long"),
@@ -177,6 +184,24 @@ def search_requests(requests: DataFrame, users: DataFrame, q: str | None = None,
     return rows.select("id", "title", "status", "priority", "created_at")
 
 
+def ticket_search_page(requests: DataFrame, users: DataFrame, departments: DataFrame, page: int = 1, size: int = 10,
+                       **filters) -> DataFrame:
+    """One page of ``search_requests``, newest first; names are looked up for that page only."""
+    found = paginate(search_requests(requests, users, **filters), newest_first(), page, size)
+    links = requests.select("id", "requester_id", "assigned_to_id", "department_id")
+
+    def names(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.select(F.col("id").alias(key), F.col("name").alias(name))
+
+    return (
+        found.join(links, "id").join(names(users, "requester_id", "requester_name"), "requester_id", "left")
+        .join(names(users, "assigned_to_id", "agent_name"), "assigned_to_id", "left")
+        .join(names(departments, "department_id", "department_name"), "department_id", "left")
+        .select("position", "id", "title", "status", "priority", "created_at", "requester_name", "agent_name",
+                "department_name", "total_items", "total_pages", "has_previous", "has_next")
+    )
+
+
 def search_users(users: DataFrame, q: str | None = None, role: str | None = None) -> DataFrame:
     """Users whose name or email contains ``q`` (a LIKE pattern, case ignored), newest first.
 

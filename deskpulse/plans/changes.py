@@ -84,14 +84,16 @@ def apply_patches(spark: SparkSession, data_dir: str, cal: BusinessCalendar = DE
 
 
 def advance_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Apply ADVANCE commands, write the snapshot and the status changes, and return one row per
-    command: the move it made or why it was refused."""
+    """Apply ADVANCE commands; write the snapshot, the status changes and the requesters' messages;
+    and return one row per command: the move it made or why it was refused."""
     tables = load_tables(spark, data_dir)
     commands = read_table(spark, data_dir, "ticket_commands")
     requests, transitions, rejected = lifecycle.advance_status(commands, tables)
     folder = target or run_dir(spark, "advance_status")
     _write(requests, folder, "service_requests")
     moves = _write(transitions, folder, "transitions")
+    lifecycle.status_notifications(moves, tables.requests, tables.users).write.mode("append").parquet(
+        os.path.join(folder, "outbox"))
     return (
         moves.select(F.lit("command").alias("kind"), "seq", F.col("request_id").alias("target_id"),
                      F.lit("applied").alias("outcome"), F.lit(None).cast("string").alias("reason"),
@@ -100,6 +102,30 @@ def advance_status(spark: SparkSession, data_dir: str, target: str | None = None
     )
 
 
+WORKFLOW_NOTIFICATIONS_SQL = """
+WITH pool AS (
+  SELECT DISTINCT d.id FROM departments d JOIN users u ON lower(u.department_name) = lower(d.name)
+  WHERE u.role = 'AGENT' AND u.is_active
+), c AS (
+  SELECT c.seq, c.at, r.id, r.title, r.requester_id,
+    list_position(['OPEN', 'ASSIGNED', 'IN_PROGRESS', 'RESOLVED', 'CLOSED'], r.status) AS place,
+    row_number() OVER (PARTITION BY c.request_id ORDER BY c.seq) AS n,
+    r.assigned_to_id IS NULL AND r.department_id IN (SELECT id FROM pool) AS assignable
+  FROM ticket_commands c JOIN service_requests r ON r.id = c.request_id WHERE c.command = 'ADVANCE'
+)
+SELECT c.seq, c.id AS request_id, ['OPEN', 'ASSIGNED', 'IN_PROGRESS', 'RESOLVED', 'CLOSED'][place + n] AS status,
+  c.title, c.at AS changed_at, u.id AS recipient_id, u.email AS recipient_email
+FROM c JOIN users u ON u.id = c.requester_id WHERE place + n <= 5 AND (place > 1 OR assignable)
+"""
+
+
+def workflow_notifications(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Advance the tickets and return the outbox: a message to the requester for every step made."""
+    folder = target or run_dir(spark, "workflow_notifications")
+    advance_status(spark, data_dir, folder)
+    return spark.read.parquet(os.path.join(folder, "outbox"))
+
+
 APPLY_DELETES_SQL = """
 WITH td AS (
   SELECT c.seq, c.request_id AS target_id,

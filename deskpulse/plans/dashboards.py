@@ -402,6 +402,27 @@ def search_requests(spark: SparkSession, data_dir: str, q: str | None = None, st
                                   requester_id, assigned_to_id, breached)
 
 
+TICKET_SEARCH_PAGE_SQL = """
+WITH found AS (
+  SELECT r.*, u.name AS requester_name, a.name AS agent_name, d.name AS department_name,
+    row_number() OVER (ORDER BY r.created_at DESC NULLS LAST, r.id) AS position, count(*) OVER () AS total_items
+  FROM service_requests r LEFT JOIN users u ON u.id = r.requester_id LEFT JOIN users a ON a.id = r.assigned_to_id
+  LEFT JOIN departments d ON d.id = r.department_id
+  WHERE concat_ws(chr(10), r.title, u.name, u.email, a.name) ILIKE '%monitor%'
+)
+SELECT position, id, title, status, priority, created_at, requester_name, agent_name, department_name, total_items,
+  CAST(ceil(total_items / 10) AS BIGINT) AS total_pages, false AS has_previous, total_items > 10 AS has_next
+FROM found WHERE position <= 10
+"""
+
+
+def ticket_search_page(spark: SparkSession, data_dir: str, q: str | None = "monitor", page: int = 1, size: int = 10,
+                       **filters) -> DataFrame:
+    """One page of the admin ticket search, with names and paging totals."""
+    return search.ticket_search_page(_requests(spark, data_dir), _users(spark, data_dir),
+                                     read_table(spark, data_dir, "departments"), page, size, q=q, **filters)
+
+
 SEARCH_USERS_SQL = """
 SELECT id, name, email, role, created_at, row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS position
 FROM users

@@ -14,7 +14,7 @@ import pytest
 
 from duckdb_compare import check_against_sql
 
-PLAN_MODULES = ("reporting", "dashboards", "deadlines", "people", "refresh", "changes", "streams")
+PLAN_MODULES = ("reporting", "dashboards", "deadlines", "people", "refresh", "changes", "streams", "backlog")
 
 
 def _pairs():
