@@ -141,6 +141,18 @@ def test_role_change_releases_and_reassigns_tickets(spark):
     assert [(r.seq, r.reason) for r in rejected.collect()] == [(2, "invalid_role")]
 
 
+def test_losing_the_agent_role_for_a_moment_releases_tickets(spark):
+    reqs = tickets(spark, dict(id="t1", status="ASSIGNED", assigned_to_id="A", department_id="d-it"),
+                   dict(id="t2", status="ASSIGNED", assigned_to_id="A"))
+    people = users(spark, dict(id="A", role="AGENT", department_name="IT"))
+    changes = spark.createDataFrame(
+        [(1, ts("2024-01-02 10:00"), "A", "ROLE", "USER"), (2, ts("2024-01-02 11:00"), "A", "ROLE", "AGENT")],
+        "seq bigint, at timestamp, user_id string, change string, new_role string")
+    new_users, out, _ = lifecycle.apply_role_changes(changes, _tables(spark, reqs, people))
+    assert [r.role for r in new_users.collect()] == ["AGENT"]
+    assert {r.id: r.assigned_to_id for r in out.collect()} == {"t1": "A", "t2": None}
+
+
 def test_outbox_and_sweep(spark):
     reqs = tickets(spark, dict(id="t1", status="CLOSED", requester_id="u1", assigned_to_id="ghost",
                                sla_deadline="2024-01-01 00:00", resolved_at="2023-12-31 00:00",
