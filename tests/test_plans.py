@@ -8,9 +8,9 @@ import os
 
 import pytest
 
-BATCH_MODULES = ("reporting", "dashboards", "deadlines", "people", "changes")
+BATCH_MODULES = ("reporting", "dashboards", "deadlines", "people", "changes", "backlog")
 # Jobs whose only unpartitioned window numbers one page of at most ``size`` rows.
-BOUNDED_GLOBAL_WINDOW = {"paginate_requests"}
+BOUNDED_GLOBAL_WINDOW = {"paginate_requests", "ticket_search_page"}
 
 
 def _jobs():
