@@ -8,7 +8,6 @@ of the same annotated frame. Callers that use both sides should stage the annota
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.config import CATEGORIES, DONE_STATUSES, PRIORITIES, STATUSES, TICKET_TIMESTAMPS
-from deskpulse.functions.timecols import col
+from deskpulse.functions.timecols import MICROS_PER_MINUTE, col
 
 # Columns a ticket extract must carry, in the order a failure names them.
 REQUIRED_TICKET_COLUMNS = (
@@ -58,18 +57,25 @@ def missing_columns_message(df: DataFrame, required: tuple[str, ...], frame_name
     return None
 
 
-_ZONED = re.compile(r"(Z|[+-]\d{2}(:?\d{2})?)$")
+#: A date, perhaps with a time of day, and no zone after it.
+_ZONELESS = r"^\s*\d+-\d+-\d+([ T][\d:.]*)?\s*$"
 
 
-def parse_utc_timestamp(c: Column, session_zone: str) -> Column:
+def _utc_instant(c: Column) -> Column:
+    """A date or zoneless timestamp as an instant, read as UTC: no clock change can move it."""
+    local = c.cast("timestamp_ntz")
+    minutes = (F.unix_date(local.cast("date")).cast("long") * 24 + F.hour(local)) * 60 + F.minute(local)
+    seconds = F.extract(F.lit("SECOND"), local) * 1_000_000
+    return F.timestamp_micros(minutes * MICROS_PER_MINUTE + seconds.cast("long"))
+
+
+def parse_utc_timestamp(c: Column) -> Column:
     """Parse ISO text as a UTC instant; unparsable text becomes null.
 
-    Text that carries its own offset keeps it. Zoneless text is read as UTC whatever the
+    Text that carries its own offset or zone keeps it. Zoneless text is read as UTC whatever the
     session time zone is.
     """
-    parsed = F.try_to_timestamp(c)
-    zoneless = ~F.trim(c).rlike(_ZONED.pattern)
-    return F.when(zoneless, F.from_utc_timestamp(parsed, F.lit(session_zone))).otherwise(parsed)
+    return F.when(c.rlike(_ZONELESS), _utc_instant(c.try_cast("timestamp_ntz"))).otherwise(F.try_to_timestamp(c))
 
 
 def conform_requests(raw: DataFrame, keep_extra: bool = False) -> DataFrame:
@@ -77,19 +83,20 @@ def conform_requests(raw: DataFrame, keep_extra: bool = False) -> DataFrame:
 
     Fails with ``DataValidationError`` when a required column is absent. Adds absent optional
     columns as typed nulls. Timestamp columns given as text are parsed as UTC instants and bad
-    text becomes null; typed timestamps pass unchanged. Values are otherwise untouched.
+    text becomes null; dates and zoneless timestamps are read as UTC; others pass unchanged. Values are otherwise untouched.
     Output: the required columns, then the optional ones, then (with ``keep_extra``) any other
     input column.
     """
     require_columns(raw, REQUIRED_TICKET_COLUMNS, "requests_df")
-    zone = raw.sparkSession.conf.get("spark.sql.session.timeZone")
     types = dict((f.name, f.dataType) for f in raw.schema.fields)
     out = []
     for name in REQUIRED_TICKET_COLUMNS + OPTIONAL_TICKET_COLUMNS:
         if name not in types:
             out.append(F.lit(None).cast(_OPTIONAL_TYPES[name]).alias(name))
         elif name in TICKET_TIMESTAMPS and isinstance(types[name], T.StringType):
-            out.append(parse_utc_timestamp(F.col(name), zone).alias(name))
+            out.append(parse_utc_timestamp(F.col(name)).alias(name))
+        elif name in TICKET_TIMESTAMPS and isinstance(types[name], (T.DateType, T.TimestampNTZType)):
+            out.append(_utc_instant(F.col(name)).alias(name))
         elif name in TICKET_TIMESTAMPS and not isinstance(types[name], T.TimestampType):
             out.append(F.col(name).cast(T.TimestampType()).alias(name))
         elif name == "is_sla_breached" and not isinstance(types[name], T.BooleanType):

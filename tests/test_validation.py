@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.operators import validation
-from helpers import policies, tickets
+from helpers import policies, tickets, ts
 
 BASE = dict(id="t1", category="IT_SUPPORT", priority="HIGH", status="OPEN", created_at="2024-01-01 10:00",
             updated_at="2024-01-01 10:15", sla_deadline="2024-01-01 14:00")
@@ -100,3 +101,17 @@ def test_warnings(spark):
                       assigned_to_id="x", department_id="d"))
     got = {r.warning: r.ticket_count for r in validation.request_warnings(df).collect()}
     assert got == {"non_open_without_assignee": 1, "non_open_without_department": 1, "resolved_late_unflagged": 1}
+
+
+def test_times_without_a_zone_are_utc_in_any_session(spark):
+    texts = ["2026-07-01", "2026-07-01 00:00:00 UTC", "2026-07-01T00:00", "2026-07-01 02:00:00+02:00", "2026-03-08 02:30:00",
+             "soon", None]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in rows.select(F.unix_seconds(validation.parse_utc_timestamp(F.col("t")))).collect()]
+        day = spark.sql("SELECT DATE '2026-07-01' AS d").select(F.unix_seconds(validation._utc_instant(F.col("d")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    july = int(ts("2026-07-01 00:00").timestamp())
+    assert got == [july] * 4 + [int(ts("2026-03-08 02:30").timestamp()), None, None] and day == july
