@@ -32,9 +32,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates; one without an id where none has any."""
+    groups = simhash.near_duplicates(docs).where("doc_id <=> component_id")
+    chosen = groups.groupBy("root").agg(F.min("doc_id").alias("chosen_id"), F.min("fingerprint").alias("mark")).drop("root")
+    marked = docs.withColumn("mark", simhash.simhash(F.col("text")))
+    return marked.join(chosen, (marked["mark"] == chosen["mark"]) & marked["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ FILE_ROWS = 20_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with a finite vector other than zero, of the table's most frequent length."""
+    """Rows with an id and a finite vector other than zero, of the table's most frequent length."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN counts as larger
-    vectors = vectors.select("vec_id", "embedding").where(finite & F.exists("embedding", lambda x: x != 0))
+    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     usual = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return vectors.where(F.size("embedding") == (usual["length"] if usual else 0))
 
@@ -54,8 +54,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as (query_id, rank, vec_id, score).
 
     Both frames have ``vec_id`` and ``embedding``; a vector is no neighbour of its own id. The
-    score is the Euclidean distance in double precision and ties go to the smaller id. Rows whose
-    vector is null, zero, of another length or not finite are left out. A vector given
+    score is the Euclidean distance in double precision and ties go to the smaller id. Rows without
+    an id, or whose vector is null, zero, of another length or not finite, are left out. A vector given
     repeatedly under one id counts once.
     """
     vectors = usable(vectors)

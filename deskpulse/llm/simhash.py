@@ -154,6 +154,8 @@ def near_groups(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Add ``component_id``, the smallest ``doc_id`` reachable over links of at most ``most_bits`` bits.
 
     ``marks`` has a ``doc_id`` and a ``fingerprint`` (long). Equal fingerprints are compared once.
+    A row without an id belongs to its group like any other; ``component_id`` is null where no row
+    of the group has an id. ``root``, the group's smallest fingerprint, tells such groups apart.
     """
     shared_dir(marks.sparkSession)
     marks = marks.select("doc_id", "fingerprint").checkpoint()
@@ -190,30 +192,29 @@ def near_groups(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
             values = part_values(batch["fingerprint"].to_numpy(), bits)
             for part, threshold in enumerate(chosen):
                 for mask in flips(threshold):
-                    yield pa.record_batch([(values[:, part] ^ mask) + (part << WIDTH), batch["fingerprint"], batch["first"]],
-                                          names=["value", "fingerprint", "first"])
+                    yield pa.record_batch([(values[:, part] ^ mask) + (part << WIDTH), batch["fingerprint"]], names=["value", "fingerprint"])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by value; the last value of a batch waits for the next batch."""
         held = None
         for batch in itertools.chain(batches, [None]):
-            rows = np.stack([batch[c].to_numpy() for c in ("value", "fingerprint", "first")]) if batch else np.zeros((3, 0), np.int64)
+            rows = np.stack([batch[c].to_numpy() for c in ("value", "fingerprint")]) if batch else np.zeros((2, 0), np.int64)
             held = rows if held is None else np.concatenate([held, rows], axis=1)
             ready = held.shape[1] if batch is None else int(np.searchsorted(held[0], held[0, -1])) if held.shape[1] else 0
             if ready:
-                groups, marks, first = held[:, :ready]
+                groups, marks = held[:, :ready]
                 held = held[:, ready:]
                 a, b = links(marks, groups, most_bits)
-                node, root = stars(first[a], first[b])
+                node, root = stars(marks[a], marks[b])
                 yield pa.record_batch([node, root], names=["node", "root"])
 
     partitions = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = classes.mapInArrow(probes, "value long, fingerprint long, first long")
+    probed = only.mapInArrow(probes, "value long, fingerprint long")
     edges = probed.repartition(partitions, "value").sortWithinPartitions("value").mapInArrow(compared, "node long, root long")
     roots = component_roots(edges)
-    named = classes.join(roots.withColumnRenamed("node", "first"), "first", "left")
-    named = named.select("fingerprint", F.coalesce("root", "first").alias("component_id"))
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = named.join(named.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id", "root")
+    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -228,4 +229,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table, fingerprints as 16 hexadecimal digits."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

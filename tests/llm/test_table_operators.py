@@ -10,7 +10,7 @@ from deskpulse.llm import neighbours, pages, resharding
 def test_neighbours_leave_out_odd_vectors_and_find_the_rest(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 8)).astype("f4"))]
-    rows += [(400, rows[0][1]), (401, None), (402, [0.0] * 8), (403, [float("nan")] * 8), (404, [None] * 8), (405, [1.0]), (0, rows[0][1])]
+    rows += [(400, rows[0][1]), (401, None), (402, [0.0] * 8), (403, [float("nan")] * 8), (404, [None] * 8), (405, [1.0]), (0, rows[0][1]), (None, [9.0] * 8)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     queries = neighbours.usable(vectors).where("vec_id % 100 = 0")
     found = neighbours.nearest(vectors, queries).collect()

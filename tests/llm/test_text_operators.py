@@ -138,3 +138,10 @@ def test_licence_rules(spark, empty):
     assert [r["licences"] for r in rows] == [["MIT", "rights-reserved"], [], []]
     assert rows[2]["unmatched"] == ["Apache-copy"] and licences.scan(empty).count() == 0
     assert all(any(cue in phrase for cue in licences.CUES) for _, phrase in licences._phrases())
+
+
+def test_documents_without_an_id_are_grouped(spark):
+    marks = [(None, 0), (7, 1), (None, 0xFF00), (None, 0xFF01), (None, 0xFF << 40), (9, 0xFF << 20)]
+    found = simhash.near_groups(spark.createDataFrame(marks, "doc_id long, fingerprint long")).collect()
+    assert {r["fingerprint"]: (r["component_id"], r["root"]) for r in found} == {
+        0: (7, 0), 1: (7, 0), 0xFF00: (None, 0xFF00), 0xFF01: (None, 0xFF00), 0xFF << 40: (None, 0xFF << 40), 0xFF << 20: (9, 0xFF << 20)}
