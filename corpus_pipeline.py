@@ -36,7 +36,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     groups = simhash.near_duplicates(docs).where("doc_id <=> component_id")
     chosen = groups.groupBy("root").agg(F.min("doc_id").alias("chosen_id"), F.min("fingerprint").alias("mark")).drop("root")
     marked = docs.withColumn("mark", simhash.simhash(F.col("text")))
-    return marked.join(chosen, (marked["mark"] == chosen["mark"]) & marked["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi").select(docs.columns)
+    found = marked.join(chosen, (marked["mark"] == chosen["mark"]) & marked["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "mark"]).select(docs.columns)  # a row may be given repeatedly
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

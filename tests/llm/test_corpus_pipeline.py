@@ -6,7 +6,8 @@ SCHEMA = "doc_id long, text string, lang string"
 
 
 def test_one_document_of_each_group_stays_also_without_ids(spark):
-    rows = [(None, "rows without any id"), (None, "a text that has an id elsewhere"), (4, "a text that has an id elsewhere"), (6, "a text that has an id elsewhere"), (5, "alone")]
+    rows = [(None, "rows without any id"), (None, "a text that has an id elsewhere"), (4, "a text that has an id elsewhere"), (6, "a text that has an id elsewhere"), (5, "alone")] * 3
     docs = spark.createDataFrame([(i, text, None) for i, text in rows], SCHEMA)
     found = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert len(found) == 3
     assert {(r["doc_id"], r["text"]) for r in found} == {(None, "rows without any id"), (4, "a text that has an id elsewhere"), (5, "alone")}
