@@ -25,8 +25,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
-    found = docs.withColumn("found", language.language(language.learn(docs), F.col("text")))
+    """Documents whose language is recognised; all with letters if no document names a language to learn from."""
+    network = language.learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", language.language(network, F.col("text")))
     known = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).drop("found")
 
