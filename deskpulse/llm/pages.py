@@ -1,17 +1,17 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-Each element subtree is hashed. Spark counts, for every host, on how many pages a subtree occurs;
-those that recur on many of them are the site's template and are deleted. What names itself as a
+Each element subtree is hashed. Spark counts, for every host, beside how many different texts a
+subtree occurs; those that recur are the site's template and are deleted. What names itself as a
 menu, footer, advert, comment and so on is deleted wherever it stands, and so is everything
 outside the article where a page marks one. Running text inside a marked article always stays:
-copied articles recur as well, and are no template.
+copied articles recur as well, and are no template. Copies of a page count as one.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A subtree belongs to the template if it is on this many pages and this share of a host's pages.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
-#: Parts into which the pages of each host are dealt, so that a large site is not one task's work.
-HOST_PARTS = 32
+#: A subtree belongs to the template if it is on this many pages of a host with different texts.
+LEAST_PAGES = 5
+#: Text outside links is running text in these elements, and anywhere from this many characters on.
+_PARAGRAPHS, LONG_TEXT = {"p", "blockquote", "pre", "h1"}, 120
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,11 +34,15 @@ _PROSE = _INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"
                     "tbody", "tfoot", "tr", "td", "th", "caption", "figure", "figcaption"}
 #: Elements that are never part of an article.
 _ASIDE = {"nav", "footer", "aside", "form", "head", "template", "noscript", "svg", "button", "select", "dialog", "menu", "object", "canvas"}
-#: The same for words in an element's class, id or role.
+#: The same for names in an element's class, id or role: one of these words, alone or with words for a place or shape.
 _ASIDE_WORDS = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies
     consent disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related respond share sharing
     sidebar social sponsor sponsored subscribe widget complementary""".split())
 _HEADER_WORDS = {"header", "masthead", "topbar"}
+_PLACE_WORDS = set("""site main page post posts entry top bottom left right primary secondary global list area box container wrapper inner section
+    block bar links buttons""".split())
+#: Replies can be longer than what they reply to, so their size does not make them the article.
+_REPLY_WORDS = {"comment", "comments", "disqus", "respond"}
 #: An element of the first kind ends an open one of the second, unless one of the third lies between.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -49,24 +53,68 @@ class Element:
     tag: str
     begin: int
     source: int
-    aside: bool = False
+    parent: Element | None
+    words: set[str]
+    link: bool
     end: int = 0
     digest: int = 0
-    article: bool = field(default=False)
-    holds_article: bool = field(default=False)
+    aside: bool = False
+    article: bool = False
+    inside: bool = False
+    reply: bool = False
+    holds_article: bool = False
+    holds_prose: bool = False
+
+
+def _name_words(attributes: str) -> set[str]:
+    """Words of those names in class, id and role that say what the whole element is."""
+    found: set[str] = set()
+    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
+        words = set(re.split(r"[-_]+", name)) - {""}
+        if words <= _ASIDE_WORDS | _HEADER_WORDS | _PLACE_WORDS:
+            found |= words - _PLACE_WORDS
+    return found
+
+
+def _classify(pieces: list[str | None], elements: list[Element]) -> None:
+    """Find articles and what is none; ``elements`` are in the order in which they begin."""
+    sizes = np.array([len(p.strip()) if p else 0 for p in pieces], np.int64)
+    paragraphs = np.zeros(len(pieces), bool)
+    for element in elements:
+        if element.link or element.tag in _ASIDE - {"form"}:
+            sizes[element.begin : element.end] = 0
+        elif element.tag in _PARAGRAPHS:
+            paragraphs[element.begin : element.end] = True
+    running = np.append(0, np.cumsum(sizes))
+    prose = np.append(0, np.cumsum((sizes > 0) & paragraphs | (sizes >= LONG_TEXT)))
+    for element in elements:
+        outer = element.parent
+        most = 2 * (running[element.end] - running[element.begin]) > running[-1]
+        marked = element.tag in ("article", "main")
+        element.holds_prose = bool(prose[element.end] > prose[element.begin])
+        element.inside = outer is not None and (outer.inside or outer.article)
+        reply = bool(element.words & _REPLY_WORDS) and not (marked and most)
+        element.reply = reply or outer is not None and outer.reply
+        named = not marked and not most and bool(element.words & (_ASIDE_WORDS if element.inside else _ASIDE_WORDS | _HEADER_WORDS))
+        element.aside = element.tag not in ("html", "body") and (
+            element.tag in _ASIDE or reply or named or element.tag == "header" and not element.inside)
+        if marked and not element.reply:
+            element.article = True
+            while outer and not outer.holds_article:
+                outer.holds_article = True
+                outer = outer.parent
 
 
 def parse(source: str) -> tuple[list[str | None], list[Element]]:
     """The texts of a page, with None at borders of blocks, and its elements as ranges of them."""
     pieces: list[str | None] = []
-    done: list[Element] = []
+    elements: list[Element] = []
     stack: list[Element] = []
 
     def close(element: Element, at: int) -> None:
         stack.remove(element)
         element.end = len(pieces)
         element.digest = xxhash.xxh64_intdigest(source[element.source : at].encode("utf-8", "replace")) >> 1
-        done.append(element)
         if element.tag not in _INLINE:
             pieces.append(None)
 
@@ -109,37 +157,27 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
             pieces.append(" ")
         if tag in _VOID:
             continue
-        words = set(re.split(r"[^a-z0-9]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())) if "=" in attributes else set()
-        inside = any(e.article for e in stack)
-        aside = tag in _ASIDE or bool(words & _ASIDE_WORDS) or not inside and (tag == "header" or bool(words & _HEADER_WORDS))
-        element = Element(tag, len(pieces), begin, aside and tag not in ("html", "body"))
-        if tag in ("article", "main") and not aside:
-            element.article = True
-            for outer in stack:
-                outer.holds_article = True
+        words = _name_words(attributes) if "=" in attributes else set()
+        element = Element(tag, len(pieces), begin, stack[-1] if stack else None, words, tag == "a" and "href" in attributes.lower())
+        elements.append(element)
         stack.append(element)
     if at < len(source):
         pieces.append(source[at:])
     for element in stack[::-1]:
         close(element, len(source))
-    return pieces, done
+    _classify(pieces, elements)
+    return pieces, elements
 
 
 def _candidates(elements: list[Element]) -> list[Element]:
     """Subtrees that a template may explain: not the article's frame, nor running text inside it,
     nor words marked up within a sentence."""
-    articles = [(e.begin, e.end) for e in elements if e.article]
     return [e for e in elements if e.end > e.begin and not e.aside and not e.article and not e.holds_article and e.tag not in _INLINE | {"html", "body"}
-            and not (e.tag in _PROSE and any(begin <= e.begin and e.end <= end for begin, end in articles))]
-
-
-def subtree_digests(pages: pa.Array) -> pa.Array:
-    return pa.array([sorted({e.digest for e in _candidates(parse(page or "")[1])}) for page in pages.to_pylist()], pa.list_(pa.int64()))
+            and not (e.inside and (e.tag in _PROSE or e.holds_prose))]
 
 
-def main_text(source: str, template: set[int]) -> str:
-    """The blocks of a page's article, one to a line."""
-    pieces, elements = parse(source)
+def _marked_text(pieces: list[str | None], elements: list[Element]) -> np.ndarray:
+    """Which pieces stay by the page's own marks."""
     keep = np.ones(len(pieces), bool)
     for tag in ("article", "main"):
         found = [e for e in elements if e.article and e.tag == tag]
@@ -151,10 +189,42 @@ def main_text(source: str, template: set[int]) -> str:
     for element in elements:
         if element.aside and not element.holds_article:
             keep[element.begin : element.end] = False
+    return keep
+
+
+def page_subtrees(pages: pa.Array) -> pa.Array:
+    """Per page a digest of its ``content`` and those of its ``subtrees``."""
+    contents, subtrees = [], []
+    for page in pages.to_pylist():
+        pieces, elements = parse(page or "")
+        text = _blocks(pieces, _marked_text(pieces, elements))
+        contents.append(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1)
+        subtrees.append(sorted({e.digest for e in _candidates(elements)}))
+    return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))], ["content", "subtrees"])
+
+
+def open_subtrees(pages: pa.Array) -> pa.Array:
+    """Digests of the subtrees whose text stays unless they are template."""
+    found = []
+    for page in pages.to_pylist():
+        pieces, elements = parse(page or "")
+        keep = _marked_text(pieces, elements)
+        found.append(sorted({e.digest for e in _candidates(elements) if keep[e.begin : e.end].any()}))
+    return pa.array(found, pa.list_(pa.int64()))
+
+
+def main_text(source: str, template: set[int]) -> str:
+    """The blocks of a page's article, one to a line."""
+    pieces, elements = parse(source)
+    keep = _marked_text(pieces, elements)
     if template:
         for element in _candidates(elements):
             if element.digest in template:
                 keep[element.begin : element.end] = False
+    return _blocks(pieces, keep)
+
+
+def _blocks(pieces: list[str | None], keep: np.ndarray) -> str:
     blocks, text = [], []
     for piece, kept in zip([*pieces, None], [*keep, True], strict=True):
         if piece is None:
@@ -177,19 +247,20 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Null or empty html gives an empty text. Pages whose url names no host have no template.
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line ends. Other columns are ignored. A host's template has at most the number of
-    subtrees of a page divided by LEAST_SHARE, so it fits one row.
+    joined by line ends. Other columns are ignored. Subtrees are looked up by host and digest, so
+    neither a host's pages nor its template have to fit one task.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    sites = pages.where("host is not null")
-    seen = sites.select("host", F.explode(F.arrow_udf(subtree_digests, "array<long>")("html")).alias("digest")).groupBy("host", "digest").count()
-    totals = sites.groupBy("host").agg(F.count("*").alias("pages"))
-    template = seen.where(F.col("count") >= LEAST_PAGES).join(totals, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    template = template.groupBy("host").agg(F.collect_list("digest").alias("template"))
-    template = template.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    pages = pages.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
-    found = pages.join(template, ["host", "part"], "left").select("page_id", "url", extract(F.col("html"), F.col("template")).alias("text"))
+    pages = pages.withColumn("page", F.md5(F.concat(F.coalesce("host", F.lit("")), F.lit(" "), F.coalesce("html", F.lit("")))))
+    sites = pages.where("host is not null and html <> ''")
+    on_host = F.xxhash64("host", "digest").alias("subtree")
+    seen = sites.select("host", F.arrow_udf(page_subtrees, "content long, subtrees array<long>")("html").alias("found"))
+    seen = seen.select("host", "found.content", F.explode("found.subtrees").alias("digest")).select(on_host, "content")
+    template = seen.groupBy("subtree").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select("subtree")
+    open_ = sites.select("page", "host", F.explode(F.arrow_udf(open_subtrees, "array<long>")("html")).alias("digest")).select("page", "digest", on_host)
+    known = open_.join(template, "subtree").groupBy("page").agg(F.collect_set("digest").alias("template"))
+    found = pages.join(known, "page", "left").select("page_id", "url", extract(F.col("html"), F.col("template")).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -59,3 +59,29 @@ def test_articles_lose_the_template_and_keep_their_text(spark):
     rows += [(20, None, None), (21, "no url", ""), (22, "https://y.example/", "<main><article>A<script>'</article>'</script><p>B</main>"), (22, "https://y.example/", "a < b")]
     found = [(r["page_id"], r["text"]) for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
     assert sorted(found) == sorted([(i, f"Text {i} <b> of page {i}\nsecond {i}") for i in range(12)] + [(20, ""), (21, ""), (22, "A\nB"), (22, "a < b")])
+
+
+def texts(spark, sources):
+    rows = [(i, f"https://x.example/{i}", source) for i, source in enumerate(sources)]
+    found = pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_copied_articles_keep_their_text(spark):
+    wrapped = '<div>Part {0}</div><article><h2>Title {0}</h2><div class="entry-content"><p>Copied text.</p></div></article>'
+    plain = "<nav>Menu {0}</nav><div><p>Copied page.</p><p>More of it.</p></div>"
+    found = texts(spark, [wrapped.format(i) for i in range(6)] + [plain.format(i) for i in range(6)])
+    assert found == [f"Title {i}\nCopied text." for i in range(6)] + ["Copied page.\nMore of it."] * 6
+
+
+def test_template_of_a_large_host_is_found(spark):
+    sources = [f"<div>Seldom notice</div><div><p>Text {i}</p></div>" for i in range(6)] + [f"<article><p>Text {i}</p><div>Members only</div></article>" for i in range(6)]
+    found = texts(spark, sources + [f"<p>Other {i}</p>" for i in range(200)])
+    assert found[:12] == [f"Text {i}" for i in range(6)] * 2
+
+
+def test_names_that_only_mention_an_aside_do_not_delete_text(spark):
+    found = texts(spark, [
+        '<article class="post category-social tag-ads no-comments"><p>A</p><div class="comments-area"><article class="comment">Reply that is long</article></div></article>',
+        '<div class="layout has-sidebar"><p>B</p><div class="site-footer">C</div></div>', '<article class="social"><p>D</p></article>', '<div class="widget"><p>Long text</p></div><div class="ads">Ad</div>'])
+    assert found == ["A", "B", "D", "Long text"]
