@@ -1,14 +1,15 @@
 """Licence statements in texts, recognised sentence by sentence.
 
 A text is cut into sentences, which are normalised: lower case, with one space for anything but
-letters, digits and ``.+-``. A sentence that holds a known phrase gets that phrase's identifier.
-The document's identifiers, in order, are then matched against licence rules; longer rules come
+letters, digits and ``.+-``, and "version" for "v.". Every known phrase in a sentence gives its
+identifier. The document's identifiers, in order, are then matched against licence rules; longer rules come
 first and use up what they match. All of this is one projection of SQL functions, without a
 shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -20,14 +21,14 @@ _CC = ["by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by"]
 
 
 def _phrases() -> list[tuple[str, str]]:
-    """Identifier and phrase of the known sentences; the first phrase found in a sentence counts."""
+    """Identifier and phrase of the known statements; where several begin, the longest counts."""
     found = []
     for short, name in _GNU.items():
-        for version in ("2.1", "2", "3"):
-            title = f"gnu {name} license"
-            for phrase in (f"{title} version {version}", f"{title} v{version}", f"version {version} of the {title}", f"{short.lower()}v{version}", f"{short.lower()}-{version}"):
+        title, low = f"gnu {name} license", short.lower()
+        for version, written in (("2.1", "2.1"), ("2", "2"), ("2", "2.0"), ("3", "3"), ("3", "3.0")):
+            for phrase in (f"{title} version {written}", f"version {written} of the {title}", f"{low}v{written}", f"{low}-{written}", f"{low} version {written}"):
                 found.append((f"{short}-{version}", phrase))
-        found.append((short, f"gnu {name} license"))
+        found.append((short, title))
     for kind in _CC:
         for version in ("4.0", "3.0"):
             found.append((f"CC-{kind.upper()}-{version}", f"cc {kind} {version}"))
@@ -52,7 +53,7 @@ def _phrases() -> list[tuple[str, str]]:
         ("BSD-binary", "redistributions in binary form must reproduce the above copyright notice"),
         ("BSD-endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
         ("MPL-2", "mozilla public license version 2.0"),
-        ("MPL-2", "mozilla public license v. 2.0"),
+        ("MPL-2", "mpl-2.0"),
         ("public-domain", "released into the public domain"),
         ("rights-reserved", "all rights reserved"),
     ]
@@ -77,27 +78,25 @@ def _rules() -> list[tuple[str, str]]:
     ]
 
 
-#: Every phrase holds one of these, so other documents need no closer look.
-CUES = ("licen", "gpl", "cc by", "cc\nby", "cc-by", "cc0", "apache-", "software", "redistribution", "bsd-", "domain", "reserved")
+#: Every phrase holds one of these, so other documents need no closer look. They have no spaces, which texts write in many ways.
+CUES = ("licen", "gpl", "4.0", "3.0", "cc0", "apache-", "mpl-", "software", "redistribution", "bsd-", "domain", "reserved")
 
 
 def licence_sentences(lower: Column) -> Column:
-    """Identifiers of the known sentences of a text in lower case, in order."""
-
-    def identifier(sentence: Column) -> Column:
-        plain = F.concat(F.lit(" "), F.regexp_replace(sentence, "[^a-z0-9.+-]+", " "), F.lit(" "))
-        (first, phrase), *rest = _phrases()
-        found = F.when(F.contains(plain, F.lit(f" {phrase} ")), F.lit(first))
-        for name, phrase in rest:
-            found = found.when(F.contains(plain, F.lit(f" {phrase} ")), F.lit(name))
-        return found
-
-    sentences = F.split(lower, r"[.!?;:]+(?=\s|$)|\n\s*\n")
-    return F.when(reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES]), F.filter(F.transform(sentences, identifier), F.isnotnull)).otherwise(F.array().cast("array<string>"))
+    """Identifiers of the known statements of a text in lower case, in order."""
+    names = {phrase: name for name, phrase in _phrases()}
+    known = "|".join(re.escape(phrase) for phrase in sorted(names, key=len, reverse=True))
+    # Capitals cannot be in the text, so they mark where a sentence ends.
+    plain = F.regexp_replace(lower, r"(?<!\bv)[.!?;:]+(?=\s|$)|\n\s*\n", " END ")
+    plain = F.concat(F.lit(" "), F.regexp_replace(plain, "[^a-zA-Z0-9.+-]+", " "), F.lit(" "))
+    plain = F.regexp_replace(plain, r" v\.? ?(?=[0-9])", " version ")
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<= )({known})(?:-or-later|-only)?(?=[.+-]* )"), F.lit(1))
+    named = F.transform(found, lambda phrase: F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), phrase))
+    return F.when(reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES]), named).otherwise(F.array().cast("array<string>"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Per document: ``sentences`` recognised, ``licences`` they make up, and the ``unmatched`` rest.
+    """Per document: ``sentences`` recognised, by identifier, ``licences`` they make up, and the ``unmatched`` rest.
 
     A null or empty text has none. A licence stated repeatedly is named once. Columns of ``docs``
     other than ``doc_id`` and ``text`` are ignored; repeated rows give repeated results.

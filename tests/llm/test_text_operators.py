@@ -145,3 +145,15 @@ def test_documents_without_an_id_are_grouped(spark):
     found = simhash.near_groups(spark.createDataFrame(marks, "doc_id long, fingerprint long")).collect()
     assert {r["fingerprint"]: (r["component_id"], r["root"]) for r in found} == {
         0: (7, 0), 1: (7, 0), 0xFF00: (None, 0xFF00), 0xFF01: (None, 0xFF00), 0xFF << 40: (None, 0xFF << 40), 0xFF << 20: (9, 0xFF << 20)}
+
+
+def test_every_licence_of_a_sentence_is_found(spark):
+    cases = {
+        "under the Apache License, Version 2.0 or the MIT License": ["Apache-2", "MIT"],
+        "MIT License\nBSD-3-Clause\nGPL-3.0\nGPL-2.0-or-later": ["MIT", "BSD-3", "GPL-3", "GPL-2"],
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy": ["MPL-2"],
+        "GNU General Public License v3.0, LGPL-2.1-only": ["GPL-3", "LGPL-2.1"],
+        "Text is (CC) BY 4.0": ["CC-BY-4.0"], "CC  BY\t4.0": ["CC-BY-4.0"], "A license. Version 2.0": []}
+    rows = licences.scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["sentences"] for r in rows] == list(cases.values())
+    assert rows[0]["licences"] == ["Apache-2.0", "MIT"] and not any(" " in cue for cue in licences.CUES)
