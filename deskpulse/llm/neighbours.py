@@ -5,8 +5,8 @@ the inverted files of its eight nearest pivots. A query reads the files of its 2
 pivots, ranks what it finds by footrule distance (how far each pivot's place differs between the
 two orders), and measures the exact distance of the best third.
 
-Equal vectors are indexed once with their smallest ids, so copies do not crowd a file, and files
-above a set size are split over tasks. The share of vectors that a query meets depends on how
+Equal vectors are indexed once with their smallest ids, so copies do not crowd a file. Files, and
+the queries that read one, are split over tasks above a set size. The share of vectors that a query meets depends on how
 well the pivots tell clusters apart; these settings are for data without finer structure, where
 neighbours are hardly nearer than the rest of their cluster.
 """
@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIVOTS, POSTED, READ = 128, 8, 24
 #: Share of a file whose exact distance is measured, and the least number of vectors.
 MEASURED_SHARE, MEASURED_LEAST = 1 / 3, 200
-FILE_ROWS = 20_000
+#: About so many vectors of a file, and queries that read it, meet in one task.
+FILE_ROWS, QUERY_ROWS = 20_000, 20_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -50,6 +51,20 @@ def places(order: np.ndarray) -> np.ndarray:
     return found
 
 
+def deal(posts: DataFrame, asked: DataFrame, file_rows: int = FILE_ROWS, query_rows: int = QUERY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Number the ``split`` of each file and the ``block`` of its queries, so that every split meets every block once."""
+    def parts(rows: DataFrame, most: int) -> Column:
+        counts = {row["pivot"]: -(-row["count"] // most) for row in rows.groupBy("pivot").count().collect()}
+        known = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]) if counts else F.lit(None).cast("map<int,int>")
+        return F.try_element_at(known, F.col("pivot")).cast("long")
+
+    splits, blocks = parts(posts, file_rows), parts(asked, query_rows)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    posts = posts.where(blocks.isNotNull()).withColumn("split", F.pmod(F.xxhash64("embedding"), splits)).withColumn("block", every(blocks))
+    asked = asked.where(splits.isNotNull()).withColumn("block", F.pmod(F.xxhash64("query_id", "embedding"), blocks)).withColumn("split", every(splits))
+    return posts, asked
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as (query_id, rank, vec_id, score).
 
@@ -74,11 +89,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return F.explode(F.arrow_udf(found, "array<int>")("embedding")).alias("pivot")
 
     posts = classes.select("ids", "embedding", nearest_pivots(POSTED))
-    splits = {row["pivot"]: -(-row["count"] // FILE_ROWS) for row in posts.groupBy("pivot").count().collect()}
-    split_count = F.try_element_at(F.create_map(*[F.lit(x) for pair in splits.items() for x in pair]), F.col("pivot")).cast("long")
-    posts = posts.withColumn("split", F.pmod(F.xxhash64("embedding"), split_count))
     asked = queries.select(F.col("vec_id").alias("query_id"), "embedding").distinct().select("query_id", "embedding", nearest_pivots(READ))
-    asked = asked.where(split_count.isNotNull()).withColumn("split", F.explode(F.sequence(F.lit(0).cast("long"), split_count - 1)))
+    posts, asked = deal(posts, asked)
 
     def search(file: pa.Table, reads: pa.Table) -> pa.Table:
         found, ids = [], file["ids"].to_pylist()
@@ -97,7 +109,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
                         names=["query_id", "vec_id", "score"])
 
-    pairs = posts.groupBy("pivot", "split").cogroup(asked.groupBy("pivot", "split")).applyInArrow(search, "query_id long, vec_id long, score double")
+    pairs = posts.groupBy("pivot", "split", "block").cogroup(asked.groupBy("pivot", "split", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     pairs = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,5 +1,6 @@
 """Operators on vectors, pages and shards, with odd rows and against brute force."""
 
+import collections
 import itertools
 
 import numpy as np
@@ -85,3 +86,11 @@ def test_names_that_only_mention_an_aside_do_not_delete_text(spark):
         '<article class="post category-social tag-ads no-comments"><p>A</p><div class="comments-area"><article class="comment">Reply that is long</article></div></article>',
         '<div class="layout has-sidebar"><p>B</p><div class="site-footer">C</div></div>', '<article class="social"><p>D</p></article>', '<div class="widget"><p>Long text</p></div><div class="ads">Ad</div>'])
     assert found == ["A", "B", "D", "Long text"]
+
+
+def test_queries_and_files_of_a_pivot_are_dealt_over_tasks(spark):
+    rows = spark.range(1000).selectExpr("id query_id", "array(float(id)) embedding", "1 pivot")
+    posts, asked = (x.collect() for x in neighbours.deal(rows.where("query_id < 300"), rows, 100, 200))
+    pairs = collections.Counter((p["embedding"][0], a["query_id"]) for p in posts for a in asked if (p["split"], p["block"]) == (a["split"], a["block"]))
+    assert len(pairs) == 300_000 and set(pairs.values()) == {1}
+    assert max(collections.Counter((a["split"], a["block"]) for a in asked).values()) < 300
