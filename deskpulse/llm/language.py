@@ -124,24 +124,28 @@ def train(sample: pd.DataFrame, epochs: int = 4, batch: int = 128, rate: float =
     return network
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; digits and other numbers are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def identify(network: Network | None, texts: pa.Array) -> pa.Array:
-    """Language and probability of each text."""
-    texts = texts.fill_null("")
+    """Language and probability of each text, a few hundred texts at a time."""
     names, scores = [], []
-    for data, offsets in text_blocks(pa.array([t.lower() for t in texts.to_pylist()], pa.string()), 1 << 18):
-        windows, rows, length = windows_of(data, offsets)
-        total = np.zeros((len(offsets) - 1, len(network.languages) if network else 1))
-        for at in range(0, len(windows), 256):
-            part = slice(at, at + 256)
-            found = network.forward(windows[part])[0] if network else np.zeros((len(windows[part]), 1))
-            np.add.at(total, rows[part], found * length[part, None])
-        total /= np.maximum(np.diff(offsets), 1)[:, None]
-        names += [network.languages[i] if network else UNKNOWN for i in total.argmax(axis=1)]
-        scores += total.max(axis=1).clip(0, 1).tolist()
-    known = [bool(_LETTER.search(t)) for t in texts.to_pylist()]
-    return pa.StructArray.from_arrays([
-        pa.array([n if k else UNKNOWN for n, k in zip(names, known, strict=True)], pa.string()),
-        pa.array([s if k else 0.0 for s, k in zip(scores, known, strict=True)], pa.float64())], ["lang_pred", "score"])
+    for at in range(0, len(texts), 256):
+        known = []
+        for text in (text or "" for text in texts[at : at + 256].to_pylist()):
+            known.append(text.lower() if network and has_letter(text) else "")
+        for data, offsets in text_blocks(pa.array(known, pa.string()), 1 << 18):
+            windows, rows, length = windows_of(data, offsets)
+            total = np.zeros((len(offsets) - 1, len(network.languages) if network else 1))
+            for first in range(0, len(windows), 256):
+                part = slice(first, first + 256)
+                np.add.at(total, rows[part], network.forward(windows[part])[0] * length[part, None])
+            total /= np.maximum(np.diff(offsets), 1)[:, None]
+            names += [network.languages[i] if size else UNKNOWN for i, size in zip(total.argmax(axis=1), np.diff(offsets), strict=True)]
+            scores += total.max(axis=1).clip(0, 1).tolist()
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
 
 def learn(labelled: DataFrame) -> Network | None:

@@ -1,22 +1,22 @@
 """Words and shingles of whole Arrow text columns as numpy arrays.
 
-Texts are handled in blocks of a few megabytes, so memory stays bounded whatever the size of an
+Texts are handled in blocks of half a megabyte, so memory stays bounded whatever the size of an
 Arrow batch; one longer text forms a block of its own. Words are runs of bytes other than ASCII
 white space. Hashes depend only on content, never on where a word stands.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
-_powers: dict[int, np.ndarray] = {}
 
 
 def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,13 +55,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+@functools.cache
+def _usual_powers(base: int) -> np.ndarray:
+    return _powers(base, BLOCK_BYTES)
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers of an odd base modulo 2**64."""
+    table = np.full(size, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table, dtype=np.uint64)
+
+
 def _powers_of(base: int, size: int) -> np.ndarray:
-    """Powers of an odd base modulo 2**64; the table grows as longer blocks arrive."""
-    if len(_powers.get(base, ())) < size:
-        table = np.full(max(size, BLOCK_BYTES), base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.cumprod(table, dtype=np.uint64)
-    return _powers[base][:size]
+    """As many powers; only those that a usual block needs are kept for the next one."""
+    return _usual_powers(base)[:size] if size <= BLOCK_BYTES else _powers(base, size)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Byte-level BPE token ids of whole texts, at the speed of a word lookup.
 
 A token never spans the border between a non-space character and the space after it. Texts are
-therefore cut at single spaces and each word's ids are kept in a bounded table; only new words,
-and texts with runs of white space, go through the tokenizer.
+therefore cut at single spaces and each word's ids are kept in a table of bounded size; only new
+words, and texts with runs of white space, go through the tokenizer. Very long runs of white space
+are cut out first, because the tokenizer's pattern would need a stack as deep as they are long.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import re
 import numpy as np
 import tiktoken
 
-WORDS_KEPT = 1 << 19
+#: Words in the table, and the longest word that it takes.
+WORDS_KEPT, LONGEST_WORD = 1 << 17, 64
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RUN = re.compile(r" \s")
+#: A run of a thousand or more characters that Unicode calls white space.
+_LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def _byte_of() -> dict[str, int]:
@@ -46,15 +50,30 @@ class TokenIds(dict):
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte = _byte_of()
         ranks = {bytes(map(byte.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
+        self.special = tuple(special)
         self.model = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self._numbers(text), "<u4").tobytes()
+
+    def _numbers(self, text: str) -> list[int]:
+        """A long run is one token sequence, without its last character if a word follows."""
+        found, at = [], 0
+        for run in _LONG_RUN.finditer(text) if len(text) >= 1000 else ():
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special or "\0", end):
+                end -= 1
+            found += self.model.encode(text[at : run.start()], allowed_special="all")
+            found += self.model._encode_single_piece(text[run.start() : end])
+            at = end
+        return found + self.model.encode(text[at:], allowed_special="all")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        self[word] = found = self.ids(" " + word)
+        found = self.ids(" " + word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

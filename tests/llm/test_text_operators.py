@@ -74,6 +74,23 @@ def test_packed_pieces_restore_every_document(odd, empty):
     assert max(filled.values()) <= packing.CAPACITY and packing.pack(empty, path).count() == 0
 
 
+def test_long_white_space_is_tokenized_like_the_library():
+    path = vocabulary(packing.VOCABULARY)
+    library, words = Tokenizer.from_file(path), packing.tokenizer(path)
+    runs = [white * size for white in (" ", "\t", "\n") for size in (999, 1000, 20_001)] + [" \n" * 3000, "\u3000" * 1500, "\x1c" * 1500]
+    for run in runs:
+        for text in (run, f"a{run}", f"{run}b", f"a {run}b c{run}!", f"a{run}<|endoftext|>{run}x"):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    for white in " \t\n":
+        run = white * 2_000_000
+        for text in (run, f"a{run}b"):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_numbers_are_no_letters():
+    assert [language.has_letter(text) for text in ("½", "² Ⅷ 7_", "", "x", "7 漢")] == [False, False, False, True, True]
+
+
 def test_fingerprints_estimate_common_shingles():
     rng = random.Random(5)
     words = [str(rng.random()) for _ in range(2000)]
