@@ -43,9 +43,10 @@ def backlog_history(versions: DataFrame) -> DataFrame:
         change(F.col("first"), one, free, zero), change(overdue, zero, zero, one),
         change(F.col("after"), -one, -free, -late_end))).alias("c")).select("category", "priority", "c.*")
     group = ["category", "priority"]
-    changes = changes.filter(F.col("report_date").isNotNull()).groupBy(*group, "report_date").agg(
-        *[F.sum(c).alias(c) for c in ("active", "unassigned", "overdue")])
     last_day = utc_date(versions.agg(F.max("updated_at")).scalar())
+    # Open tickets fall due after the feed's last day too; those days are not reported.
+    changes = changes.filter(F.col("report_date") <= last_day).groupBy(*group, "report_date").agg(
+        *[F.sum(c).alias(c) for c in ("active", "unassigned", "overdue")])
     days = changes.groupBy(*group).agg(F.min("report_date").alias("_from")).select(
         *group, F.explode(F.sequence("_from", last_day)).alias("report_date"),
         *[zero.alias(c) for c in ("active", "unassigned", "overdue")])

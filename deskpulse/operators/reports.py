@@ -38,6 +38,31 @@ def _merge_aggs() -> list[Column]:
     )]
 
 
+#: Keys of the three reports over valid tickets.
+SUM_KEYS = {"sla": ("category", "priority"), "agent": ("agent_id", "week_start"), "department": ("department_id", "week_start")}
+
+
+def ticket_sums(valid_requests: DataFrame, report: str) -> DataFrame:
+    """Partial sums of valid tickets per group of one report; tickets without its agent or department drop out."""
+    facts = with_ticket_facts(valid_requests)
+    if report == "agent":
+        facts = facts.withColumn("agent_id", F.col("assigned_to_id"))
+    if report != "sla":
+        facts = facts.filter(F.col(SUM_KEYS[report][0]).isNotNull())
+    return facts.groupBy(*SUM_KEYS[report]).agg(*_outcome_aggs())
+
+
+def adjusted_sums(before: DataFrame, added: DataFrame, taken: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Sums after some tickets were added to a table and others taken from it.
+
+    All three frames hold sums per ``keys``. Groups that have lost their last ticket vanish.
+    """
+    names = [c for c in added.columns if c not in keys]
+    less = taken.select(*keys, *[(-F.col(c)).alias(c) for c in names])
+    return before.unionByName(added).unionByName(less).groupBy(*keys).agg(
+        *[F.sum(c).cast(added.schema[c].dataType).alias(c) for c in names]).filter(F.col("total") > 0)
+
+
 def _counts(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
@@ -54,10 +79,13 @@ def sla_metrics(valid_requests: DataFrame, valid_policies: DataFrame,
     only then joined to the distinct policy keys; pairs without tickets get zero counts, and
     tickets of pairs without a policy drop out. No rows when either input is empty.
     """
-    facts = with_ticket_facts(valid_requests)
-    grouped = facts.groupBy("category", "priority").agg(*_outcome_aggs())
+    return sla_metrics_of(ticket_sums(valid_requests, "sla"), valid_policies, as_of)
+
+
+def sla_metrics_of(sums: DataFrame, valid_policies: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """The SLA report from sums per (category, priority)."""
     keys = valid_policies.select("category", "priority").distinct()
-    joined = keys.join(F.broadcast(grouped), ["category", "priority"], "left").filter(valid_requests.exists())
+    joined = keys.join(F.broadcast(sums), ["category", "priority"], "left").filter(sums.exists())
     return joined.select(
         "category", "priority",
         _counts("total").alias("total_tickets"),
@@ -78,11 +106,17 @@ def daily_volume(requests: DataFrame, since: datetime | Column | None = None,
     created at or after it count (the filter reaches the Parquet scan).
     """
     rows = requests if since is None else requests.filter(F.col("created_at") >= ts_lit(since))
-    return (
-        rows.groupBy(utc_date("created_at").alias("report_date"), "category", "priority", "status")
-        .agg(F.count(F.lit(1)).alias("ticket_count"))
-        .withColumn("last_updated_at", ts_lit(as_of))
-    )
+    return daily_volume_of(volume_sums(rows), as_of)
+
+
+def volume_sums(requests: DataFrame) -> DataFrame:
+    return requests.groupBy(utc_date("created_at").alias("report_date"), "category", "priority", "status").agg(
+        F.count(F.lit(1)).alias("total"))
+
+
+def daily_volume_of(sums: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """The volume report from counts per date, category, priority and status."""
+    return sums.select("report_date", "category", "priority", "status", F.col("total").alias("ticket_count"), ts_lit(as_of).alias("last_updated_at"))
 
 
 def agent_performance(valid_requests: DataFrame, users: DataFrame,
@@ -92,10 +126,13 @@ def agent_performance(valid_requests: DataFrame, users: DataFrame,
     Grouped by (agent id, week) before the name lookup; user ids are unique, so the name is a
     function of the id and joining after grouping gives the same groups.
     """
-    facts = with_ticket_facts(valid_requests.filter(F.col("assigned_to_id").isNotNull()))
-    grouped = facts.groupBy(F.col("assigned_to_id").alias("agent_id"), "week_start").agg(*_outcome_aggs())
+    return agent_performance_of(ticket_sums(valid_requests, "agent"), users, as_of)
+
+
+def agent_performance_of(sums: DataFrame, users: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """The agent report from sums per agent and week."""
     names = users.select(F.col("id").alias("agent_id"), F.col("name").alias("agent_name"))
-    return grouped.join(names, "agent_id", "left").select(
+    return sums.join(names, "agent_id", "left").select(
         "agent_id", "agent_name", "week_start",
         _counts("total").alias("tickets_assigned"),
         _counts("resolved").alias("tickets_resolved"),
@@ -108,10 +145,13 @@ def agent_performance(valid_requests: DataFrame, users: DataFrame,
 def department_workload(valid_requests: DataFrame, departments: DataFrame,
                         as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
     """Weekly active, resolved and flagged counts per routed department and creation week."""
-    facts = with_ticket_facts(valid_requests.filter(F.col("department_id").isNotNull()))
-    grouped = facts.groupBy("department_id", "week_start").agg(*_outcome_aggs())
+    return department_workload_of(ticket_sums(valid_requests, "department"), departments, as_of)
+
+
+def department_workload_of(sums: DataFrame, departments: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """The department report from sums per department and week."""
     names = departments.select(F.col("id").alias("department_id"), F.col("name").alias("department_name"))
-    return grouped.join(names, "department_id", "left").select(
+    return sums.join(names, "department_id", "left").select(
         "department_id", "department_name", "week_start",
         _counts("active").alias("open_tickets"),
         _counts("resolved").alias("resolved_tickets"),

@@ -59,6 +59,9 @@ def missing_columns_message(df: DataFrame, required: tuple[str, ...], frame_name
 
 #: A date, perhaps with a time of day, and no zone after it.
 _ZONELESS = r"^\s*\d+-\d+-\d+([ T][\d:.]*)?\s*$"
+#: Text that begins with a whole date. Spark would complete a bare time with today's date, and a
+#: bare year or month in the session's time zone.
+_DATED = r"^\s*\d+-\d+-\d+"
 
 
 def _utc_instant(c: Column) -> Column:
@@ -70,12 +73,13 @@ def _utc_instant(c: Column) -> Column:
 
 
 def parse_utc_timestamp(c: Column) -> Column:
-    """Parse ISO text as a UTC instant; unparsable text becomes null.
+    """Parse ISO text as a UTC instant; text that does not parse or lacks a whole date becomes null.
 
     Text that carries its own offset or zone keeps it. Zoneless text is read as UTC whatever the
     session time zone is.
     """
-    return F.when(c.rlike(_ZONELESS), _utc_instant(c.try_cast("timestamp_ntz"))).otherwise(F.try_to_timestamp(c))
+    return F.when(c.rlike(_ZONELESS), _utc_instant(c.try_cast("timestamp_ntz"))).when(
+        c.rlike(_DATED), F.try_to_timestamp(c))
 
 
 def conform_requests(raw: DataFrame, keep_extra: bool = False) -> DataFrame:

@@ -79,6 +79,14 @@ def validate_policy_table(policies: DataFrame) -> tuple[DataFrame | None, str |
     return annotated, None
 
 
+def split_policy_table(policies: DataFrame, absent: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined policies; all are quarantined where the table fails as a whole."""
+    annotated, error = validate_policy_table(policies.drop(*absent))
+    if annotated is not None:
+        return validation.split_annotated(annotated)
+    return policies.limit(0), validation.quarantine_dataset(policies.drop(*absent), error)[1]
+
+
 def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF,
                     window_days: int | None = DEFAULT_WINDOW_DAYS,
                     absent: dict[str, list[str]] | None = None) -> dict[str, int]:
@@ -105,39 +113,38 @@ def refresh_reports(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
         _, invalid_requests = validation.quarantine_dataset(extract.drop(*no_requests), request_error)
         valid_requests = extract.limit(0)
 
-    policy_annotated, policy_error = validate_policy_table(tables.policies.drop(*no_policies))
-    if policy_annotated is not None:
-        valid_policies, invalid_policies = validation.split_annotated(policy_annotated)
-    else:
-        _, invalid_policies = validation.quarantine_dataset(tables.policies.drop(*no_policies), policy_error)
-        valid_policies = tables.policies.limit(0)
+    valid_policies, invalid_policies = split_policy_table(tables.policies, no_policies)
+    counts = publish_reports(target, {
+        "analytics_sla_metrics": reports.sla_metrics(valid_requests, valid_policies, as_of),
+        "analytics_daily_volume": reports.daily_volume(tables.requests, since, as_of),
+        "analytics_agent_performance": reports.agent_performance(valid_requests, tables.users, as_of),
+        "analytics_department_workload": reports.department_workload(valid_requests, tables.departments, as_of),
+        "analytics_invalid_requests": invalid_requests, "analytics_invalid_sla_policies": invalid_policies})
+    remove_own_folder(tables.requests.sparkSession, staging)
+    return counts
 
-    def quarantine(name: str, frame: DataFrame) -> int:
+
+def publish_reports(target: str, frames: dict[str, DataFrame], skip_empty: bool = True) -> dict[str, int]:
+    """Publish the six tables below ``target`` and return their row counts.
+
+    With ``skip_empty`` a report without rows leaves its previous table in place; quarantine tables
+    are always replaced. A quarantine table that cannot be written is logged and does not stop the
+    others. The six are independent Spark jobs; submitting them from threads lets the scheduler
+    overlap them instead of running one small job at a time.
+    """
+
+    def publish(name: str, frame: DataFrame) -> int:
+        if name not in QUARANTINE_TABLES:
+            return publish_table(frame, os.path.join(target, name), skip_empty)
         try:
             return publish_table(frame, os.path.join(target, name), skip_empty=False)
         except Exception:
             log.exception("writing %s failed; publishing the reports anyway", name)
             return frame.count()
 
-    tasks = {
-        "analytics_invalid_requests": lambda: quarantine("analytics_invalid_requests", invalid_requests),
-        "analytics_invalid_sla_policies": lambda: quarantine("analytics_invalid_sla_policies", invalid_policies),
-    }
-    built = {
-        "analytics_sla_metrics": reports.sla_metrics(valid_requests, valid_policies, as_of),
-        "analytics_daily_volume": reports.daily_volume(tables.requests, since, as_of),
-        "analytics_agent_performance": reports.agent_performance(valid_requests, tables.users, as_of),
-        "analytics_department_workload": reports.department_workload(valid_requests, tables.departments, as_of),
-    }
-    for name, frame in built.items():
-        tasks[name] = (lambda n, f: lambda: publish_table(f, os.path.join(target, n)))(name, frame)
-    # The six tables are independent Spark jobs over the staged extract; submitting them from
-    # threads lets the scheduler overlap them instead of running one small job at a time.
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        counts = {name: future.result() for name, future in futures.items()}
-    remove_own_folder(tables.requests.sparkSession, staging)
-    return counts
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(publish, name, frame) for name, frame in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def refresh_summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

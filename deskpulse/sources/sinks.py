@@ -33,20 +33,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
 
 
+#: Versions of a table that stay when the process that wrote them publishes newer ones, so that
+#: readers can finish.
+KEPT_VERSIONS = 3
+_own_versions: dict[str, list[str]] = {}
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Name of the newest published version of the table at ``target``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "published"))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max(names, default=None)
+
+
 def publish_table(df: DataFrame, target: str, skip_empty: bool = True) -> int:
-    """Replace the table at ``target`` with ``df`` and return its row count.
+    """Publish ``df`` as the next version of the table at ``target`` and return its row count.
 
-    The result is staged next to the target first and counted from the staged files, so it is
-    computed once. With ``skip_empty`` an empty result leaves the existing table untouched.
+    The rows are written once, to a folder of their own. An empty marker file then makes that
+    folder the current version, so readers, and a process that died halfway, leave the old table
+    or the new one, never none or a mixture. With ``skip_empty`` an empty result is not published.
     """
     spark = df.sparkSession
-    staged_path = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.schema(df.schema).parquet(staged_path)
-    rows = staged.count()
-    if rows > 0 or not skip_empty:
-        staged.write.mode("overwrite").parquet(target)
-    remove_own_folder(spark, staged_path)
+    before = current_version(spark, target)
+    version = f"{int(before.split('-')[0]) + 1 if before else 1:012d}-{uuid.uuid4().hex}"
+    folder = os.path.join(target, "versions", version)
+    df.write.mode("errorifexists").parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder).count()
+    if rows == 0 and skip_empty:
+        remove_own_folder(spark, folder)
+        return 0
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "published", version))
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+    own = _own_versions.setdefault(target, [])
+    own.append(version)
+    while len(own) > KEPT_VERSIONS:
+        old = own.pop(0)
+        for part in ("published", "versions"):
+            remove_own_folder(spark, os.path.join(target, part, old))
     return rows
 
 
@@ -76,8 +100,11 @@ def append_conformed(df: DataFrame, target: DataFrame, target_path: str,
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType,
                 order_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read a published report; a table never written reads as an empty frame of its schema."""
-    if not table_exists(spark, path):
+    """Read a published report, or one written plainly; one never written reads as an empty frame."""
+    version = current_version(spark, path)
+    if version is not None:
+        path = os.path.join(path, "versions", version)
+    elif not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df.orderBy(*order_by) if order_by else df

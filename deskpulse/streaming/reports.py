@@ -1,12 +1,15 @@
 """Keeping the report tables current from the ticket change feed.
 
 A status change moves a ticket between report groups, so a plain streaming ``groupBy`` over the
-feed would count it twice. Each micro-batch instead adds its versions to a snapshot of newest
-versions (a late, older version loses to the stored one) and republishes the six tables from it.
+feed would count it twice. The stream keeps the newest version of every ticket and the partial
+sums of every report group. A micro-batch looks up the stored versions of the tickets that it
+brings, takes their figures from the sums, adds those of the newer versions and publishes the
+reports from the sums: no other ticket is read.
 
-No file of the snapshot is ever replaced by another batch: a batch writes its versions to a folder
-of its own, and every ``FOLD_EVERY`` batches the newest versions are written out as a new base. A
-batch that fails halfway and runs again therefore finds all it needs and writes the same tables.
+Versions lie in buckets by ticket id. A batch reads only the buckets of its tickets, and writes
+out anew the newest versions of one in ``FOLD_EVERY`` of all buckets, so that a bucket never has
+more than that many batches of changes to read. Every batch writes to folders of its own and reads
+those of earlier batches only, so a batch that fails halfway and runs again writes the same tables.
 """
 
 from __future__ import annotations
@@ -19,46 +22,119 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.config import DEFAULT_AS_OF, TICKET_COLUMNS
-from deskpulse.plans.refresh import refresh_reports
+from deskpulse.operators import reports
+from deskpulse.plans.refresh import extract_requests, publish_reports, split_policy_table, validate_extract
 from deskpulse.sources.schemas import TICKET_VERSIONS
+from deskpulse.sources.sinks import path_exists, remove_own_folder, stage_snapshot
 from deskpulse.sources.tables import Tables
-from deskpulse.streaming.versions import latest_versions
+from deskpulse.streaming.versions import VERSION_COLUMNS, latest_versions
 
-SNAPSHOT = "_snapshot"
+STATE = "_state"
 
-#: Batches between two bases. Restarted streams rely on it to find the last base.
-FOLD_EVERY = 20
+#: Buckets of ticket ids, and batches after which a bucket is written out anew. A stream that was
+#: started with other numbers cannot be resumed.
+BUCKETS, FOLD_EVERY = 64, 16
 
+#: ``known`` tells whether the requester was a user when the version came, and so was counted.
+_KEPT = T.StructType(TICKET_VERSIONS.fields + [T.StructField("known", T.BooleanType())])
+_STORED = T.StructType(_KEPT.fields + [
+    T.StructField("kind", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """Add one micro-batch to the snapshot below ``folder`` and return the newest versions."""
-    changes, bases = os.path.join(folder, "changes"), os.path.join(folder, "bases")
-    latest_versions(batch).write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
-    base = batch_id // FOLD_EVERY * FOLD_EVERY - 1
-    schema = T.StructType(TICKET_VERSIONS.fields + [T.StructField("batch", T.LongType())])
-    since = spark.read.schema(schema).parquet(changes).filter(F.col("batch").between(base + 1, batch_id)).drop("batch")
-    if base >= 0:
-        since = since.unionByName(spark.read.schema(TICKET_VERSIONS).parquet(os.path.join(bases, str(base))))
-    newest = latest_versions(since)
-    if (batch_id + 1) % FOLD_EVERY:
-        return newest
-    path = os.path.join(bases, str(batch_id))
-    newest.write.mode("overwrite").parquet(path)
-    return spark.read.schema(TICKET_VERSIONS).parquet(path)
+
+class TicketStore:
+    """The newest version of every ticket, below ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, os.path.join(folder, "versions")
+
+    def _path(self, kind: str, batch: int) -> str:
+        return os.path.join(self.folder, f"kind={kind}", f"batch={batch}")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(_STORED).option("basePath", self.folder).parquet(*paths)
+
+    def _write(self, versions: DataFrame, kind: str, batch: int) -> DataFrame:
+        """One file for each bucket, sorted by id."""
+        bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int")
+        path = self._path(kind, batch)
+        versions.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "id").write.mode(
+            "overwrite").partitionBy("bucket").parquet(path)
+        return self._read([path])
+
+    def before(self, batch: int, buckets: list[int]) -> DataFrame:
+        """The newest versions in some buckets as earlier batches left them."""
+        recent = range(max(0, batch - FOLD_EVERY), batch)
+        if not recent:
+            return self.spark.createDataFrame([], _KEPT)
+        rows = self._read([self._path(kind, b) for b in recent for kind in ("change", "base")]).filter(F.col("bucket").isin(buckets))
+        folded = F.lit(batch - 1) - F.pmod(F.lit(batch - 1) - F.col("bucket"), F.lit(FOLD_EVERY))
+        live = F.when(F.col("kind") == "base", F.col("batch") == folded).otherwise(F.col("batch") > folded)
+        return latest_versions(rows.filter(live), ("known",))
+
+    def add(self, versions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Store the versions of a batch; return those that are newer than the stored ones, and those they replace."""
+        changes = self._write(latest_versions(versions, ("known",)), "change", batch)
+        buckets = [row.bucket for row in changes.select("bucket").distinct().collect()]
+        ids = changes.select("id", F.col("updated_at").alias("_now"))
+        old = self.before(batch, buckets).join(ids, "id")
+        replaced = old.filter(F.col("_now") > F.col("updated_at")).drop("_now")
+        newer = changes.join(old.filter(F.col("_now") <= F.col("updated_at")).select("id"), "id", "left_anti").drop("kind", "batch", "bucket")
+        due = [b for b in range(BUCKETS) if b % FOLD_EVERY == batch % FOLD_EVERY]
+        folded = self.before(batch, due).unionByName(changes.filter(F.col("bucket").isin(due)).drop("kind", "batch", "bucket"))
+        self._write(latest_versions(folded, ("known",)), "base", batch)
+        return newer, replaced
+
+
+def _valid(versions: DataFrame) -> DataFrame:
+    """The counted ones among some versions: a known requester, and no rule broken."""
+    annotated, _ = validate_extract(versions.filter("known").select(*TICKET_COLUMNS))
+    return annotated.filter(F.col("quarantine_reason").isNull())
+
+
+def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str, as_of=DEFAULT_AS_OF) -> None:
+    """Bring the six tables in ``target`` up to date with one micro-batch of versions."""
+    spark, folder = batch.sparkSession, os.path.join(target, STATE)
+    users = dimensions.users.select(F.col("id").alias("requester_id"), F.lit(True).alias("_user"))
+    told = batch.filter(F.col("id").isNotNull()).select(*VERSION_COLUMNS).join(users, "requester_id", "left")
+    newer, replaced = TicketStore(spark, folder).add(told.withColumn("known", F.coalesce("_user", F.lit(False))), batch_id)
+    staging = os.path.join(folder, "moved", str(batch_id))
+    newer, replaced = (stage_snapshot(frame.select(*_KEPT.names), os.path.join(staging, name))
+                       for name, frame in (("newer", newer), ("replaced", replaced)))
+
+    def kept(name: str, frame: DataFrame) -> DataFrame:
+        return stage_snapshot(frame, os.path.join(folder, name, str(batch_id)))
+
+    def earlier(name: str, like: DataFrame) -> DataFrame:
+        path = os.path.join(folder, name, str(batch_id - 1))
+        return spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
+
+    sums = {}
+    for name, keys in {**reports.SUM_KEYS, "volume": ("report_date", "category", "priority", "status")}.items():
+        count = reports.volume_sums if name == "volume" else lambda rows, name=name: reports.ticket_sums(_valid(rows), name)
+        added = count(newer)
+        sums[name] = kept(name, reports.adjusted_sums(earlier(name, added), added, count(replaced), keys))
+    annotated, _ = validate_extract(extract_requests(dimensions.replace(requests=newer.filter("known").select(*TICKET_COLUMNS)), None))
+    rejected = annotated.filter(F.col("quarantine_reason").isNotNull())
+    rejected = kept("rejected", earlier("rejected", rejected).join(newer.select("id"), "id", "left_anti").select(rejected.columns).unionByName(rejected))
+    valid_policies, invalid_policies = split_policy_table(dimensions.policies)
+    publish_reports(target, {
+        "analytics_sla_metrics": reports.sla_metrics_of(sums["sla"], valid_policies, as_of),
+        "analytics_daily_volume": reports.daily_volume_of(sums["volume"], as_of),
+        "analytics_agent_performance": reports.agent_performance_of(sums["agent"], dimensions.users, as_of),
+        "analytics_department_workload": reports.department_workload_of(sums["department"], dimensions.departments, as_of),
+        "analytics_invalid_requests": rejected, "analytics_invalid_sla_policies": invalid_policies}, skip_empty=False)
+    remove_own_folder(spark, staging)
 
 
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,
                         as_of=DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the six report and quarantine tables in ``target`` current.
 
-    ``dimensions`` supplies users, departments and policies; its ticket frame is ignored.
+    ``dimensions`` supplies users, departments and policies; its ticket frame is ignored. A ticket
+    counts if its requester is a user at the time its newest version arrives. A report that loses
+    its last row is published empty.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot = merge_batch(batch.sparkSession, batch, batch_id, os.path.join(target, SNAPSHOT))
-        tables = dimensions.replace(requests=snapshot.select(*TICKET_COLUMNS))
-        refresh_reports(tables, target, as_of, window_days=None)
-
-    writer = version_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = version_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: apply_batch(batch, batch_id, dimensions, target, as_of)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()

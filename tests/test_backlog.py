@@ -36,6 +36,13 @@ def test_backlog_counts_quiet_days_and_midnight_deadlines(spark):
     assert got == {(date(2026, 6, 1), 1, 1, 0), (date(2026, 6, 2), 1, 1, 1), (date(2026, 6, 3), 1, 1, 1)}
 
 
+def test_backlog_ends_with_the_last_day_of_the_feed(spark):
+    versions = tickets(
+        spark, {"id": "a", "updated_at": "2026-06-01 08:00", "sla_deadline": "2026-06-10 12:00"}, {"id": "b", "updated_at": "2026-06-03 08:00", "status": "CLOSED"})
+    got = {(r.report_date, r.active_tickets, r.overdue_tickets) for r in backlog.backlog_history(versions).collect()}
+    assert got == {(date(2026, 6, day), 1, 0) for day in (1, 2, 3)}
+
+
 def test_stays_end_with_another_status(spark):
     saved = [("OPEN", "08:00"), ("OPEN", "09:00"), ("ASSIGNED", "11:00"), ("OPEN", "12:00"), ("CLOSED", "13:00")]
     versions = tickets(spark, *[{"id": "a", "status": s, "updated_at": f"2026-06-01 {t}"} for s, t in saved])

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from deskpulse.plans import changes, deadlines, people, refresh, reporting
+from deskpulse.sources.sinks import KEPT_VERSIONS, current_version, publish_table, read_report
 from deskpulse.sources.tables import read_table
 from helpers import ts
 
@@ -44,17 +45,36 @@ def test_refresh_writes_six_tables_and_reruns_the_same(spark):
     assert first.exceptAll(second).count() == 0
     counts = {r.table_name: r.row_count for r in first.collect()}
     for name in refresh.REPORT_TABLES:
-        assert spark.read.parquet(os.path.join(a, name)).count() == counts[name]
-        x, y = spark.read.parquet(os.path.join(a, name)), spark.read.parquet(os.path.join(b, name))
+        x, y = (spark.read.parquet(os.path.join(folder, name, "versions", current_version(spark, os.path.join(folder, name)))) for folder in (a, b))
+        assert x.count() == counts[name]
         assert x.exceptAll(y).count() == 0
 
 
 def test_publish_keeps_old_table_when_new_result_is_empty(spark):
-    from deskpulse.sources.sinks import publish_table
     target = os.path.join(tempfile.mkdtemp(prefix="run-pub-"), "t")
+    schema = spark.range(1).schema
+    assert read_report(spark, target, schema).count() == 0
     assert publish_table(spark.range(3), target) == 3
     assert publish_table(spark.range(0), target) == 0
-    assert spark.read.parquet(target).count() == 3
+    assert read_report(spark, target, schema).count() == 3
+    assert publish_table(spark.range(0), target, skip_empty=False) == 0
+    assert read_report(spark, target, schema).count() == 0
+
+
+def test_readers_see_whole_versions_only(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-pub-"), "t")
+    schema = spark.range(1).schema
+    publish_table(spark.range(3), target)
+    reader = read_report(spark, target, schema)
+    # a process that dies while it writes, or before the marker is set, leaves such a folder
+    spark.range(9).write.parquet(os.path.join(target, "versions", "000000000002-broken"))
+    assert read_report(spark, target, schema).count() == 3
+    publish_table(spark.range(5), target)
+    assert reader.count() == 3 and read_report(spark, target, schema).count() == 5
+    for _ in range(4):
+        publish_table(spark.range(6), target)
+    assert len(os.listdir(os.path.join(target, "published"))) <= 2 * KEPT_VERSIONS  # local stores add a checksum file to each
+    assert read_report(spark, target, schema).count() == 6
 
 
 def test_toggle_and_delete_jobs_write_tables(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 from collections import Counter
@@ -12,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.plans import refresh, streams
-from deskpulse.sources.sinks import read_report
-from deskpulse.sources.tables import load_tables, read_table
+from deskpulse.sources.sinks import current_version, read_report
+from deskpulse.sources.tables import Tables, load_tables, read_table
 from deskpulse.streaming import alerts, feedlog, status_updates
 from deskpulse.streaming import reports as report_stream
 from deskpulse.streaming.versions import latest_versions
-from helpers import tickets, ts, users
+from helpers import policies, standard_departments, tickets, ts, users
 
 
 def _split_feed(spark, data_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -165,14 +166,48 @@ def test_live_alerts_need_no_arrivals(spark, tmp_path):
         query.stop()
 
 
-def test_a_repeated_batch_gives_the_same_snapshot(spark, sf_small, tmp_path, monkeypatch):
+def _tables(spark, folder: str) -> dict[str, Counter]:
+    schemas = {name: spark.read.parquet(os.path.join(folder, name, "versions", current_version(spark, os.path.join(folder, name)))).schema
+               for name in refresh.REPORT_TABLES + refresh.QUARANTINE_TABLES}
+    return {name: Counter(read_report(spark, os.path.join(folder, name), schema).collect()) for name, schema in schemas.items()}
+
+
+def test_reports_follow_repeated_and_late_batches(spark, sf_small, tmp_path, monkeypatch):
     monkeypatch.setattr(report_stream, "FOLD_EVERY", 2)
-    feed = read_table(spark, sf_small, "ticket_versions")
+    monkeypatch.setattr(report_stream, "BUCKETS", 4)
+    feed, dimensions = read_table(spark, sf_small, "ticket_versions"), load_tables(spark, sf_small)
     parts = [feed.filter(F.pmod(F.xxhash64("id", "updated_at"), F.lit(5)) == i) for i in range(5)]
     for number, part in enumerate(parts):
-        for _ in range(2):  # each batch fails after its snapshot is written, and runs again
-            newest = report_stream.merge_batch(spark, part, number, str(tmp_path))
-    assert _same(newest, latest_versions(feed))
+        for _ in range(2):  # each batch fails after its tables are written, and runs again
+            report_stream.apply_batch(part, number, dimensions, str(tmp_path / "stream"))
+    current = latest_versions(feed).drop("ingested_at")
+    refresh.refresh_reports(dimensions.replace(requests=current), str(tmp_path / "batch"), window_days=None)
+    assert _tables(spark, str(tmp_path / "stream")) == _tables(spark, str(tmp_path / "batch"))
+
+
+def test_a_batch_reads_only_the_buckets_of_its_tickets(spark, sf_small, tmp_path):
+    store = report_stream.TicketStore(spark, str(tmp_path))
+    feed = read_table(spark, sf_small, "ticket_versions").withColumn("known", F.lit(True))
+    store.add(feed, 0)
+    ticket = feed.select("id").first().id
+    newer, replaced = store.add(feed.filter(F.col("id") == ticket).withColumn("updated_at", F.expr("updated_at + INTERVAL 1 YEAR")), 1)
+    assert [r.id for r in newer.collect()] == [r.id for r in replaced.collect()] == [ticket]
+    bucket = newer.select(F.pmod(F.xxhash64("id"), F.lit(report_stream.BUCKETS))).first()[0]
+    plan = store.before(1, [bucket])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = " + str(bucket), plan)
+
+
+def test_a_report_that_loses_its_last_row_is_empty(spark, tmp_path):
+    dimensions = Tables(tickets(spark), users(spark, {"id": "u1"}), standard_departments(spark), policies(spark))
+    ticket = {"id": "a", "created_at": "2026-06-01 08:00", "sla_deadline": "2026-06-02 08:00", "assigned_to_id": "u1"}
+    first = tickets(spark, {**ticket, "updated_at": "2026-06-01 08:00"})
+    second = tickets(spark, {**ticket, "updated_at": "2026-06-01 09:00", "assigned_to_id": None})
+    counts = []
+    for number, batch in enumerate((first, second)):
+        report_stream.apply_batch(batch.withColumn("ingested_at", F.col("updated_at")), number, dimensions, str(tmp_path))
+        counts.append({name: sum(rows.values()) for name, rows in _tables(spark, str(tmp_path)).items()})
+    assert [c["analytics_agent_performance"] for c in counts] == [1, 0]
+    assert [c["analytics_sla_metrics"] for c in counts] == [12, 12] and [c["analytics_daily_volume"] for c in counts] == [1, 1]
 
 
 def test_report_stream_equals_batch_refresh(spark, sf_small, feed):
@@ -193,7 +228,4 @@ def test_report_stream_equals_batch_refresh(spark, sf_small, feed):
     current = latest_versions(read_table(spark, sf_small, "ticket_versions")).drop("ingested_at")
     batch_dir = tempfile.mkdtemp(prefix="run-batch-")
     refresh.refresh_reports(load_tables(spark, sf_small).replace(requests=current), batch_dir, window_days=None)
-    for name in refresh.REPORT_TABLES + refresh.QUARANTINE_TABLES:
-        a = spark.read.parquet(os.path.join(target, "tables", name))
-        b = spark.read.parquet(os.path.join(batch_dir, name))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert _tables(spark, os.path.join(target, "tables")) == _tables(spark, batch_dir)

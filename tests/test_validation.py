@@ -115,3 +115,14 @@ def test_times_without_a_zone_are_utc_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     july = int(ts("2026-07-01 00:00").timestamp())
     assert got == [july] * 4 + [int(ts("2026-03-08 02:30").timestamp()), None, None] and day == july
+
+
+def test_text_without_a_whole_date_is_no_time(spark):
+    rows = spark.createDataFrame([(t,) for t in ("12:30:00", "T12:30", "2026-07", "2026", "now", "2026-07-01T02:00:00Z")], "t string")
+    try:
+        for zone in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in rows.select(F.unix_seconds(validation.parse_utc_timestamp(F.col("t")))).collect()]
+            assert got == [None] * 5 + [int(ts("2026-07-01 02:00").timestamp())]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
