@@ -15,6 +15,7 @@ those of earlier batches only, so a batch that fails halfway and runs again writ
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,15 @@ class TicketStore:
         ids = changes.select("id", F.col("updated_at").alias("_now"))
         old = self.before(batch, buckets).join(ids, "id")
         replaced = old.filter(F.col("_now") > F.col("updated_at")).drop("_now")
-        newer = changes.join(old.filter(F.col("_now") <= F.col("updated_at")).select("id"), "id", "left_anti").drop("kind", "batch", "bucket")
-        due = [b for b in range(BUCKETS) if b % FOLD_EVERY == batch % FOLD_EVERY]
-        folded = self.before(batch, due).unionByName(changes.filter(F.col("bucket").isin(due)).drop("kind", "batch", "bucket"))
-        self._write(latest_versions(folded, ("known",)), "base", batch)
+        newer = changes.join(old.filter(F.col("_now") <= F.col("updated_at")).select("id"), "id", "left_anti").select(*_KEPT.names)
         return newer, replaced
 
+    def fold(self, batch: int) -> None:
+        """Write out anew the buckets whose turn it is, with the versions that ``add`` stored for this batch."""
+        due = [b for b in range(BUCKETS) if b % FOLD_EVERY == batch % FOLD_EVERY]
+        changes = self._read([self._path("change", batch)]).filter(F.col("bucket").isin(due))
+        self._write(latest_versions(self.before(batch, due).unionByName(changes.select(*_KEPT.names)), ("known",)), "base", batch)
+
 
 def _valid(versions: DataFrame) -> DataFrame:
     """The counted ones among some versions: a known requester, and no rule broken."""
@@ -96,7 +100,8 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
     spark, folder = batch.sparkSession, os.path.join(target, STATE)
     users = dimensions.users.select(F.col("id").alias("requester_id"), F.lit(True).alias("_user"))
     told = batch.filter(F.col("id").isNotNull()).select(*VERSION_COLUMNS).join(users, "requester_id", "left")
-    newer, replaced = TicketStore(spark, folder).add(told.withColumn("known", F.coalesce("_user", F.lit(False))), batch_id)
+    store = TicketStore(spark, folder)
+    newer, replaced = store.add(told.withColumn("known", F.coalesce("_user", F.lit(False))), batch_id)
     staging = os.path.join(folder, "moved", str(batch_id))
     newer, replaced = (stage_snapshot(frame.select(*_KEPT.names), os.path.join(staging, name))
                        for name, frame in (("newer", newer), ("replaced", replaced)))
@@ -108,14 +113,23 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
         path = os.path.join(folder, name, str(batch_id - 1))
         return spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
-    sums = {}
-    for name, keys in {**reports.SUM_KEYS, "volume": ("report_date", "category", "priority", "status")}.items():
-        count = reports.volume_sums if name == "volume" else lambda rows, name=name: reports.ticket_sums(_valid(rows), name)
+    def sum_up(name: str, keys: tuple[str, ...]) -> DataFrame:
+        count = reports.volume_sums if name == "volume" else lambda rows: reports.ticket_sums(_valid(rows), name)
         added = count(newer)
-        sums[name] = kept(name, reports.adjusted_sums(earlier(name, added), added, count(replaced), keys))
-    annotated, _ = validate_extract(extract_requests(dimensions.replace(requests=newer.filter("known").select(*TICKET_COLUMNS)), None))
-    rejected = annotated.filter(F.col("quarantine_reason").isNotNull())
-    rejected = kept("rejected", earlier("rejected", rejected).join(newer.select("id"), "id", "left_anti").select(rejected.columns).unionByName(rejected))
+        return kept(name, reports.adjusted_sums(earlier(name, added), added, count(replaced), keys))
+
+    def reject() -> DataFrame:
+        extract = extract_requests(dimensions.replace(requests=newer.filter("known").select(*TICKET_COLUMNS)), None)
+        found = validate_extract(extract)[0].filter(F.col("quarantine_reason").isNotNull())
+        others = earlier("rejected", found).join(newer.select("id"), "id", "left_anti")
+        return kept("rejected", others.select(found.columns).unionByName(found))
+
+    keys = {**reports.SUM_KEYS, "volume": ("report_date", "category", "priority", "status")}
+    with ThreadPoolExecutor(max_workers=len(keys) + 2) as pool:  # independent jobs over the staged versions
+        folded, rejected = pool.submit(store.fold, batch_id), pool.submit(reject)
+        sums = dict(zip(keys, pool.map(sum_up, keys, keys.values()), strict=True))
+        folded.result()
+        rejected = rejected.result()
     valid_policies, invalid_policies = split_policy_table(dimensions.policies)
     publish_reports(target, {
         "analytics_sla_metrics": reports.sla_metrics_of(sums["sla"], valid_policies, as_of),
