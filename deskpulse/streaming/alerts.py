@@ -54,7 +54,7 @@ def breach_alerts(versions: DataFrame, as_of: datetime | Column = DEFAULT_AS_OF)
 def release_alerts(spark: SparkSession, folder: str, as_of: datetime) -> None:
     """Append to ``folder``/alerts the alerts due by ``as_of`` of tickets not alerted before."""
     as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
-    feedlog.release(spark, folder, os.path.join(folder, "alerts"), as_of, _alert_candidate(), breach_alerts, ["id"])
+    feedlog.release(spark, folder, os.path.join(folder, "alerts"), as_of, "overdue_at", breach_alerts, ["id"])
 
 
 def follow_alerts(version_stream: DataFrame, folder: str, every: str = "60 seconds") -> StreamingQuery:

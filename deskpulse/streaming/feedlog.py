@@ -3,43 +3,96 @@
 Alerts and messages depend on time as well as on new rows, and versions arrive late, out of order
 or with equal arrival times. The stream therefore only stores what it reads: each micro-batch goes
 to a folder of its own, so a repeated batch replaces its own files and no watermark drops a row.
-``release`` then answers for a moment in time. It looks only at tickets that changed or came due
-since the last release, appends what was not appended before, and can run without any new row.
+``release`` then answers for a moment in time, and can run without any new row.
+
+A folder holds the versions in buckets by ticket id, and an index of the moments from which each
+version can matter, in order of time. A release finds the tickets that came due in the index and
+reads the buckets of those alone; where nothing came due, it reads no version. Every
+``FOLD_EVERY`` batches are merged into one folder, so a stream of many small batches leaves few files.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.functions.timecols import ts_lit
 from deskpulse.sources.schemas import TICKET_VERSIONS
-from deskpulse.sources.sinks import path_exists
+from deskpulse.sources.sinks import path_exists, publish_table, read_report, remove_own_folder, table_exists
 
 COLUMNS = ("id", "title", "status", "requester_id", "assigned_to_id", "sla_deadline", "is_sla_breached",
            "updated_at", "ingested_at")
-LOG = T.StructType([TICKET_VERSIONS[c] for c in COLUMNS] + [T.StructField("batch", T.LongType())])
-RELEASES = T.StructType([T.StructField("until", T.TimestampType()), T.StructField("batch", T.LongType())])
+BUCKETS, FOLD_EVERY = 16, 60
+_BATCH = T.StructField("batch", T.LongType())
+LOG = T.StructType([TICKET_VERSIONS[c] for c in COLUMNS] + [_BATCH, T.StructField("bucket", T.IntegerType())])
+INDEX = T.StructType([TICKET_VERSIONS["id"], TICKET_VERSIONS["updated_at"], T.StructField("overdue_at", T.TimestampType()), _BATCH])
+RELEASES = T.StructType([T.StructField("until", T.TimestampType()), _BATCH])
+_own_batches: dict[str, set[int]] = {}
+
+
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    """Batches whose folder is complete: the index is written last."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return [int(name) for name in names if name.isdigit() and table_exists(spark, os.path.join(folder, name, "index"))]
+
 
+def _live_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The folders that hold every version once, by the newest batch in each."""
+    merged, arrived = os.path.join(folder, "merged"), os.path.join(folder, "arrived")
+    live = {number: os.path.join(merged, str(number)) for number in _numbers(spark, merged)}
+    last = max(live, default=-1)
+    return live | {number: os.path.join(arrived, str(number)) for number in _numbers(spark, arrived) if number > last}
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+def _union(spark: SparkSession, folders: Iterable[str], name: str, schema: T.StructType) -> DataFrame:
+    parts = [spark.read.schema(schema).parquet(os.path.join(folder, name)) for folder in folders]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def kept_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """All versions taken in so far, with the micro-batch that brought them."""
-    return _read(spark, os.path.join(folder, "versions"), LOG)
+    """All versions taken in so far, with the micro-batch that brought them and their bucket."""
+    return _union(spark, _live_folders(spark, folder).values(), "versions", LOG)
+
+
+def kept_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket, saving time and time of being overdue of all versions taken in so far."""
+    return _union(spark, _live_folders(spark, folder).values(), "index", INDEX)
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    """Write versions, then their index in order of time."""
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int"))
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(path, "versions"))
+    stored = rows.sparkSession.read.schema(LOG).parquet(os.path.join(path, "versions"))
+    overdue = F.when(F.col("sla_deadline").isNotNull(), F.greatest("updated_at", "sla_deadline"))
+    stored.select("id", "updated_at", overdue.alias("overdue_at"), "batch").sort("overdue_at").write.mode("overwrite").parquet(
+        os.path.join(path, "index"))
 
 
 def _keep(batch: DataFrame, batch_id: int, folder: str) -> None:
-    path = os.path.join(folder, "versions", f"batch={batch_id}")
-    batch.filter(F.col("id").isNotNull()).select(*COLUMNS).write.mode("overwrite").parquet(path)
+    """Store one micro-batch; the last of ``FOLD_EVERY`` merges them.
+
+    The merged batches' own folders stay until the next merge, as this batch may fail and run again.
+    """
+    spark, arrived = batch.sparkSession, os.path.join(folder, "arrived")
+    _store(batch.filter(F.col("id").isNotNull()).select(*COLUMNS, F.lit(batch_id).cast("long").alias("batch")), os.path.join(arrived, str(batch_id)))
+    own = _own_batches.setdefault(folder, set())
+    own.add(batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        group = [os.path.join(arrived, str(number)) for number in range(batch_id + 1 - FOLD_EVERY, batch_id + 1)]
+        _store(_union(spark, group, "versions", LOG).drop("bucket"), os.path.join(folder, "merged", str(batch_id)))
+        for number in [number for number in own if number <= batch_id - FOLD_EVERY]:
+            remove_own_folder(spark, os.path.join(arrived, str(number)))
+            own.remove(number)
 
 
 def drain(version_stream: DataFrame, folder: str) -> None:
@@ -71,32 +124,34 @@ def follow(version_stream: DataFrame, folder: str, on_tick: Callable[[SparkSessi
     )
 
 
-def _last_release(spark: SparkSession, path: str) -> tuple[datetime, int] | None:
-    last = _read(spark, path, RELEASES).agg(F.max("until").alias("until"), F.max("batch").alias("batch")).first()
-    return None if last.until is None else (last.until.astimezone(timezone.utc), last.batch)
-
-
-def release(spark: SparkSession, folder: str, out: str, until: datetime, due_at: Column,
+def release(spark: SparkSession, folder: str, out: str, until: datetime, due_at: str,
             find: Callable[[DataFrame, datetime], DataFrame], key: list[str]) -> None:
     """Append to ``out`` the rows that ``find`` gives for ``until`` and that are not there yet.
 
-    ``due_at`` is the moment from which a version can matter. ``find`` gets the whole histories of
-    the tickets with a new version or one that came due since the last release. A release that
-    broke off is completed by the next one: it is noted only after its rows are written.
+    ``due_at`` names the index column with the moment from which a version can matter. ``find``
+    gets the whole histories of the tickets with a new version or one that came due since the last
+    release. A release that broke off is completed by the next one: it is noted only after its
+    rows are written.
     """
     notes = os.path.join(folder, "releases", os.path.basename(out))
-    last = _last_release(spark, notes)
-    versions = kept_versions(spark, folder)
-    newest = versions.agg(F.max("batch")).first()[0]
-    if newest is None:
+    last = read_report(spark, notes, RELEASES).first()
+    live = _live_folders(spark, folder)
+    if not live:
         return
+    versions = kept_versions(spark, folder)
     if last is not None:
-        released, batch = last
+        released = last.until.astimezone(timezone.utc)
         until = max(until, released)
-        stirred = versions.filter((F.col("batch") > batch) | ((due_at > ts_lit(released)) & (due_at <= ts_lit(until))))
-        versions = versions.join(stirred.select("id").distinct(), "id", "left_semi")
-    found = find(versions.drop("batch"), until)
-    if path_exists(spark, out):
-        found = found.join(spark.read.schema(found.schema).parquet(out).select(*key), key, "left_anti")
-    found.write.mode("append").parquet(out)
-    spark.createDataFrame([(until, newest)], RELEASES).coalesce(1).write.mode("append").parquet(notes)
+        due = (F.col(due_at) > ts_lit(released)) & (F.col(due_at) <= ts_lit(until))
+        stirred = kept_index(spark, folder).filter((F.col("batch") > last.batch) | due).select("id").distinct()
+        buckets = [row[0] for row in stirred.select(F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int")).distinct().collect()]
+        versions = versions.filter(F.col("bucket").isin(buckets)).join(stirred, "id", "left_semi") if buckets else None
+    if versions is not None:
+        found = find(versions.drop("batch", "bucket"), until)
+        if path_exists(spark, out):
+            found = found.join(spark.read.schema(found.schema).parquet(out).select(*key), key, "left_anti")
+        found = found.persist()
+        if not path_exists(spark, out) or not found.isEmpty():
+            found.write.mode("append").parquet(out)
+        found.unpersist()
+    publish_table(spark.createDataFrame([(until, max(live))], RELEASES).coalesce(1), notes)

@@ -46,7 +46,7 @@ def release_messages(spark: SparkSession, folder: str, users: DataFrame, until:
     Without ``until`` that is the newest version taken in: the feed is known to be complete.
     """
     if until is None:
-        newest = feedlog.kept_versions(spark, folder).agg(F.max(F.unix_micros("updated_at"))).first()[0]
+        newest = feedlog.kept_index(spark, folder).agg(F.max(F.unix_micros("updated_at"))).first()[0]
         if newest is None:
             return
         until = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=newest)
@@ -54,7 +54,7 @@ def release_messages(spark: SparkSession, folder: str, users: DataFrame, until:
     def messages(versions: DataFrame, moment: datetime) -> DataFrame:
         return with_recipients(status_changes(versions.filter(F.col("updated_at") <= ts_lit(moment))), users)
 
-    feedlog.release(spark, folder, os.path.join(folder, "outbox"), until, F.col("updated_at"), messages,
+    feedlog.release(spark, folder, os.path.join(folder, "outbox"), until, "updated_at", messages,
                     ["request_id", "changed_at"])
 
 

@@ -150,6 +150,28 @@ def test_a_late_version_leaves_one_message(spark, tmp_path):
     assert [tuple(r) for r in got.collect()] == [(10, "OPEN", "ASSIGNED")]
 
 
+def test_many_small_batches_leave_few_files_and_quiet_releases_read_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feedlog, "FOLD_EVERY", 3)
+    folder = str(tmp_path)
+    versions = [tickets(spark, {"id": f"t{i}", "updated_at": "2026-06-01 09:00", "sla_deadline": f"2026-06-{10 + i} 09:00"}).withColumn(
+        "ingested_at", F.col("updated_at")) for i in range(8)]
+    for number, batch in enumerate(versions):
+        for _ in range(2):  # each batch fails after its rows are kept, and runs again
+            feedlog._keep(batch, number, folder)
+    assert sorted(os.listdir(tmp_path / "merged")) == ["2", "5"]
+    assert sorted(os.listdir(tmp_path / "arrived")) == ["3", "4", "5", "6", "7"]  # those of the last merge may be needed again
+    assert sorted(r.id for r in feedlog.kept_versions(spark, folder).collect()) == [f"t{i}" for i in range(8)]
+    alerts.release_alerts(spark, folder, ts("2026-06-12 09:00"))
+    reads = []
+    found = alerts.breach_alerts
+    monkeypatch.setattr(alerts, "breach_alerts", lambda rows, until: reads.append(sorted(r.id for r in rows.collect())) or found(rows, until))
+    alerts.release_alerts(spark, folder, ts("2026-06-13 08:59"))
+    assert reads == []
+    alerts.release_alerts(spark, folder, ts("2026-06-14 09:00"))
+    assert reads == [["t3", "t4"]]
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "alerts")).collect()) == [f"t{i}" for i in range(5)]
+
+
 def test_live_alerts_need_no_arrivals(spark, tmp_path):
     feed_dir, target = str(tmp_path / "feed"), str(tmp_path / "target")
     soon = datetime.now(timezone.utc) + timedelta(seconds=8)
