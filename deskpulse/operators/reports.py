@@ -7,13 +7,13 @@ all tickets, is reduced inside every map task before anything is shuffled.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_AS_OF
-from deskpulse.functions.timecols import mean_hours, pct, round2, ts_lit, utc_date
+from deskpulse.functions.timecols import mean_hours, pct, round2, ts_lit, utc_date, week_start
 from deskpulse.operators.facts import with_ticket_facts
 
 
@@ -142,6 +142,18 @@ def agent_performance_of(sums: DataFrame, users: DataFrame, as_of: datetime | Co
     )
 
 
+def tickets_of_latest_weeks(valid_requests: DataFrame, column: str, weeks: int) -> DataFrame:
+    """Tickets of the ``weeks`` latest creation weeks in which any has a ``column`` (an agent or department).
+
+    A first pass over two columns finds the weeks; their start then filters the scan itself, so a
+    report of one week does not aggregate years of tickets.
+    """
+    found = valid_requests.filter(F.col(column).isNotNull()).select(week_start("created_at").alias("week")).distinct()
+    latest = [row.week for row in found.orderBy(F.desc("week")).limit(weeks).collect()]
+    since = datetime.combine(min(latest, default=date.max), time(), timezone.utc)
+    return valid_requests.filter(F.col("created_at") >= ts_lit(since))
+
+
 def department_workload(valid_requests: DataFrame, departments: DataFrame,
                         as_of: datetime | Column = DEFAULT_AS_OF) -> DataFrame:
     """Weekly active, resolved and flagged counts per routed department and creation week."""

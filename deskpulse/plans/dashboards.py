@@ -25,13 +25,22 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "users")
 
 
-def performance_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.agent_performance(valid_tickets(spark, data_dir), _users(spark, data_dir), as_of)
+def performance_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       weeks: int | None = None) -> DataFrame:
+    """The weekly agent report, of all weeks or the latest ones only."""
+    tickets = valid_tickets(spark, data_dir)
+    if weeks is not None:
+        tickets = reports.tickets_of_latest_weeks(tickets, "assigned_to_id", weeks)
+    return reports.agent_performance(tickets, _users(spark, data_dir), as_of)
 
 
-def workload_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.department_workload(
-        valid_tickets(spark, data_dir), read_table(spark, data_dir, "departments"), as_of)
+def workload_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                    weeks: int | None = None) -> DataFrame:
+    """The weekly department report, of all weeks or the latest ones only."""
+    tickets = valid_tickets(spark, data_dir)
+    if weeks is not None:
+        tickets = reports.tickets_of_latest_weeks(tickets, "department_id", weeks)
+    return reports.department_workload(tickets, read_table(spark, data_dir, "departments"), as_of)
 
 
 # The weekly agent performance report, as a DuckDB common table expression named perf.
@@ -136,7 +145,7 @@ FROM perf WHERE week_start = (SELECT max(week_start) FROM perf)
 
 def agent_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The latest week of the performance report, by compliance."""
-    return dashboards.agent_leaderboard(performance_report(spark, data_dir, as_of))
+    return dashboards.agent_leaderboard(performance_report(spark, data_dir, as_of, 1))
 
 
 AGENT_HISTORY_SQL = with_ctes(VALID_TICKETS, FACTS, PERFORMANCE_CTE) + """
@@ -147,7 +156,7 @@ WHERE week_start IN (SELECT DISTINCT week_start FROM perf ORDER BY week_start DE
 
 def agent_history(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, weeks: int = 2) -> DataFrame:
     """Performance rows of the two latest weeks in the report."""
-    return dashboards.rows_of_latest_weeks(performance_report(spark, data_dir, as_of), weeks)
+    return performance_report(spark, data_dir, as_of, weeks)
 
 
 DEPARTMENT_LATEST_WEEK_SQL = with_ctes(VALID_TICKETS, FACTS, WORKLOAD_CTE) + """
@@ -157,7 +166,7 @@ SELECT * FROM work WHERE week_start = (SELECT max(week_start) FROM work)
 
 def department_latest_week(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Workload rows of the latest week in the report."""
-    return dashboards.rows_of_latest_weeks(workload_report(spark, data_dir, as_of), 1)
+    return workload_report(spark, data_dir, as_of, 1)
 
 
 DEPARTMENT_HISTORY_SQL = with_ctes(VALID_TICKETS, FACTS, WORKLOAD_CTE) + """
@@ -169,7 +178,7 @@ WHERE week_start IN (SELECT DISTINCT week_start FROM work ORDER BY week_start DE
 def department_history(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                        weeks: int = 2) -> DataFrame:
     """Workload rows of the two latest weeks in the report."""
-    return dashboards.rows_of_latest_weeks(workload_report(spark, data_dir, as_of), weeks)
+    return workload_report(spark, data_dir, as_of, weeks)
 
 
 COMPLIANCE_BANDS_SQL = with_ctes(VALID_TICKETS, FACTS, PERFORMANCE_CTE) + """

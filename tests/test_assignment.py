@@ -27,8 +27,8 @@ def _load_tickets(loads: dict[str, int]):
 
 def test_least_loaded_agent_prefers_lower_load_then_older_agent(spark):
     depts = departments(spark, ("d-it", "IT", "IT_SUPPORT"), ("d-hr", "HR", "HR_REQUEST"))
-    people = _agents(spark, [("A", "it", "2024-01-01 00:00"), ("B", "IT", "2024-01-02 00:00")])
-    for loads, expected in (({"A": 4, "B": 1}, "B"), ({"A": 2, "B": 2}, "A")):
+    people = _agents(spark, [("A", "it", "2024-01-03 00:00"), ("B", "IT", "2024-01-02 00:00"), ("C", "It", "2024-01-01 00:00")])
+    for loads, expected in (({"A": 3, "C": 5}, "B"), ({"A": 3, "B": 3, "C": 3}, "C"), ({"A": 1, "B": 1, "C": 6}, "B")):
         reqs = tickets(spark, *_load_tickets(loads))
         got = {r.department_id: r for r in assignment.least_loaded_agent(reqs, people, depts).collect()}
         assert got["d-it"].agent_id == expected
@@ -37,14 +37,14 @@ def test_least_loaded_agent_prefers_lower_load_then_older_agent(spark):
 
 def test_backlog_takes_slots_in_greedy_order(spark):
     depts = departments(spark, ("d-it", "IT", "IT_SUPPORT"))
-    people = _agents(spark, [("A", "IT", "2024-01-01 00:00"), ("B", "IT", "2024-01-02 00:00")])
+    people = _agents(spark, [("A", "IT", "2024-01-01 00:00"), ("B", "IT", "2024-01-02 00:00"), ("C", "IT", "2024-01-03 00:00")])
     backlog = [dict(id=f"n{k}", status="OPEN", department_id="d-it", created_at=f"2024-02-01 0{k}:00",
                     updated_at=f"2024-02-01 0{k}:00") for k in range(6)]
-    reqs = tickets(spark, *_load_tickets({"A": 4, "B": 1}), *backlog)
+    reqs = tickets(spark, *_load_tickets({"A": 3, "C": 3}), *backlog)
     pending = assignment.pending_backlog(reqs)
     out = assignment.assign_backlog(pending, reqs, people, depts, ts("2024-03-01 00:00")).orderBy("created_at")
     rows = out.collect()
-    assert [r.assigned_to_id for r in rows] == ["B", "B", "B", "A", "B", "A"]
+    assert [r.assigned_to_id for r in rows] == ["B", "B", "B", "A", "B", "C"]
     assert all(r.status == "ASSIGNED" and r.first_response_at is not None for r in rows)
 
 

@@ -92,8 +92,8 @@ def _one(spark, build, *values):
 
 def test_working_hours_boundaries(spark):
     cases = {
-        "2026-03-16 10:00:00": True, "2026-03-16 06:00:00": False, "2026-03-16 17:00:00": False,
-        "2026-03-21 10:00:00": False, "2026-03-16 07:30:00": True, "2026-03-16 16:30:00": False,
+        "2026-11-04 07:29:59": False, "2026-11-04 07:30:00": True, "2026-11-04 16:29:59": True,
+        "2026-11-04 16:30:00": False, "2026-11-05 00:00:00": False, "2026-11-08 12:00:00": False,
     }
     df = spark.createDataFrame([(utc(k),) for k in cases], "ts timestamp")
     got = {r["ts"].replace(tzinfo=None): r["w"] for r in
@@ -103,10 +103,10 @@ def test_working_hours_boundaries(spark):
 
 
 @pytest.mark.parametrize("start,expected", [
-    ("2026-03-16 10:00:00", "2026-03-16 10:00:00"),
-    ("2026-03-16 06:00:00", "2026-03-16 07:30:00"),
-    ("2026-03-20 17:00:00", "2026-03-23 07:30:00"),
-    ("2026-03-21 10:00:00", "2026-03-23 07:30:00"),
+    ("2026-11-04 13:37:05", "2026-11-04 13:37:05"),
+    ("2026-11-05 02:10:00", "2026-11-05 07:30:00"),
+    ("2026-11-06 16:30:00", "2026-11-09 07:30:00"),
+    ("2026-11-08 23:59:59", "2026-11-09 07:30:00"),
 ])
 def test_next_working_start(spark, start, expected):
     out = _one(spark, lambda df: cal_fns.with_next_working_start(df, "c0", "out", CAL), utc(start))

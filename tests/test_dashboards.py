@@ -20,8 +20,8 @@ def _metrics(spark, rows):
 def test_admin_kpis_weighted_compliance(spark):
     reqs = tickets(spark, dict(id="t1", status="IN_PROGRESS", is_sla_breached=True, created_at="2024-01-01 00:00",
                                updated_at="2024-01-01 00:00", sla_deadline="2024-01-01 00:00"))
-    row = dashboards.admin_kpis(_metrics(spark, [(120, 18, 83.64), (260, 30, 88.00)]), reqs).collect()[0]
-    assert (row.total_tickets, row.total_breached, row.overall_compliance) == (380, 48, 86.6)
+    row = dashboards.admin_kpis(_metrics(spark, [(64, 9, 80.0), (64, 2, 80.5)]), reqs).collect()[0]
+    assert (row.total_tickets, row.total_breached, row.overall_compliance) == (128, 11, 80.3)  # 80.25 is rounded up
     assert row.active_breaches == 1 and row.last_refresh is not None
     empty = dashboards.admin_kpis(_metrics(spark, []), reqs.limit(0)).collect()[0]
     assert (empty.total_tickets, empty.total_breached, empty.overall_compliance, empty.active_breaches) == (0, 0, 0.0, 0)

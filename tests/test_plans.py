@@ -5,9 +5,12 @@ from __future__ import annotations
 import importlib
 import json
 import os
+import re
 
 import pytest
 
+from deskpulse.operators.dashboards import rows_of_latest_weeks
+
 BATCH_MODULES = ("reporting", "dashboards", "deadlines", "people", "changes", "backlog")
 # Jobs whose only unpartitioned window numbers one page of at most ``size`` rows.
 BOUNDED_GLOBAL_WINDOW = {"paginate_requests", "ticket_search_page"}
@@ -50,3 +53,15 @@ def test_batch_plan_shape(spark, job):
             # window is bounded by the task count, not by the data.
             if n["class"].endswith("WindowExec") and "_pos_count" not in json.dumps(n["windowExpression"]):
                 assert n["partitionSpec"], n
+
+
+@pytest.mark.parametrize("name", ["performance_report", "workload_report"])
+def test_reports_of_the_latest_weeks_filter_the_scan(spark, name):
+    from deskpulse.plans import dashboards
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    report = getattr(dashboards, name)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")  # so that the plan names all filters
+    whole, latest = report(spark, data_dir), report(spark, data_dir, weeks=2)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", latest._jdf.queryExecution().executedPlan().toString())
+    expected = rows_of_latest_weeks(whole, 2)
+    assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0 and latest.count() > 0
