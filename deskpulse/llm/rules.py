@@ -58,11 +58,13 @@ def measure(docs: DataFrame) -> DataFrame:
     Words, lines and hashes are columns of their own, so that each is worked out once.
     """
     text, words, marks, lines = map(F.col, ("text", "words", "marks", "lines"))
-    mark = lambda i: F.xxhash64(*[F.get(words, i + step) for step in range(WINDOW)])
+    # Words are bound by a lambda: a filter on the results may repeat their split, but never for each word.
+    runs = lambda own: F.transform(F.sequence(F.lit(0), F.size(own) - WINDOW), lambda i: F.xxhash64(*[F.get(own, i + step) for step in range(WINDOW)]))
+    echoes = lambda own: F.size(F.filter(own, lambda word, i: word == F.get(own, i - 1)))
     split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.array_remove(F.split("text", WHITE + "+"), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
-    marked = split.withColumn("marks", F.when(F.size(words) > WINDOW, F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), mark)).otherwise(F.array()))
+    marked = split.withColumn("marks", F.when(F.size(words) > WINDOW, F.transform(F.array(words), runs)[0]).otherwise(F.array()))
     found = {
         "n_words": F.size(words),
         "word_chars": F.char_length(F.array_join(words, "")),
@@ -72,7 +74,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_exclamations": F.regexp_count(text, F.lit("!")),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))),
-        "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
+        "n_echo_words": F.transform(F.array(words), echoes)[0],
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•]"))),
         "n_open_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
     }
