@@ -1,16 +1,20 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-Each element subtree is hashed. Spark counts, for every host, beside how many different texts a
-subtree occurs; those that recur are the site's template and are deleted. What names itself as a
-menu, footer, advert, comment and so on is deleted wherever it stands, and so is everything
-outside the article where a page marks one. Running text inside a marked article always stays:
-copied articles recur as well, and are no template. Copies of a page count as one.
+Each element subtree is hashed. Spark counts, for every host, beside how many different running
+texts a subtree occurs. A block that recurs beside different texts is the site's template and is
+deleted, inside articles too. A copied article recurs as well, but has the same text beside each of
+its parts, so it stays, and copies of a page count as one. Single paragraphs, headings and list
+items of a marked article are never template: articles may share a sentence. What names itself as
+a menu, footer, advert, comment and so on is deleted wherever it stands, and so is everything
+outside the article where a page marks one.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,29 +23,33 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A subtree belongs to the template if it is on this many pages of a host with different texts.
-LEAST_PAGES = 5
-#: Text outside links is running text in these elements, and anywhere from this many characters on.
-_PARAGRAPHS, LONG_TEXT = {"p", "blockquote", "pre", "h1"}, 120
+from deskpulse.session import shared_dir
+
+#: A subtree belongs to the template if it stands beside this many different texts of a host.
+LEAST_TEXTS = 5
+#: A block is running text in these elements, and anywhere but in headings if it ends a sentence.
+_PARAGRAPHS, _HEADINGS = {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
+_SENTENCE_END = re.compile(r"[.!?\u2026\u3002](?:\s|$)")
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-_PROSE = _INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead",
-                    "tbody", "tfoot", "tr", "td", "th", "caption", "figure", "figcaption"}
+#: Elements that are text of an article, not blocks put into it.
+_PROSE = _INLINE | _PARAGRAPHS | _HEADINGS | {"li", "dt", "dd", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "figcaption"}
 #: Elements that are never part of an article.
 _ASIDE = {"nav", "footer", "aside", "form", "head", "template", "noscript", "svg", "button", "select", "dialog", "menu", "object", "canvas"}
 #: The same for names in an element's class, id or role: one of these words, alone or with words for a place or shape.
 _ASIDE_WORDS = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies
     consent disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related respond share sharing
-    sidebar social sponsor sponsored subscribe widget complementary""".split())
+    sidebar signup social sponsor sponsored subscribe widget complementary""".split())
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 _PLACE_WORDS = set("""site main page post posts entry top bottom left right primary secondary global list area box container wrapper inner section
-    block bar links buttons""".split())
-#: Replies can be longer than what they reply to, so their size does not make them the article.
+    block bar links buttons article articles story stories reader readers user users thread slot unit zone form wrap holder item items""".split())
+#: What readers wrote about an article, even if it is marked as an article of its own.
 _REPLY_WORDS = {"comment", "comments", "disqus", "respond"}
 #: An element of the first kind ends an open one of the second, unless one of the third lies between.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -52,10 +60,10 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
 class Element:
     tag: str
     begin: int
-    source: int
     parent: Element | None
     words: set[str]
     link: bool
+    content: xxhash.xxh64
     end: int = 0
     digest: int = 0
     aside: bool = False
@@ -63,39 +71,45 @@ class Element:
     inside: bool = False
     reply: bool = False
     holds_article: bool = False
-    holds_prose: bool = False
 
 
 def _name_words(attributes: str) -> set[str]:
     """Words of those names in class, id and role that say what the whole element is."""
     found: set[str] = set()
-    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
-        words = set(re.split(r"[-_]+", name)) - {""}
+    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).split():
+        words = set(re.split(r"[-_]+", _CAMEL.sub("-", name).lower())) - {""}
         if words <= _ASIDE_WORDS | _HEADER_WORDS | _PLACE_WORDS:
             found |= words - _PLACE_WORDS
     return found
 
 
-def _classify(pieces: list[str | None], elements: list[Element]) -> None:
-    """Find articles and what is none; ``elements`` are in the order in which they begin."""
-    sizes = np.array([len(p.strip()) if p else 0 for p in pieces], np.int64)
-    paragraphs = np.zeros(len(pieces), bool)
+def _covered(length: int, elements: Iterable[Element]) -> np.ndarray:
+    """Which of a page's pieces lie in one of the elements."""
+    change = np.zeros(length + 1, np.int64)
     for element in elements:
-        if element.link or element.tag in _ASIDE - {"form"}:
-            sizes[element.begin : element.end] = 0
-        elif element.tag in _PARAGRAPHS:
-            paragraphs[element.begin : element.end] = True
-    running = np.append(0, np.cumsum(sizes))
-    prose = np.append(0, np.cumsum((sizes > 0) & paragraphs | (sizes >= LONG_TEXT)))
+        change[element.begin] += 1
+        change[element.end] -= 1
+    return np.cumsum(change)[:length] > 0
+
+
+def _classify(pieces: list[str | None], elements: list[Element]) -> None:
+    """Find articles and what is none; ``elements`` are in the order in which they begin.
+
+    A name does not make an aside of an element that holds all paragraphs of the page.
+    """
+    paragraphs = np.array([bool(p and p.strip()) for p in pieces], bool)
+    paragraphs &= _covered(len(pieces), (e for e in elements if e.tag in _PARAGRAPHS))
+    paragraphs &= ~_covered(len(pieces), (e for e in elements if e.link or e.tag in _ASIDE - {"form"}))
+    before = np.append(0, np.cumsum(paragraphs))
     for element in elements:
         outer = element.parent
-        most = 2 * (running[element.end] - running[element.begin]) > running[-1]
+        whole = before[-1] > 0 and before[element.end] - before[element.begin] == before[-1]
         marked = element.tag in ("article", "main")
-        element.holds_prose = bool(prose[element.end] > prose[element.begin])
         element.inside = outer is not None and (outer.inside or outer.article)
-        reply = bool(element.words & _REPLY_WORDS) and not (marked and most)
+        reply = bool(element.words & _REPLY_WORDS) and not (marked and whole)
         element.reply = reply or outer is not None and outer.reply
-        named = not marked and not most and bool(element.words & (_ASIDE_WORDS if element.inside else _ASIDE_WORDS | _HEADER_WORDS))
+        named = not marked and not (whole and not element.inside) and bool(
+            element.words & (_ASIDE_WORDS if element.inside else _ASIDE_WORDS | _HEADER_WORDS))
         element.aside = element.tag not in ("html", "body") and (
             element.tag in _ASIDE or reply or named or element.tag == "header" and not element.inside)
         if marked and not element.reply:
@@ -110,70 +124,82 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
     pieces: list[str | None] = []
     elements: list[Element] = []
     stack: list[Element] = []
+    open_tags: Counter[str] = Counter()
+
+    def add(text: str) -> None:
+        pieces.append(text)
+        if stack:
+            stack[-1].content.update(text.encode("utf-8", "replace"))
 
-    def close(element: Element, at: int) -> None:
-        stack.remove(element)
+    def close(at: int) -> None:
+        element = stack.pop(at)
+        open_tags[element.tag] -= 1
         element.end = len(pieces)
-        element.digest = xxhash.xxh64_intdigest(source[element.source : at].encode("utf-8", "replace")) >> 1
+        element.digest = element.content.intdigest() >> 1
+        if at:
+            stack[at - 1].content.update(element.content.digest())
         if element.tag not in _INLINE:
             pieces.append(None)
 
-    def close_open(tags: set[str], limits: set[str], at: int) -> None:
+    def close_open(tags: set[str], limits: set[str]) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i].tag in limits:
                 return
             if stack[i].tag in tags:
-                for element in stack[i:][::-1]:
-                    close(element, at)
+                while len(stack) > i:
+                    close(len(stack) - 1)
                 return
 
     at = 0
     while token := _TOKEN.search(source, at):
         begin, text_from, at = token.start(), at, token.end()
         if begin > text_from:
-            pieces.append(source[text_from:begin])
+            add(source[text_from:begin])
         ending, tag, attributes = token.groups()
         if tag is None:
             continue
         tag = tag.lower()
         if ending:
             if tag in _INLINE:
-                found = next((e for e in reversed(stack) if e.tag == tag), None)
-                if found:
-                    close(found, at)
+                if open_tags[tag]:
+                    close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
             else:
-                close_open({tag}, set(), at)
+                close_open({tag}, set())
             continue
         if tag in _RAW:
             end = re.compile(rf"</{tag}[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
         if tag not in _INLINE:
-            close_open({"p"}, {"article", "main", "section", "div", "td", "th", "li", "table", "button", "blockquote"}, begin)
+            close_open({"p"}, {"article", "main", "section", "div", "td", "th", "li", "table", "button", "blockquote"})
             if tag in _CLOSES:
-                close_open(*_CLOSES[tag], begin)
+                close_open(*_CLOSES[tag])
             pieces.append(None)
         elif tag == "br":
             pieces.append(" ")
         if tag in _VOID:
             continue
         words = _name_words(attributes) if "=" in attributes else set()
-        element = Element(tag, len(pieces), begin, stack[-1] if stack else None, words, tag == "a" and "href" in attributes.lower())
+        content = xxhash.xxh64(token.group().encode("utf-8", "replace"))
+        element = Element(tag, len(pieces), stack[-1] if stack else None, words, tag == "a" and "href" in attributes.lower(), content)
         elements.append(element)
         stack.append(element)
+        open_tags[tag] += 1
     if at < len(source):
-        pieces.append(source[at:])
-    for element in stack[::-1]:
-        close(element, len(source))
+        add(source[at:])
+    while stack:
+        close(len(stack) - 1)
     _classify(pieces, elements)
     return pieces, elements
 
 
 def _candidates(elements: list[Element]) -> list[Element]:
-    """Subtrees that a template may explain: not the article's frame, nor running text inside it,
-    nor words marked up within a sentence."""
-    return [e for e in elements if e.end > e.begin and not e.aside and not e.article and not e.holds_article and e.tag not in _INLINE | {"html", "body"}
-            and not (e.inside and (e.tag in _PROSE or e.holds_prose))]
+    """Subtrees that a template may explain: neither the article's frame nor single pieces of its
+    text, nor words marked up within a sentence."""
+    return [e for e in elements if e.end > e.begin and not e.aside and not e.article and not e.holds_article
+            and e.tag not in _INLINE | {"html", "body"} and not (e.inside and e.tag in _PROSE)]
 
 
 def _marked_text(pieces: list[str | None], elements: list[Element]) -> np.ndarray:
@@ -182,35 +208,30 @@ def _marked_text(pieces: list[str | None], elements: list[Element]) -> np.ndarra
     for tag in ("article", "main"):
         found = [e for e in elements if e.article and e.tag == tag]
         if found:
-            keep[:] = False
-            for element in found:
-                keep[element.begin : element.end] = True
+            keep = _covered(len(pieces), found)
             break
-    for element in elements:
-        if element.aside and not element.holds_article:
-            keep[element.begin : element.end] = False
-    return keep
-
+    return keep & ~_covered(len(pieces), (e for e in elements if e.aside and not e.holds_article))
 
-def page_subtrees(pages: pa.Array) -> pa.Array:
-    """Per page a digest of its ``content`` and those of its ``subtrees``."""
-    contents, subtrees = [], []
-    for page in pages.to_pylist():
-        pieces, elements = parse(page or "")
-        text = _blocks(pieces, _marked_text(pieces, elements))
-        contents.append(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1)
-        subtrees.append(sorted({e.digest for e in _candidates(elements)}))
-    return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))], ["content", "subtrees"])
 
-
-def open_subtrees(pages: pa.Array) -> pa.Array:
-    """Digests of the subtrees whose text stays unless they are template."""
-    found = []
-    for page in pages.to_pylist():
-        pieces, elements = parse(page or "")
-        keep = _marked_text(pieces, elements)
-        found.append(sorted({e.digest for e in _candidates(elements) if keep[e.begin : e.end].any()}))
-    return pa.array(found, pa.list_(pa.int64()))
+def recurring_parts(source: str) -> list[tuple[int, int]]:
+    """Digests of the subtrees whose text stays unless they are template, each with a digest of
+    the running text beside it."""
+    pieces, elements = parse(source)
+    keep = _marked_text(pieces, elements)
+    kept = np.append(0, np.cumsum(keep)).tolist()
+    candidates = [e for e in _candidates(elements) if kept[e.end] > kept[e.begin]]
+    if not candidates:
+        return []
+    paragraphs = _covered(len(pieces), (e for e in elements if e.tag in _PARAGRAPHS))
+    headings = _covered(len(pieces), (e for e in elements if e.tag in _HEADINGS))
+    marks, shown = np.zeros(len(pieces) + 1, np.uint64), np.zeros(len(pieces) + 1, np.int64)
+    for first, text in _blocks(pieces, keep):
+        shown[first + 1] = 1
+        if not headings[first] and (paragraphs[first] or _SENTENCE_END.search(text)):
+            marks[first + 1] = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+    marks, shown = np.cumsum(marks), np.cumsum(shown)  # sums of digests wrap around
+    beside = marks[-1] - (marks[[e.end for e in candidates]] - marks[[e.begin for e in candidates]])
+    return sorted({(e.digest, int(b) >> 1) for e, b in zip(candidates, beside, strict=True) if shown[e.end] > shown[e.begin]})
 
 
 def main_text(source: str, template: set[int]) -> str:
@@ -218,21 +239,30 @@ def main_text(source: str, template: set[int]) -> str:
     pieces, elements = parse(source)
     keep = _marked_text(pieces, elements)
     if template:
-        for element in _candidates(elements):
-            if element.digest in template:
-                keep[element.begin : element.end] = False
-    return _blocks(pieces, keep)
+        keep &= ~_covered(len(pieces), (e for e in _candidates(elements) if e.digest in template))
+    return "\n".join(text for _, text in _blocks(pieces, keep))
 
 
-def _blocks(pieces: list[str | None], keep: np.ndarray) -> str:
-    blocks, text = [], []
-    for piece, kept in zip([*pieces, None], [*keep, True], strict=True):
+def _blocks(pieces: list[str | None], keep: np.ndarray) -> Iterator[tuple[int, str]]:
+    """The texts of blocks that are not empty, each with the number of its first piece that is kept."""
+    parts: list[str] = []
+    first = 0
+    for i, (piece, kept) in enumerate(zip([*pieces, None], [*keep.tolist(), True], strict=True)):
         if piece is None:
-            blocks.append(" ".join(html.unescape("".join(text)).split()))
-            text = []
+            if text := " ".join(html.unescape("".join(parts)).split()):
+                yield first, text
+            parts = []
         elif kept:
-            text.append(piece)
-    return "\n".join(filter(None, blocks))
+            first = first if parts else i
+            parts.append(piece)
+
+
+def _parts(source: Column) -> Column:
+    def found(pages: pa.Array) -> pa.Array:
+        rows = [[{"digest": d, "beside": b} for d, b in recurring_parts(p or "")] for p in pages.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct([("digest", pa.int64()), ("beside", pa.int64())])))
+
+    return F.arrow_udf(found, "array<struct<digest: long, beside: long>>")(source)
 
 
 def extract(source: Column, template: Column) -> Column:
@@ -254,12 +284,12 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     pages = pages.withColumn("page", F.md5(F.concat(F.coalesce("host", F.lit("")), F.lit(" "), F.coalesce("html", F.lit("")))))
     sites = pages.where("host is not null and html <> ''")
-    on_host = F.xxhash64("host", "digest").alias("subtree")
-    seen = sites.select("host", F.arrow_udf(page_subtrees, "content long, subtrees array<long>")("html").alias("found"))
-    seen = seen.select("host", "found.content", F.explode("found.subtrees").alias("digest")).select(on_host, "content")
-    template = seen.groupBy("subtree").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select("subtree")
-    open_ = sites.select("page", "host", F.explode(F.arrow_udf(open_subtrees, "array<long>")("html")).alias("digest")).select("page", "digest", on_host)
-    known = open_.join(template, "subtree").groupBy("page").agg(F.collect_set("digest").alias("template"))
+    parts = sites.select("page", "host", F.explode(_parts(F.col("html"))).alias("part"))
+    parts = parts.select("page", F.xxhash64("host", "part.digest").alias("subtree"), "part.digest", "part.beside")
+    shared_dir(pages.sparkSession)
+    parts = parts.checkpoint()  # read twice below; made by parsing every page
+    template = parts.groupBy("subtree").agg(F.count_distinct("beside").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("subtree")
+    known = parts.join(template, "subtree").groupBy("page").agg(F.collect_set("digest").alias("template"))
     found = pages.join(known, "page", "left").select("page_id", "url", extract(F.col("html"), F.col("template")).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 

@@ -94,3 +94,34 @@ def test_queries_and_files_of_a_pivot_are_dealt_over_tasks(spark):
     pairs = collections.Counter((p["embedding"][0], a["query_id"]) for p in posts for a in asked if (p["split"], p["block"]) == (a["split"], a["block"]))
     assert len(pairs) == 300_000 and set(pairs.values()) == {1}
     assert max(collections.Counter((a["split"], a["block"]) for a in asked).values()) < 300
+
+
+def test_blocks_beside_different_articles_go_and_copied_articles_stay(spark):
+    parts = ('<div class="x1"><p>Buy our new pans today. They are good.</p></div>', '<div class="newsletter-signup"><p>Get mail.</p></div>', "<ul><li>Send on</li></ul>",
+             '<div class="reader-comments"><p>Reply {0}.</p></div>', '<div class="adSlot">Pans</div>')
+    own = ["<article><h1>Title {0}</h1><p>Own text {0}.</p><p>A shared sentence.</p>" + "".join(parts) + "</article>"]
+    copied = ['<article><h1>Title {0}</h1><div><p>First copied text.</p><ul><li>Item</li></ul></div><div><p>Last copied text.</p></div></article>']
+    found = texts(spark, [p.format(i) for p in own + copied for i in range(7)])
+    assert found[:7] == [f"Title {i}\nOwn text {i}.\nA shared sentence." for i in range(7)]
+    assert found[7:] == [f"Title {i}\nFirst copied text.\nItem\nLast copied text." for i in range(7)]
+    assert texts(spark, [own[0].format(i) for i in range(4)])[0].endswith("Buy our new pans today. They are good.\nSend on")  # on too few pages
+
+
+def test_template_equals_a_count_over_all_pages(spark):
+    rng = np.random.default_rng(3)
+    chosen = [sorted(rng.choice(12, 4, replace=False).tolist()) for _ in range(40)]
+    bodies = [int(b) for b in rng.integers(0, 15, 40)]
+    found = texts(spark, ["<article>" + f"<p>Text {b}.</p>" + "".join(f"<div>Block {c}</div>" for c in blocks) + "</article>" for b, blocks in zip(bodies, chosen, strict=True)])
+    beside = collections.defaultdict(set)
+    for body, blocks in zip(bodies, chosen, strict=True):
+        for block in blocks:
+            beside[block].add(body)
+    template = {block for block, texts_beside in beside.items() if len(texts_beside) >= 5}
+    assert 0 < len(template)
+    assert found == ["\n".join([f"Text {b}."] + [f"Block {c}" for c in blocks if c not in template]) for b, blocks in zip(bodies, chosen, strict=True)]
+
+
+def test_deeply_nested_pages_keep_their_text():
+    depth = 20_000
+    assert pages.main_text("<div>" * depth + "a" + "</i>" * depth + "</div>" * depth, set()) == "a"
+    assert len(pages.recurring_parts("<div>" * depth + "a" + "<b>" * depth)) == depth
