@@ -7,7 +7,8 @@ agent creation time, agent id) reproduces exactly the sequence of greedy choices
 pending ticket (by creation time, then id) takes the j-th slot. Only as many levels are generated
 as the backlog needs (fewer than pending tickets + agents slots per department), and slots and
 tickets are numbered with range-partitioned positions, so a department holding most of the
-backlog is still spread over many tasks.
+backlog is still spread over many tasks. Only keys are numbered; whole tickets are shuffled once,
+by id, to receive their agents.
 """
 
 from __future__ import annotations
@@ -114,30 +115,26 @@ def _slot_ceiling(pool: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def assign_backlog(pending: DataFrame, requests: DataFrame, users: DataFrame, departments: DataFrame,
-                   as_of: datetime | Column = DEFAULT_AS_OF, order: list[Column] | None = None) -> DataFrame:
+                   as_of: datetime | Column = DEFAULT_AS_OF, order: tuple[str, ...] = ("created_at", "id")) -> DataFrame:
     """Assign pending tickets of each department to least-loaded eligible agents.
 
     ``pending`` are tickets to assign (department set, no assignee); loads come from
-    ``requests``. Active tickets are taken in ``order`` (default: creation time, then id) and
+    ``requests``. Active tickets are taken in the order of the columns ``order`` (creation time, then id) and
     each raises its agent's load. Done tickets (reassigned when their agent loses the role) do
     not raise a load, so they all go to the agent that is least loaded after the active ones.
     Returns ``pending`` with ``assigned_to_id`` set (null when the department has no eligible
     agent), OPEN tickets moved to ASSIGNED with ``first_response_at`` defaulted to ``as_of``,
     ``updated_at`` = as_of on assigned rows, and a boolean ``assigned``.
     """
-    order = order or [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    taken = [F.col(c).asc_nulls_last() for c in order]
     pool = agent_pool(requests, users, departments)
     active = F.coalesce(F.col("status").isin(*ACTIVE_STATUSES), F.lit(False))
-    numbered_active = with_positions(pending.filter(active), order, group_cols=("department_id",), name="_slot")
+    key = F.coalesce(F.col("id"), F.lit("")).alias("_key")
+    numbered = with_positions(pending.filter(active).select("department_id", key, *order),
+                              taken, group_cols=("department_id",), name="_slot")
     demand = pending.groupBy("department_id").agg(
+        F.count_if(active).alias("_active"),
         (F.count_if(active) + F.when(F.count_if(~active) > 0, 1).otherwise(0)).alias("_demand"))
-    done = (
-        pending.filter(~active)
-        .join(pending.filter(active).groupBy("department_id").agg(F.count(F.lit(1)).alias("_m")),
-              "department_id", "left")
-        .withColumn("_slot", (F.coalesce(F.col("_m"), F.lit(0)) + 1).cast("long")).drop("_m")
-    )
-    numbered = numbered_active.unionByName(done)
     ceiling = _slot_ceiling(pool, demand)
     slots = (
         pool.join(ceiling, "department_id", "inner").filter(F.col("load") < F.col("_ceiling"))
@@ -147,7 +144,18 @@ def assign_backlog(pending: DataFrame, requests: DataFrame, users: DataFrame, de
     slot_order = [F.col("_level").asc(), F.col("agent_created_at").asc_nulls_last(), F.col("agent_id").asc()]
     ranked = with_positions(slots, slot_order, group_cols=("department_id",), name="_slot").select(
         "department_id", "_slot", F.col("agent_id").alias("_agent"))
-    joined = numbered.join(ranked, ["department_id", "_slot"], "left")
+    # An id may be repeated, so its agents are kept in the order of its tickets.
+    chosen = numbered.join(ranked, ["department_id", "_slot"]).groupBy("department_id", "_key").agg(
+        F.array_sort(F.collect_list(F.struct("_slot", "_agent"))).alias("_chosen"))
+    after = ranked.join(demand, "department_id").filter(F.col("_slot") == F.col("_active") + 1).select(
+        "department_id", F.col("_agent").alias("_after"))
+    copies = Window.partitionBy("department_id", "_key").orderBy(active.desc(), *taken)
+    joined = (
+        pending.withColumn("_key", key).withColumn("_copy", F.row_number().over(copies))
+        .join(chosen, ["department_id", "_key"], "left").join(after, "department_id", "left")
+        .withColumn("_agent", F.when(active, F.get("_chosen", F.col("_copy") - 1)["_agent"]).otherwise(F.col("_after")))
+        .select(*pending.columns, "_agent")
+    )
     got = F.col("_agent").isNotNull()
     was_open = F.col("status") == "OPEN"
     now = ts_lit(as_of)
@@ -158,7 +166,7 @@ def assign_backlog(pending: DataFrame, requests: DataFrame, users: DataFrame, de
         "status": F.when(got & was_open, F.lit("ASSIGNED")).otherwise(F.col("status")),
         "updated_at": F.when(got, now).otherwise(F.col("updated_at")),
         "assigned": got,
-    }).drop("_agent", "_slot")
+    }).drop("_agent")
 
 
 def pending_backlog(valid_requests: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def ingest_requests(submissions: DataFrame, tables: Tables, valid_policies: Data
     )
     pending = created.filter(F.col("assigned_to_id").isNull() & F.col("department_id").isNotNull())
     assigned = assign_backlog(pending, tables.requests, tables.users, tables.departments,
-                              as_of=F.col("created_at"), order=[F.col("seq").asc()])
+                              as_of=F.col("created_at"), order=("seq",))
     untouched = created.join(pending.select("seq"), "seq", "left_anti")
     merged = untouched.unionByName(assigned.drop("assigned"))
     with_deadline = _deadline(merged, valid_policies, cal)
@@ -205,7 +205,7 @@ def advance_status(commands: DataFrame, tables: Tables) -> tuple[DataFrame, Data
         .filter((F.col("status") == "OPEN") & F.col("assigned_to_id").isNull() & F.col("department_id").isNotNull())
     )
     assigned = assign_backlog(opening, requests, tables.users, tables.departments,
-                              as_of=F.col("_first_at"), order=[F.col("_first_seq").asc()])
+                              as_of=F.col("_first_at"), order=("_first_seq",))
     agents = assigned.filter("assigned").select(F.col("id").alias("_aid"), F.col("assigned_to_id").alias("_agent"))
     judged = (
         numbered.join(start, F.col("request_id") == F.col("_tid"), "left")

@@ -318,50 +318,64 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
-def _row_checks(df: DataFrame, table: str) -> DataFrame:
-    """not_null and too_long findings of one table in a single narrow pass (explode of flags)."""
-    checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
-              for c in NOT_NULL_COLUMNS[table] if c in df.columns]
-    checks.append(F.when(F.col("id").isNull(), F.struct(F.lit("not_null").alias("rule"),
-                                                        F.lit("id").alias("column_name"))))
-    checks += [F.when(F.length(c) > n, F.struct(F.lit("too_long").alias("rule"), F.lit(c).alias("column_name")))
-               for c, n in MAX_LENGTHS[table] if c in df.columns]
-    found = df.select(F.col("id").cast("string").alias("row_id"), F.explode(F.array(*checks)).alias("_v"))
-    return found.filter(F.col("_v").isNotNull()).select(
-        F.lit(table).alias("table_name"), "row_id", F.col("_v.rule").alias("rule"),
-        F.col("_v.column_name").alias("column_name"))
+def _row_findings(df: DataFrame, table: str) -> DataFrame:
+    """duplicate_key, not_null and too_long findings of one table, each once per id.
+
+    Rows are grouped by id in one narrow pass that keeps a flag for every rule.
+    """
+    rules = {("not_null", "id"): F.col("id").isNull()}
+    rules |= {("not_null", c): F.col(c).isNull() for c in NOT_NULL_COLUMNS[table] if c in df.columns}
+    rules |= {("too_long", c): F.length(c) > n for c, n in MAX_LENGTHS[table] if c in df.columns}
+    flags = {f"_{i}": F.bool_or(condition) for i, condition in enumerate(rules.values())}
+    by_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"), *[flag.alias(name) for name, flag in flags.items()])
+    broken = {("duplicate_key", "id"): F.col("id").isNotNull() & (F.col("_rows") > 1)} | {
+        rule: F.col(name) for rule, name in zip(rules, flags, strict=True)}
+    found = F.array_compact(F.array(*[
+        F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+        for (rule, column), condition in broken.items()]))
+    return by_id.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"), F.inline(found))
+
+
+# The references of each table: column and the table whose id it names.
+REFERENCES = {
+    "service_requests": (("requester_id", "users"), ("assigned_to_id", "users"), ("department_id", "departments")),
+    "users": (("department_id", "departments"),),
+}
+
+
+def _missing_references(df: DataFrame, table: str, known: DataFrame) -> DataFrame:
+    """missing_reference findings of one table; ``known`` holds (target, ref) of the existing rows.
+
+    References are reduced to distinct ids before they are looked up, so a person or department that
+    most rows name costs no more than others; only ids that do not exist are joined back to the rows.
+    """
+    refs = df.select("id", F.inline(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(target).alias("target"), F.col(column).alias("ref"))
+        for column, target in REFERENCES[table]]))).filter(F.col("ref").isNotNull())
+    missing = refs.select("target", "ref").distinct().join(known, ["target", "ref"], "left_anti")
+    return refs.join(missing, ["target", "ref"], "left_semi").select(
+        F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+        F.lit("missing_reference").alias("rule"), "column_name")
 
 
 def constraint_violations(requests: DataFrame, users: DataFrame, departments: DataFrame,
                           policies: DataFrame) -> DataFrame:
     """Rows breaking the store's key, uniqueness, reference, not-null and length rules.
 
-    Keys are checked by grouped counts, references by anti joins against the referenced ids,
-    and row rules in one projection per table; the findings are one distinct set.
+    Keys and row rules are checked in one grouped pass per table, references by their distinct ids;
+    every finding is reported once.
     """
     tables = {"service_requests": requests, "users": users, "departments": departments, "sla_policies": policies}
-    parts = []
-    for name, df in tables.items():
-        dup = df.filter(F.col("id").isNotNull()).groupBy("id").count().filter("count > 1")
-        parts.append(_violations(dup, name, "duplicate_key", "id"))
-        parts.append(_row_checks(df, name))
+    by_id = reduce(DataFrame.unionByName, [_row_findings(df, name) for name, df in tables.items()])
     emails = users.filter(F.col("email").isNotNull()).groupBy("email").count().filter("count > 1").select("email")
-    parts.append(_violations(users.join(emails, "email", "left_semi"), "users", "duplicate_unique", "email"))
     pairs = (policies.filter(F.col("category").isNotNull() & F.col("priority").isNotNull())
              .groupBy("category", "priority").count().filter("count > 1").select("category", "priority"))
-    parts.append(_violations(policies.join(pairs, ["category", "priority"], "left_semi"),
-                             "sla_policies", "duplicate_unique", "category,priority"))
-    user_ids = users.select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    dept_ids = departments.select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    for table, df, column, ref in (
-        ("service_requests", requests, "requester_id", user_ids),
-        ("service_requests", requests, "assigned_to_id", user_ids),
-        ("service_requests", requests, "department_id", dept_ids),
-        ("users", users, "department_id", dept_ids),
-    ):
-        orphans = df.filter(F.col(column).isNotNull()).join(ref, F.col(column) == F.col("_ref"), "left_anti")
-        parts.append(_violations(orphans, table, "missing_reference", column))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    known = users.select(F.lit("users").alias("target"), F.col("id").alias("ref")).unionByName(
+        departments.select(F.lit("departments").alias("target"), F.col("id").alias("ref")))
+    others = reduce(DataFrame.unionByName, [
+        _violations(users.join(emails, "email", "left_semi"), "users", "duplicate_unique", "email"),
+        _violations(policies.join(pairs, ["category", "priority"], "left_semi"),
+                    "sla_policies", "duplicate_unique", "category,priority"),
+        *[_missing_references(tables[name], name, known) for name in REFERENCES],
+    ])
+    return by_id.unionByName(others.distinct())

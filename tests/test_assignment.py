@@ -111,3 +111,19 @@ def test_workload_balance(spark):
     row = assignment.agent_workload_balance(reqs, people, depts).collect()[0]
     assert (row.department_id, row.agents, row.min_active, row.max_active) == ("d-it", 3, 0, 4)
     assert row.mean_active == 1.67 and row.stddev_active == 1.7
+
+
+def test_one_agent_s_done_tickets_and_repeated_ids(spark):
+    """Most tickets are done and go to one agent; copies of a ticket are tickets of their own."""
+    depts = departments(spark, ("d-it", "IT", "IT_SUPPORT"))
+    people = _agents(spark, [("A", "IT", "2024-01-01 00:00"), ("B", "IT", "2024-01-02 00:00"), ("C", "IT", "2024-01-03 00:00")])
+    common = dict(department_id="d-it", created_at="2024-02-01 00:00", updated_at="2024-02-01 00:00")
+    done = [dict(id=f"done-{k}", status="CLOSED", resolved_at="2024-02-02 00:00", **common) for k in range(200)]
+    copies = [dict(id="same", status="OPEN", **common), dict(id="same", status="OPEN", **common),
+              dict(id="same", status="RESOLVED", resolved_at="2024-02-02 00:00", **common)]
+    pending = tickets(spark, *done, *copies)
+    rows = assignment.assign_backlog(pending, tickets(spark, *_load_tickets({"A": 1})), people, depts).collect()
+    assert len(rows) == 203
+    assert {r.assigned_to_id for r in rows if r.id != "same"} == {"A"}  # A, B and C hold one each by then
+    assert sorted((r.status, r.assigned_to_id) for r in rows if r.id == "same") == [
+        ("ASSIGNED", "B"), ("ASSIGNED", "C"), ("RESOLVED", "A")]

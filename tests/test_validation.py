@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import validation
-from helpers import policies, tickets, ts
+from helpers import departments, policies, tickets, ts, users
 
 BASE = dict(id="t1", category="IT_SUPPORT", priority="HIGH", status="OPEN", created_at="2024-01-01 10:00",
             updated_at="2024-01-01 10:15", sla_deadline="2024-01-01 14:00")
@@ -126,3 +126,33 @@ def test_text_without_a_whole_date_is_no_time(spark):
             assert got == [None] * 5 + [int(ts("2026-07-01 02:00").timestamp())]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_every_constraint_is_reported_once_for_each_id(spark):
+    people = users(spark, dict(id="u1", email="x@example.test"), dict(id="u2", email="x@example.test", department_id="gone"),
+                   dict(id="u3", role="R" * 21), dict(id="u3", name=None))
+    depts = departments(spark, ("d1", "N" * 101, None), ("d1", None, None))
+    common = dict(created_at="2024-01-01 00:00", updated_at="2024-01-01 00:00")
+    requests = tickets(
+        spark, dict(id="t1", assigned_to_id="u2", department_id="d1", **common), dict(id="t1", title="T" * 256, **common),
+        *[dict(id=f"o{k}", requester_id="nobody", **common) for k in range(50)],
+        dict(id="t2", requester_id=None, assigned_to_id="nobody", department_id="nowhere", **common),
+        dict(id=None, status=None, **common), dict(id=None, **common))
+    rules = policies(spark, [("IT_SUPPORT", "LOW"), ("IT_SUPPORT", "LOW"), (None, "LOW"), (None, "LOW")], response=None)
+    found = [tuple(r) for r in validation.constraint_violations(requests, people, depts, rules).collect()]
+    expected = {
+        ("users", "u1", "duplicate_unique", "email"), ("users", "u2", "duplicate_unique", "email"),
+        ("users", "u2", "missing_reference", "department_id"), ("users", "u3", "duplicate_key", "id"),
+        ("users", "u3", "too_long", "role"), ("users", "u3", "not_null", "name"),
+        ("users", "u3", "duplicate_unique", "email"),
+        ("departments", "d1", "duplicate_key", "id"), ("departments", "d1", "too_long", "name"), ("departments", "d1", "not_null", "name"),
+        ("service_requests", "t1", "duplicate_key", "id"), ("service_requests", "t1", "too_long", "title"),
+        ("service_requests", "t2", "not_null", "requester_id"), ("service_requests", "t2", "missing_reference", "assigned_to_id"),
+        ("service_requests", "t2", "missing_reference", "department_id"),
+        ("service_requests", None, "not_null", "id"), ("service_requests", None, "not_null", "status"),
+        *[("service_requests", f"o{k}", "missing_reference", "requester_id") for k in range(50)],
+        *[("sla_policies", f"p{k}", "duplicate_unique", "category,priority") for k in (0, 1)],
+        *[("sla_policies", f"p{k}", "not_null", "category") for k in (2, 3)],
+        *[("sla_policies", f"p{k}", "not_null", "response_time_hours") for k in range(4)],
+    }
+    assert len(found) == len(set(found)) and set(found) == expected
