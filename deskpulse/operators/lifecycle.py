@@ -35,6 +35,13 @@ def _first_failing(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _with_aside(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Requester, assignee and status of ``requests`` and of the tickets set aside."""
+    counted = ("requester_id", "assigned_to_id", "status")
+    rows = requests.select(*counted)
+    return rows if tables.aside is None else rows.unionByName(tables.aside.select(*counted))
+
+
 def _blank(c: Column) -> Column:
     """Empty or only white space (as Java's ``isBlank``)."""
     return F.regexp_replace(c, r"\s", "") == ""
@@ -89,7 +96,7 @@ def ingest_requests(submissions: DataFrame, tables: Tables, valid_policies: Data
         "seq",
     )
     pending = created.filter(F.col("assigned_to_id").isNull() & F.col("department_id").isNotNull())
-    assigned = assign_backlog(pending, tables.requests, tables.users, tables.departments,
+    assigned = assign_backlog(pending, _with_aside(tables.requests, tables), tables.users, tables.departments,
                               as_of=F.col("created_at"), order=("seq",))
     untouched = created.join(pending.select("seq"), "seq", "left_anti")
     merged = untouched.unionByName(assigned.drop("assigned"))
@@ -204,7 +211,7 @@ def advance_status(commands: DataFrame, tables: Tables) -> tuple[DataFrame, Data
         requests.join(first_cmd, F.col("id") == F.col("request_id"), "inner")
         .filter((F.col("status") == "OPEN") & F.col("assigned_to_id").isNull() & F.col("department_id").isNotNull())
     )
-    assigned = assign_backlog(opening, requests, tables.users, tables.departments,
+    assigned = assign_backlog(opening, _with_aside(requests, tables), tables.users, tables.departments,
                               as_of=F.col("_first_at"), order=("_first_seq",))
     agents = assigned.filter("assigned").select(F.col("id").alias("_aid"), F.col("assigned_to_id").alias("_agent"))
     judged = (
@@ -270,8 +277,9 @@ def apply_deletes(tables: Tables, ticket_deletes: DataFrame, user_deletes: DataF
     gone = ticket_out.filter(F.col("reason").isNull()).select(F.col("target_id").alias("_gone"))
     remaining = tables.requests.join(gone, F.col("id") == F.col("_gone"), "left_anti")
 
-    requesters = remaining.filter(F.col("requester_id").isNotNull()).select(
-        F.col("requester_id").alias("_rq")).distinct()
+    # Only the users to delete are looked up, so the other tickets' requesters are not shuffled.
+    requesters = _with_aside(remaining, tables).select(F.col("requester_id").alias("_rq")).join(
+        user_deletes.select(F.col("user_id").alias("_rq")), "_rq", "left_semi").distinct()
     u = first_per_target(user_deletes.select("seq", F.col("user_id").alias("target_id")), "target_id")
     u = (
         u.join(tables.users.select(F.col("id").alias("_uid")), F.col("target_id") == F.col("_uid"), "left")
@@ -323,7 +331,7 @@ def apply_role_changes(changes: DataFrame, tables: Tables, as_of: datetime | Col
     kept = flagged.filter(F.col("_lost").isNull()).drop("_lost")
     base = kept.unionByName(released)
     pending = released.filter(F.col("department_id").isNotNull())
-    reassigned = assign_backlog(pending, base, new_users, tables.departments, as_of).drop("assigned")
+    reassigned = assign_backlog(pending, _with_aside(base, tables), new_users, tables.departments, as_of).drop("assigned")
     unroutable = released.filter(F.col("department_id").isNull())
     tickets = kept.unionByName(unroutable).unionByName(reassigned.select(*kept.columns))
     return new_users, tickets, rejected

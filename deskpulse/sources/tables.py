@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,17 +40,20 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The four operational tables a snapshot consists of."""
+    """The four operational tables a snapshot consists of.
+
+    ``aside`` holds tickets kept apart from ``requests`` because no change at hand reaches them.
+    They still count towards agents' loads and as tickets of their requesters.
+    """
 
     requests: DataFrame
     users: DataFrame
     departments: DataFrame
     policies: DataFrame
+    aside: DataFrame | None = None
 
-    def replace(self, **changes: DataFrame) -> "Tables":
-        values = {k: getattr(self, k) for k in ("requests", "users", "departments", "policies")}
-        values.update(changes)
-        return Tables(**values)
+    def replace(self, **changes: DataFrame | None) -> "Tables":
+        return replace(self, **changes)
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
