@@ -7,6 +7,7 @@ import pytest
 
 from deskpulse.operators.validation import DataValidationError
 from deskpulse.plans import refresh, reporting
+from deskpulse.sources.sinks import current_version
 
 
 @pytest.fixture(scope="module")
@@ -28,5 +29,6 @@ def test_refresh_quarantines_every_ticket_of_the_extract(spark, lacking, tmp_pat
     extract = refresh.extract_requests_job(spark, lacking).count()
     assert extract and counts["analytics_invalid_requests"] == extract and counts["analytics_daily_volume"] > 0
     assert counts["analytics_agent_performance"] == counts["analytics_department_workload"] == 0
-    rejected = spark.read.parquet(str(tmp_path / "a" / "analytics_invalid_requests"))
+    published = tmp_path / "a" / "analytics_invalid_requests"
+    rejected = spark.read.parquet(str(published / "versions" / current_version(spark, str(published))))
     assert "title" not in rejected.columns and rejected.select("quarantine_reason").distinct().count() == 1

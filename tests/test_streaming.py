@@ -211,6 +211,7 @@ def test_a_batch_reads_only_the_buckets_of_its_tickets(spark, sf_small, tmp_path
     store = report_stream.TicketStore(spark, str(tmp_path))
     feed = read_table(spark, sf_small, "ticket_versions").withColumn("known", F.lit(True))
     store.add(feed, 0)
+    store.fold(0)
     ticket = feed.select("id").first().id
     newer, replaced = store.add(feed.filter(F.col("id") == ticket).withColumn("updated_at", F.expr("updated_at + INTERVAL 1 YEAR")), 1)
     assert [r.id for r in newer.collect()] == [r.id for r in replaced.collect()] == [ticket]
