stream_reports: look up stored ticket versions once per batch

Symptom: each batch of stream_reports read the tickets it had just stored once more to list their buckets, twice more to compare them with earlier versions, and copied all of them before summing.
Evidence: for 1.28 million versions of 300,000 tickets the query read 4,567,873 rows and shuffled 347 MB; three scans and one full shuffle and copy of the tickets served only the comparison.
Fix: the buckets come from the names of the written files, the stored versions of the batch's tickets are looked up once and staged for both uses, and a first batch, which has nothing to compare with, is summed where it was stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 529 s, shuffle 3.53 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.09 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 2180 -> 1603 s, shuffle 33.68 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 23.15 -> 13.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 589 -> 452 s, shuffle 3.43 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -15,6 +15,7 @@ those of earlier batches only, so a batch that fails halfway and runs again writ
 from __future__ import annotations
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class TicketStore:
     """The newest version of every ticket, below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, os.path.join(folder, "versions")
+        self.spark, self.folder, self.moved = spark, os.path.join(folder, "versions"), os.path.join(folder, "moved")
 
     def _path(self, kind: str, batch: int) -> str:
         return os.path.join(self.folder, f"kind={kind}", f"batch={batch}")
@@ -73,14 +74,24 @@ class TicketStore:
         return latest_versions(rows.filter(live), ("known",))
 
     def add(self, versions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Store the versions of a batch; return those that are newer than the stored ones, and those they replace."""
+        """Store the versions of a batch; return those that are newer than the stored ones, and those they replace.
+
+        The stored versions are looked up once and both results lie in files below ``staging(batch)``.
+        In the first batch every version is new, and is read where it was stored.
+        """
         changes = self._write(latest_versions(versions, ("known",)), "change", batch)
-        buckets = [row.bucket for row in changes.select("bucket").distinct().collect()]
+        if batch == 0:
+            return changes.select(*_KEPT.names), self.before(batch, [])
+        buckets = sorted({int(found[1]) for found in re.finditer(r"/bucket=(\d+)/", "\n".join(changes.inputFiles()))})
         ids = changes.select("id", F.col("updated_at").alias("_now"))
-        old = self.before(batch, buckets).join(ids, "id")
+        old = stage_snapshot(self.before(batch, buckets).join(ids, "id"), os.path.join(self.staging(batch), "stored"))
         replaced = old.filter(F.col("_now") > F.col("updated_at")).drop("_now")
         newer = changes.join(old.filter(F.col("_now") <= F.col("updated_at")).select("id"), "id", "left_anti").select(*_KEPT.names)
-        return newer, replaced
+        return stage_snapshot(newer, os.path.join(self.staging(batch), "newer")), replaced
+
+    def staging(self, batch: int) -> str:
+        """Folder of what ``add`` found; it can go when the batch is done."""
+        return os.path.join(self.moved, str(batch))
 
     def fold(self, batch: int) -> None:
         """Write out anew the buckets whose turn it is, with the versions that ``add`` stored for this batch."""
@@ -102,9 +113,6 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
     told = batch.filter(F.col("id").isNotNull()).select(*VERSION_COLUMNS).join(users, "requester_id", "left")
     store = TicketStore(spark, folder)
     newer, replaced = store.add(told.withColumn("known", F.coalesce("_user", F.lit(False))), batch_id)
-    staging = os.path.join(folder, "moved", str(batch_id))
-    newer, replaced = (stage_snapshot(frame.select(*_KEPT.names), os.path.join(staging, name))
-                       for name, frame in (("newer", newer), ("replaced", replaced)))
 
     def kept(name: str, frame: DataFrame) -> DataFrame:
         return stage_snapshot(frame, os.path.join(folder, name, str(batch_id)))
@@ -137,7 +145,7 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
         "analytics_agent_performance": reports.agent_performance_of(sums["agent"], dimensions.users, as_of),
         "analytics_department_workload": reports.department_workload_of(sums["department"], dimensions.departments, as_of),
         "analytics_invalid_requests": rejected, "analytics_invalid_sla_policies": invalid_policies}, skip_empty=False)
-    remove_own_folder(spark, staging)
+    remove_own_folder(spark, store.staging(batch_id))
 
 
 def start_report_stream(version_stream: DataFrame, dimensions: Tables, target: str, checkpoint: str,

@@ -220,6 +220,25 @@ def test_a_batch_reads_only_the_buckets_of_its_tickets(spark, sf_small, tmp_path
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = " + str(bucket), plan)
 
 
+def test_stored_versions_are_looked_up_once_per_batch(spark, tmp_path):
+    def versions(*rows: tuple[str, str | None]):
+        made = tickets(spark, *[{"id": i, "created_at": "2026-06-01 08:00", "updated_at": at} for i, at in rows])
+        return made.withColumns({"ingested_at": F.col("created_at"), "known": F.lit(True)})
+
+    def moves(batch: int, *rows: tuple[str, str | None]) -> list[list[tuple]]:
+        found = store.add(versions(*rows), batch)
+        store.fold(batch)
+        if batch:
+            assert all(path.startswith(f"file://{store.staging(batch)}/") for frame in found for path in frame.inputFiles())
+        return [sorted((r.id, r.day) for r in frame.select("id", F.dayofmonth("updated_at").alias("day")).collect()) for frame in found]
+
+    store = report_stream.TicketStore(spark, str(tmp_path))
+    assert moves(0, ("a", "2026-06-02 08:00"), ("b", "2026-06-05 08:00"), ("c", None)) == [[("a", 2), ("b", 5), ("c", None)], []]
+    assert not os.path.exists(store.staging(0))  # new tickets are read where they were stored
+    later = ("a", "2026-06-03 08:00"), ("a", "2026-06-03 08:00"), ("b", "2026-06-04 08:00"), ("d", "2026-06-06 08:00")
+    assert moves(1, *later) == [[("a", 3), ("d", 6)], [("a", 2)]]
+
+
 def test_a_report_that_loses_its_last_row_is_empty(spark, tmp_path):
     dimensions = Tables(tickets(spark), users(spark, {"id": "u1"}), standard_departments(spark), policies(spark))
     ticket = {"id": "a", "created_at": "2026-06-01 08:00", "sla_deadline": "2026-06-02 08:00", "assigned_to_id": "u1"}
