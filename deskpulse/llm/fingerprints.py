op2_fingerprints: look up where empty bins borrow from

Symptom: fingerprints took most of their CPU time in filling empty bins, and the more so the shorter the texts.
Evidence: over 40 MB of documents, 14.6 of 16.9 CPU seconds of the fingerprint function went into hashing one attempt after another for every empty bin of every text; a text with one filled bin needs thousands of attempts.
Fix: each attempt is hashed once for all texts of a block, and bins still empty after 16 attempts look up the lender that they would meet first in a table of 512 x 512 numbers, which each worker makes once.
Effect: at 0.6 GB of input CPU 579 -> 304 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4386 -> 1692 s, shuffle 7.84 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 384 -> 252 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,8 @@ the share that agrees by chance.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,18 +21,44 @@ from deskpulse.llm.textbits import mix, shingle_hashes, span_hashes, text_blocks
 
 SHINGLE_WORDS, BINS, BITS = 5, 512, 4
 _EMPTY = np.iinfo(np.uint64).max
+#: Attempts to borrow for all empty bins of a block together, before rows are filled one by one.
+ATTEMPTS = 16
+
+
+def _lenders(empty: np.ndarray, attempts: np.ndarray) -> np.ndarray:
+    """The bins from which empty bins try to borrow at some attempts, the first being 0."""
+    return (mix(empty.astype(np.uint64) * np.uint64(1 << 32) + attempts.astype(np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(int)
+
+
+@functools.cache
+def _first_attempts() -> np.ndarray:
+    """At [bin, lender], the first attempt at which the bin tries that lender."""
+    own, never = np.arange(BINS), np.iinfo(np.uint16).max
+    first = np.full(BINS * BINS, never, np.uint16)
+    attempts = np.arange(BINS)[:, None]
+    while (first == never).any():
+        tried = own * BINS + _lenders(own, attempts)
+        np.minimum.at(first, tried.ravel(), np.broadcast_to(attempts, tried.shape).astype(np.uint16).ravel())
+        attempts = attempts + BINS
+    return first.reshape(BINS, BINS)
 
 
 def _densify(bins: np.ndarray) -> None:
-    """Fill the empty bins of each row that has a filled one, in place."""
+    """Fill the empty bins of each row that has a filled one, in place.
+
+    A few attempts fill the bins of most texts. Short texts have few filled bins, which are hard to
+    meet by trying, so what is left looks up which of them would be met first.
+    """
     filled = bins != _EMPTY
     rows, empty = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
-    attempt = 0
-    while len(rows):
-        lender = (mix(empty.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(attempt + 1)) % np.uint64(BINS)).astype(int)
+    for attempt in range(ATTEMPTS):
+        lender = _lenders(np.arange(BINS), np.array(attempt))[empty]
         found = filled[rows, lender]
         bins[rows[found], empty[found]] = bins[rows[found], lender[found]]
-        rows, empty, attempt = rows[~found], empty[~found], attempt + 1
+        rows, empty = rows[~found], empty[~found]
+    for row in np.unique(rows):
+        own, lenders = empty[slice(*np.searchsorted(rows, [row, row + 1]))], np.flatnonzero(filled[row])
+        bins[row, own] = bins[row, lenders[_first_attempts()[np.ix_(own, lenders)].argmin(axis=1)]]
 
 
 def minhash(texts: pa.Array) -> pa.Array:

@@ -101,6 +101,23 @@ def test_fingerprints_estimate_common_shingles():
     assert near[0] == pytest.approx(996 / 2996, abs=0.08) and near[1:] == [1, 1, pytest.approx(0, abs=0.04)]  # three standard errors of 512 bins
 
 
+def test_empty_bins_borrow_from_the_first_filled_one_they_try(monkeypatch):
+    rng, size, calls = np.random.default_rng(3), fingerprints.BINS, []
+    bins = np.full((6, size), fingerprints._EMPTY)
+    for row, filled in enumerate((0, 1, 2, 40, 300, size)):
+        bins[row, rng.choice(size, filled, replace=False)] = rng.integers(0, 1 << 55, filled)
+    expected = bins.copy()
+    for row, own in zip(*np.nonzero(bins == fingerprints._EMPTY), strict=True):
+        if row:
+            tried = fingerprints.mix(np.uint64(own << 32) + np.arange(1, 10_000, dtype=np.uint64)) % np.uint64(size)
+            expected[row, own] = next(value for value in bins[row, tried.astype(int)] if value != fingerprints._EMPTY)
+    mix = fingerprints.mix
+    monkeypatch.setattr(fingerprints, "mix", lambda x: calls.append(len(x)) or mix(x))
+    fingerprints._densify(bins)
+    assert (bins == expected).all()
+    assert len(calls) < 100  # a row with a single filled bin needs thousands of attempts
+
+
 def test_simhash_groups_equal_brute_force(spark, odd, empty):
     texts = [t.as_py() for t in pa.array(ODD, pa.string())]
     for text, mark in zip(texts, simhash.fingerprints(pa.array(texts)).to_pylist(), strict=True):
