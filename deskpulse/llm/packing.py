op10_packing: tokenize each text in one call

Symptom: packing spent nearly all its CPU time on token ids, most of it in tokenizing one word at a time.
Evidence: ids came from a table of words, and over the documents a fifth of the words were not in it; each of those cost a call of the tokenizer. In one process, whole texts took 259 CPU seconds a GB against 570 with the table; for English licences and manuals 299 against 321.
Fix: a text goes through the tokenizer in one call that returns an array, with a splitting pattern that finds the same pieces without giving characters back; the table of words is gone.
Effect: at 0.6 GB of input CPU 393 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3877 -> 1860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 117 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 229 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -103,7 +103,6 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
                     start += length
             yield batch(placed)
         yield batch(list(sequences.rest()))
-        words.clear()  # the worker may go on to other work
 
     return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)
 

@@ -1,9 +1,8 @@
-"""Byte-level BPE token ids of whole texts, at the speed of a word lookup.
+"""Byte-level BPE token ids of whole texts.
 
-A token never spans the border between a non-space character and the space after it. Texts are
-therefore cut at single spaces and each word's ids are kept in a table of bounded size; only new
-words, and texts with runs of white space, go through the tokenizer. Very long runs of white space
-are cut out first, because the tokenizer's pattern would need a stack as deep as they are long.
+A text goes through the tokenizer in one call. Keeping a table of words would cost more than it
+saves, since texts go on bringing new ones. Very long runs of white space are cut out first, because
+the tokenizer's pattern would need a stack as deep as they are long.
 """
 
 from __future__ import annotations
@@ -15,10 +14,8 @@ import re
 import numpy as np
 import tiktoken
 
-#: Words in the table, and the longest word that it takes.
-WORDS_KEPT, LONGEST_WORD = 1 << 17, 64
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_RUN = re.compile(r" \s")
+#: How the vocabulary cuts texts. ``++`` never gives characters back, which finds the same pieces in less time.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: A run of a thousand or more characters that Unicode calls white space.
 _LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
@@ -37,14 +34,13 @@ def tokenizer(path: str) -> TokenIds:
     return TokenIds(path)
 
 
-class TokenIds(dict):
-    """Maps a word to the ids of a space and that word, as little-endian 32-bit numbers.
+class TokenIds:
+    """Turns texts into ids, as little-endian 32-bit numbers.
 
     ``path`` is a tokenizers JSON file whose ids follow the order of its merges.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -53,32 +49,18 @@ class TokenIds(dict):
         self.special = tuple(special)
         self.model = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self._numbers(text), "<u4").tobytes()
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text.
 
-    def _numbers(self, text: str) -> list[int]:
-        """A long run is one token sequence, without its last character if a word follows."""
+        A long run is one token sequence, without its last character if a word follows.
+        """
         found, at = [], 0
         for run in _LONG_RUN.finditer(text) if len(text) >= 1000 else ():
             end = run.end()
             if end < len(text) and not text.startswith(self.special or "\0", end):
                 end -= 1
-            found += self.model.encode(text[at : run.start()], allowed_special="all")
-            found += self.model._encode_single_piece(text[run.start() : end])
+            found.append(self.model.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            found.append(np.array(self.model._encode_single_piece(text[run.start() : end]), np.uint32))
             at = end
-        return found + self.model.encode(text[at:], allowed_special="all")
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.ids(" " + word)
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if _RUN.search(text):
-            return self.ids(text)
-        first, *rest = text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+        found.append(self.model.encode_to_numpy(text[at:], allowed_special="all"))
+        return b"".join(ids.astype("<u4", copy=False).tobytes() for ids in found)

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from deskpulse.llm import fingerprints, language, licences, packing, quality, simhash, wordpieces
+from deskpulse.llm import fingerprints, language, licences, packing, quality, simhash, tokens, wordpieces
 
 SCHEMA = "doc_id long, text string, ids string, found string"  # with columns that results are named like
 ODD = [None, "", " \n\t ", "word", "Two words", "the same text again " * 9, "the same text again " * 9, "ü漢🤗 \x00 <|endoftext|>  x\n \ny", "long " * 40_000]
@@ -87,6 +88,18 @@ def test_long_white_space_is_tokenized_like_the_library():
             assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_is_tokenized_in_one_call_like_the_library():
+    path = vocabulary(packing.VOCABULARY)
+    library, words, rng = Tokenizer.from_file(path), tokens.TokenIds(path), random.Random(4)
+    words.model = Mock(wraps=words.model)
+    parts = [" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\xa0", "\u3000", "a", "Word", "é", "漢字", "12", "½", "'s", "'ll", "'", "'re", "!?", "<|endoftext|>", "<|", "😀"]
+    # texts made up for the test
+    texts = ["", *("".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000)), " ".join(map(str, range(5000)))]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(words.model.mock_calls) == len(texts)
+
+
 def test_numbers_are_no_letters():
     assert [language.has_letter(text) for text in ("½", "² Ⅷ 7_", "", "x", "7 漢")] == [False, False, False, True, True]
 
