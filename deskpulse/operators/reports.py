stream_reports: sum tickets for three reports in one pass

Symptom: each batch of stream_reports read and validated its tickets once for each of the SLA, agent and department reports.
Evidence: of 3,367,873 rows read for 300,000 tickets, 900,000 were the same tickets, scanned by three jobs that differ only in their grouping keys.
Fix: ticket_sums takes several reports and groups by the keys of all of them in one pass (grouping sets); the stream stages these small sums by report and brings each report up to date from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 529 s, shuffle 3.53 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.09 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 2180 -> 1603 s, shuffle 33.68 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 23.15 -> 13.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 589 -> 452 s, shuffle 3.43 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -42,14 +42,23 @@ def _merge_aggs() -> list[Column]:
 SUM_KEYS = {"sla": ("category", "priority"), "agent": ("agent_id", "week_start"), "department": ("department_id", "week_start")}
 
 
-def ticket_sums(valid_requests: DataFrame, report: str) -> DataFrame:
-    """Partial sums of valid tickets per group of one report; tickets without its agent or department drop out."""
+def ticket_sums(valid_requests: DataFrame, *names: str) -> DataFrame:
+    """Partial sums of valid tickets per group of a report; tickets without its agent or department drop out.
+
+    Several reports are summed in one pass over the tickets. Column ``report`` then tells whose group
+    a row is, and the keys of the other reports are null.
+    """
     facts = with_ticket_facts(valid_requests)
-    if report == "agent":
+    if "agent" in names:
         facts = facts.withColumn("agent_id", F.col("assigned_to_id"))
-    if report != "sla":
-        facts = facts.filter(F.col(SUM_KEYS[report][0]).isNotNull())
-    return facts.groupBy(*SUM_KEYS[report]).agg(*_outcome_aggs())
+    owners = {name: SUM_KEYS[name][0] for name in names}  # the key that only this report has
+    if len(names) == 1:
+        rows = facts if "sla" in names else facts.filter(F.col(*owners.values()).isNotNull())
+        return rows.groupBy(*SUM_KEYS[names[0]]).agg(*_outcome_aggs())
+    keys = dict.fromkeys(key for name in names for key in SUM_KEYS[name])
+    report = F.coalesce(*[F.when(F.grouping(owner) == 0, F.lit(name)) for name, owner in owners.items()])
+    sums = facts.groupingSets([SUM_KEYS[name] for name in names], *keys).agg(report.alias("report"), *_outcome_aggs())
+    return sums.filter((F.col("report") == "sla") | F.coalesce(*[owner for name, owner in owners.items() if name != "sla"]).isNotNull())
 
 
 def adjusted_sums(before: DataFrame, added: DataFrame, taken: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -121,10 +121,20 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
         path = os.path.join(folder, name, str(batch_id - 1))
         return spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
-    def sum_up(name: str, keys: tuple[str, ...]) -> DataFrame:
-        count = reports.volume_sums if name == "volume" else lambda rows: reports.ticket_sums(_valid(rows), name)
-        added = count(newer)
-        return kept(name, reports.adjusted_sums(earlier(name, added), added, count(replaced), keys))
+    def sum_up(name: str, keys: tuple[str, ...], added: DataFrame, taken: DataFrame) -> DataFrame:
+        return kept(name, reports.adjusted_sums(earlier(name, added), added, taken, keys))
+
+    def sum_up_tickets() -> dict[str, DataFrame]:
+        """All three reports over valid tickets, from one pass over the tickets."""
+        found = []
+        for name, rows in (("added", newer), ("taken", replaced)):
+            path = os.path.join(store.staging(batch_id), name)
+            sums = reports.ticket_sums(_valid(rows), *reports.SUM_KEYS)
+            sums.write.mode("overwrite").partitionBy("report").parquet(path)
+            found.append(spark.read.schema(sums.schema).parquet(path))
+        figures = [c for c in found[0].columns if c != "report" and not any(c in keys for keys in reports.SUM_KEYS.values())]
+        return {name: sum_up(name, keys, *[sums.filter(F.col("report") == name).select(*keys, *figures) for sums in found])
+                for name, keys in reports.SUM_KEYS.items()}
 
     def reject() -> DataFrame:
         extract = extract_requests(dimensions.replace(requests=newer.filter("known").select(*TICKET_COLUMNS)), None)
@@ -132,10 +142,10 @@ def apply_batch(batch: DataFrame, batch_id: int, dimensions: Tables, target: str
         others = earlier("rejected", found).join(newer.select("id"), "id", "left_anti")
         return kept("rejected", others.select(found.columns).unionByName(found))
 
-    keys = {**reports.SUM_KEYS, "volume": ("report_date", "category", "priority", "status")}
-    with ThreadPoolExecutor(max_workers=len(keys) + 2) as pool:  # independent jobs over the staged versions
-        folded, rejected = pool.submit(store.fold, batch_id), pool.submit(reject)
-        sums = dict(zip(keys, pool.map(sum_up, keys, keys.values()), strict=True))
+    with ThreadPoolExecutor(max_workers=4) as pool:  # independent jobs over the staged versions
+        folded, rejected, tickets = pool.submit(store.fold, batch_id), pool.submit(reject), pool.submit(sum_up_tickets)
+        volume = sum_up("volume", ("report_date", "category", "priority", "status"), reports.volume_sums(newer), reports.volume_sums(replaced))
+        sums = {**tickets.result(), "volume": volume}
         folded.result()
         rejected = rejected.result()
     valid_policies, invalid_policies = split_policy_table(dimensions.policies)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.operators import reports
 from helpers import departments, policies, tickets, ts, users
@@ -98,3 +100,13 @@ def test_percentiles_within_rank_error(spark):
         rank = hours.index(got) + 1
         assert abs(rank - max(target, 1)) <= -(-n // 100)
     assert out.p50_hours <= out.p90_hours and out.resolved_tickets == n
+
+
+def test_sums_of_several_reports_come_from_one_pass(march):
+    together = reports.ticket_sums(march, *reports.SUM_KEYS)
+    assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    for name in reports.SUM_KEYS:
+        alone = reports.ticket_sums(march, name)
+        found = together.filter(F.col("report") == name).select(alone.columns).collect()
+        assert len(found) > 1 and Counter(found) == Counter(alone.collect())
+    assert reports.ticket_sums(march.limit(0), *reports.SUM_KEYS).count() == 0
